@@ -107,3 +107,16 @@ def align_features(df: DataFrame, features: Sequence[str], out: str = "features"
     """Add ``out``: an array of doubles in manifest order, absent features 0.0."""
     cols = feature_columns(features, df.columns, numeric, category, ignore_category)
     return df.withColumn(out, F.array(*cols) if cols else F.array().cast("array<double>"))
+
+
+# The manifest in plain SQL (DuckDB dialect), as a cross-check.
+FEATURE_MANIFEST_SQL = """
+SELECT 1 AS position, 'amount' AS feature
+UNION ALL
+SELECT CAST(rn AS INTEGER) AS position, 'product_category_' || product_category AS feature
+FROM (SELECT product_category, row_number() OVER (ORDER BY product_category) AS rn
+      FROM (SELECT DISTINCT product_category FROM txn_history WHERE product_category IS NOT NULL))
+WHERE rn > 1
+"""
+
+SELECT_FEATURES_SQL = "SELECT amount, product_category FROM txn_history"

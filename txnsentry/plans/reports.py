@@ -240,3 +240,105 @@ def outcome_counts(routed: DataFrame, by_day: bool = True) -> DataFrame:
     outcome = F.coalesce(F.col("reason"), F.lit("stored")).alias("outcome")
     keys = [F.to_date("log_timestamp").alias("log_date"), outcome] if by_day else [outcome]
     return routed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+
+
+# --- the same reports in plain SQL (DuckDB dialect), as cross-checks ---------------
+
+COUNT_TRANSACTIONS_SQL = "SELECT count(*) AS n FROM txn_ledger"
+
+COUNT_ANOMALIES_SQL = "SELECT count(*) AS n FROM anomaly_log"
+
+AMOUNT_HISTOGRAM_SQL = """
+SELECT CAST(floor(amount / 500) * 500 AS BIGINT) AS bin_start,
+       count(*) AS n,
+       count(*) FILTER (WHERE is_anomalous = 1) AS anomalies
+FROM txn_ledger
+GROUP BY 1
+"""
+
+_METRICS = """
+       count(*) AS n,
+       count(*) FILTER (WHERE is_anomalous = 1) AS anomalies,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE is_anomalous = 1) / count(*) END AS anomaly_rate,
+       CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount,
+       CASE WHEN count(*) > 0 THEN CAST(CAST(sum(amount) AS DECIMAL(20,2)) AS DOUBLE) / count(*) END AS mean_amount,
+       min(amount) AS min_amount,
+       max(amount) AS max_amount,
+       count(DISTINCT user_id) AS users"""
+
+KEY_METRICS_SQL = f"SELECT {_METRICS}\nFROM txn_ledger"
+
+KEY_METRICS_BY_CATEGORY_SQL = f"SELECT product_category, {_METRICS}\nFROM txn_ledger\nGROUP BY product_category"
+
+KEY_METRICS_BY_LOCAL_DAY_SQL = f"""
+SELECT CAST(timezone('Asia/Bangkok', transaction_timestamp) AS DATE) AS local_date, {_METRICS}
+FROM txn_ledger
+GROUP BY 1
+"""
+
+ANOMALY_FEED_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY transaction_timestamp DESC, transaction_id) AS INTEGER) AS rank,
+       transaction_id, user_id, amount, transaction_timestamp, anomaly_type
+FROM anomaly_log
+QUALIFY rank <= 100
+"""
+
+TOP_USERS_BY_ANOMALIES_SQL = """
+WITH per_user AS (
+  SELECT user_id, count(*) AS n,
+         count(*) FILTER (WHERE is_anomalous = 1) AS anomalies,
+         CAST(coalesce(sum(amount) FILTER (WHERE is_anomalous = 1), 0) AS DECIMAL(20,2)) AS flagged_amount
+  FROM txn_ledger GROUP BY user_id)
+SELECT CAST(row_number() OVER (ORDER BY anomalies DESC, flagged_amount DESC, user_id) AS INTEGER) AS rank,
+       user_id, n, anomalies, flagged_amount
+FROM per_user
+WHERE anomalies > 0
+QUALIFY rank <= 20
+"""
+
+DASHBOARD_SUMMARY_SQL = """
+SELECT l.transactions, a.anomalies, l.flagged,
+       CASE WHEN l.transactions > 0 THEN l.flagged / l.transactions END AS anomaly_rate,
+       a.flagged_amount, l.last_transaction, a.last_anomaly, l.last_ingestion
+FROM (SELECT count(*) AS transactions, count(*) FILTER (WHERE is_anomalous = 1) AS flagged,
+             max(transaction_timestamp) AS last_transaction, max(ingestion_time) AS last_ingestion
+      FROM txn_ledger) AS l,
+     (SELECT count(*) AS anomalies, CAST(coalesce(sum(amount), 0) AS DECIMAL(20,2)) AS flagged_amount,
+             max(transaction_timestamp) AS last_anomaly
+      FROM anomaly_log) AS a
+"""
+
+TOPIC_PARTITION_PROGRESS_SQL = """
+SELECT "partition", count(*) AS messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS gaps,
+       min("timestamp") AS first_time, max("timestamp") AS last_time,
+       count(*) FILTER (WHERE value IS NULL OR octet_length(value) = 0) AS empty_payloads
+FROM txn_topic
+GROUP BY "partition"
+"""
+
+LEDGER_ANOMALY_RECONCILIATION_SQL = """
+WITH j AS (
+  SELECT coalesce(l.transaction_id, a.transaction_id) AS transaction_id,
+         l.transaction_id IS NOT NULL AS in_l, a.transaction_id IS NOT NULL AS in_a,
+         l.is_anomalous, a.anomaly_type,
+         (l.user_id IS DISTINCT FROM a.user_id OR l.amount IS DISTINCT FROM a.amount
+          OR l.transaction_timestamp IS DISTINCT FROM a.transaction_timestamp) AS mismatch
+  FROM txn_ledger l FULL OUTER JOIN anomaly_log a ON l.transaction_id = a.transaction_id)
+SELECT transaction_id, 'missing_in_anomalies' AS issue, is_anomalous, anomaly_type FROM j
+  WHERE in_l AND NOT in_a AND is_anomalous = 1
+UNION ALL SELECT transaction_id, 'missing_in_ledger', is_anomalous, anomaly_type FROM j WHERE in_a AND NOT in_l
+UNION ALL SELECT transaction_id, 'not_flagged', is_anomalous, anomaly_type FROM j
+  WHERE in_l AND in_a AND is_anomalous = 0
+UNION ALL SELECT transaction_id, 'value_mismatch', is_anomalous, anomaly_type FROM j WHERE in_l AND in_a AND mismatch
+"""
+
+INGESTION_DELAY_STATS_SQL = """
+WITH d AS (
+  SELECT CAST(ingestion_time AS DATE) AS ingest_date,
+         (epoch_us(ingestion_time) - epoch_us(transaction_timestamp)) / 1000000.0 AS delay
+  FROM txn_ledger WHERE ingestion_time IS NOT NULL)
+SELECT ingest_date, count(*) AS n, quantile_cont(delay, 0.5) AS median_delay, max(delay) AS max_delay,
+       count(*) FILTER (WHERE delay > 3600) AS over_hour
+FROM d GROUP BY ingest_date
+"""
