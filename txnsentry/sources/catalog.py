@@ -34,7 +34,7 @@ def create_tables(spark: SparkSession, location: str, database: str = "default",
     created = []
     for table in (TRANSACTIONS_TABLE, ANOMALIES_TABLE):
         name = f"`{database}`.`{table}`"
-        if spark.catalog.tableExists(table, database):
+        if spark.catalog.tableExists(f"{database}.{table}"):
             continue
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(table)}) USING parquet "
                   f"LOCATION '{location.rstrip('/')}/{table}'")
