@@ -100,7 +100,7 @@ def test_encode_then_parse_round_trip(spark, rows):
     df = spark.createDataFrame([tuple(r[k] for k in order) for r in rows], schema).withColumn(
         "_i", F.monotonically_increasing_id())
     encoded = encode_messages(df).select("_i", "value", F.lit(None).cast("timestamp").alias("timestamp"))
-    back = parse_event_time(parse_messages(encoded.select("_i", "value")))
+    back = parse_event_time(parse_messages(encoded.select("_i", "value"), keep=("_i",)))
     got = {r._i: r for r in back.collect()}
     for r in df.collect():
         b = got[r._i]

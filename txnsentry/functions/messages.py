@@ -28,19 +28,21 @@ def payload_text(value: Column | str = "value") -> Column:
 
 
 def parse_messages(topic: DataFrame, value: str = "value", log_time: str = "timestamp",
-                   log_time_as: str = "log_timestamp") -> DataFrame:
+                   log_time_as: str = "log_timestamp",
+                   keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Decode each message into the six payload fields plus ``corrupt``.
 
     Rows are never dropped: a damaged payload gives null fields and
     ``corrupt = true`` (an empty payload or ``{}`` gives false).  The broker's
-    own ``timestamp`` column is renamed ``log_time_as`` so it cannot clash with
-    the payload's ``timestamp`` field.  Other topic columns are kept.
+    ``timestamp`` column becomes ``log_time_as`` so it cannot clash with the
+    payload's ``timestamp`` field; ``keep`` names the other topic columns to
+    carry along (the raw ``value`` is always kept).
     """
     parsed = F.from_json(
         payload_text(value), _PARSE_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
     )
-    others = [c for c in topic.columns if c not in (value, log_time)]
+    others = [c for c in keep if c in topic.columns and c not in (value, log_time)]
     log = [F.col(log_time).alias(log_time_as)] if log_time in topic.columns else []
     return topic.select(
         *others, *log, F.col(value), parsed.alias("_msg"),

@@ -123,11 +123,15 @@ def enforce_primary_key(valid: DataFrame, existing_keys: DataFrame | None,
     return primary_key_kept(valid, existing_keys, F.lit(True), key)
 
 
-def quarantine(messages: DataFrame, existing_keys: DataFrame | None) -> DataFrame:
+def quarantine(messages: DataFrame, existing_keys: DataFrame | None, split: bool = False) -> DataFrame:
     """Route every message: add ``status``, ``reason``, ``failed_column``, ``amount_stored``.
 
     ``reason`` is the first failing check: ``not_null``, ``too_long``,
     ``bad_amount`` or ``duplicate_key``; stored rows have null reason.
+
+    Only rows passing the first three checks need the shuffle on the id.
+    With ``split`` (for a cached input) the others bypass it; otherwise they
+    ride along under keys of their own, so the input is computed once.
     """
     checked = quality_columns(messages)
     early = (
@@ -136,7 +140,12 @@ def quarantine(messages: DataFrame, existing_keys: DataFrame | None) -> DataFram
         .when(F.col("amount_stored").isNull(), F.lit("bad_amount"))
     )
     checked = checked.withColumn("_early", early)
-    keyed = primary_key_kept(checked, existing_keys, F.col("_early").isNull())
+    if split:
+        candidates = primary_key_kept(checked.where(F.col("_early").isNull()), existing_keys, F.lit(True))
+        others = checked.where(F.col("_early").isNotNull()).withColumn("kept", F.lit(False))
+        keyed = candidates.unionByName(others)
+    else:
+        keyed = primary_key_kept(checked, existing_keys, F.col("_early").isNull())
     reason = F.coalesce(F.col("_early"), F.when(~F.col("kept"), F.lit("duplicate_key")))
     return keyed.select(
         *[c for c in keyed.columns if c not in ("_nn", "_len", "_early", "kept")],

@@ -42,9 +42,12 @@ KEY = ["partition", "offset"]
 # --- inputs --------------------------------------------------------------------
 
 
+MODEL_TABLES = ("forest_models", "forest_nodes")
+
+
 def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
     ensure_utc(spark)
-    return read_input(spark, base, name)
+    return read_input(spark, base, name, spread_out=name not in MODEL_TABLES)
 
 
 def topic(spark, base):

@@ -22,9 +22,23 @@ from txnsentry.schemas import table_schema
 BATCH = "batch"
 
 
-def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read ``<base>/<name>.parquet``."""
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A file with a single row group scans as one task however many cores
+    there are.  Large inputs have far more splits than cores and are left
+    alone, so this never adds a shuffle to a big scan.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
+def read_input(spark: SparkSession, base: str, name: str, spread_out: bool = True) -> DataFrame:
+    """Read ``<base>/<name>.parquet``, spread over the cores when it scans narrow."""
+    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_out else df
 
 
 def _fs(spark: SparkSession, path: str):

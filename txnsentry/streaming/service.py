@@ -30,7 +30,7 @@ from txnsentry.operators.forest import ForestModel
 from txnsentry.operators.routing import project_anomalies
 from txnsentry.plans.scoring import scored_topic, stored_rows
 from txnsentry.schemas import ANOMALIES_TABLE, DETECTOR_TAG, TRANSACTIONS_TABLE
-from txnsentry.sources.tables import StoredTable
+from txnsentry.sources.tables import StoredTable, spread
 
 # Largest micro-batch whose ids are broadcast to probe the stored keys.
 BROADCAST_ID_LIMIT = 2_000_000
@@ -102,11 +102,11 @@ def _existing_ids(table: StoredTable, batch_key: str, ids: DataFrame, small: boo
 def route_batch(batch: DataFrame, batch_key: str, model: ForestModel, transactions: StoredTable,
                 fail_open: bool = False) -> DataFrame:
     """Score and route one batch of topic rows against the stored ids (persisted)."""
-    scored = scored_topic(batch, model, fail_open=fail_open).persist(StorageLevel.MEMORY_AND_DISK)
+    scored = scored_topic(spread(batch), model, fail_open=fail_open).persist(StorageLevel.MEMORY_AND_DISK)
     n = scored.count()
     ids = scored.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
     existing = _existing_ids(transactions, batch_key, ids, n <= BROADCAST_ID_LIMIT)
-    routed = quarantine(scored, existing).persist(StorageLevel.MEMORY_AND_DISK)
+    routed = quarantine(scored, existing, split=True).persist(StorageLevel.MEMORY_AND_DISK)
     routed.count()
     scored.unpersist()
     return routed
