@@ -206,9 +206,14 @@ def message_kinds(topic: DataFrame) -> DataFrame:
 
 
 def corrupt_message_report(topic: DataFrame) -> DataFrame:
-    """Damaged or incomplete messages per UTC log day and kind."""
-    return message_kinds(topic).where(F.col("kind").isNotNull()).groupBy(
+    """Damaged or incomplete messages per UTC log day and kind.
+
+    Clean messages are dropped after the aggregation, by a predicate on the
+    count, so the parsing is not pushed below a spreading exchange.
+    """
+    counted = message_kinds(topic).groupBy(
         F.to_date("log_timestamp").alias("log_date"), "kind").agg(F.count(F.lit(1)).alias("n"))
+    return counted.where(F.when(F.col("n") > 0, F.col("kind")).isNotNull())
 
 
 def unseen_category_report(messages: DataFrame, features: Sequence[str], baseline: str = "Beauty",
