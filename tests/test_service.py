@@ -117,3 +117,30 @@ def test_append_is_idempotent_per_batch(spark, workdir):
     assert table.append(rows, "5") == 0
     assert table.read().count() == 2
     assert table.keys(exclude_batch="5").count() == 1
+
+
+def test_live_views_match_batch_reports(spark, workdir):
+    from txnsentry.plans import reports
+    from txnsentry.streaming import views
+
+    model = hand_tree().with_threshold(0.6)
+    topic_dir = workdir + "/topic"
+    write_topic_pieces(spark, topic_dir, topic_frame(spark, payloads()), 3)
+    tables = ServiceTables.under(spark, workdir + "/t", ledger(spark))
+    source = topic_source(spark, topic_dir, starting="earliest", max_files_per_trigger=1)
+    service = start_service(source, model, tables, workdir + "/ck")
+    metric_queries = views.start_metrics_view(spark, tables.transactions, workdir + "/m", workdir + "/ck-m")
+    daily_queries = views.start_metrics_view(spark, tables.transactions, workdir + "/d", workdir + "/ck-d", True)
+    counts = views.start_outcome_counts_view(spark, tables.outcomes, workdir + "/o", workdir + "/ck-o")
+    feed = views.start_feed_view(spark, tables.anomalies, workdir + "/f", workdir + "/ck-f", k=1)
+    drain(service, *metric_queries, *daily_queries, counts, feed)
+    whole = tables.transactions.read()
+    live = views.metrics_view_result(spark, ledger(spark), workdir + "/m", whole)
+    assert live.collect() == reports.key_metrics(whole).collect()
+    daily = views.metrics_view_result(spark, ledger(spark), workdir + "/d", whole, True)
+    batch_daily = reports.key_metrics_by_local_day(whole)
+    assert daily.exceptAll(batch_daily).count() == 0 and batch_daily.exceptAll(daily).count() == 0
+    snap = views.latest_snapshot(spark, workdir + "/o", views.T.StructType.fromDDL("outcome string, n long"))
+    assert {r.outcome: r.n for r in snap.collect()} == {"stored": 8, "duplicate_key": 2, "not_null": 1}
+    top = views.feed_view_result(spark, workdir + "/f", k=1).collect()
+    assert [r.transaction_id for r in top] == [reports.anomaly_feed(tables.anomalies.read(), 1).first().transaction_id]
