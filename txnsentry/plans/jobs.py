@@ -467,14 +467,25 @@ def create_tables(spark, base):
     return describe_tables(spark)
 
 
-def export_ledger_by_day(spark, base):
+def export_ledger_by_day(spark, base, slices_per_day=8):
     out = new_run_dir(spark, "ledger_by_day") + "/ledger"
-    led = ledger(spark, base).withColumn("event_date", F.to_date("transaction_timestamp"))
-    led.repartition("event_date").write.partitionBy("event_date").parquet(out)
+    write_by_event_date(ledger(spark, base), out, slices_per_day)
     back = spark.read.parquet(out)
     return back.select(*TABLE_COLUMNS_T, F.col("event_date").cast("date"))
 
 
+def write_by_event_date(rows: DataFrame, path: str, slices_per_day: int = 8) -> None:
+    """Write rows under ``event_date=<UTC date>`` folders.
+
+    Each date is spread over ``slices_per_day`` hash slices of the id, so a
+    day holding a large share of the rows is written by several tasks, and
+    each task writes few dates (bounded file count).
+    """
+    dated = rows.withColumn("event_date", F.to_date("transaction_timestamp"))
+    slice_ = F.pmod(F.xxhash64("transaction_id"), F.lit(slices_per_day))
+    dated.repartition("event_date", slice_).write.partitionBy("event_date").parquet(path)
+
+
 TABLE_COLUMNS_T = [c.name for c in TABLE_COLUMNS[TRANSACTIONS_TABLE]]
 
 

@@ -91,10 +91,17 @@ class StoredTable:
             return appended
         return self._conform(self.snapshot).unionByName(appended)
 
-    def keys(self, exclude_batch: str | None = None) -> DataFrame:
-        """Stored keys, leaving out one batch's own earlier attempt."""
-        snap = [] if self.snapshot is None else [self.snapshot.select(*self.key)]
-        parts = snap + [self.appended(exclude_batch).select(*self.key)]
+    def keys(self, exclude_batch: str | None = None, since=None, time_column: str = "transaction_timestamp") -> DataFrame:
+        """Stored keys, leaving out one batch's own earlier attempt.
+
+        ``since`` keeps only rows whose ``time_column`` is at or after it (a
+        look-back bound; row-group statistics let the scan skip older data).
+        """
+        def bound(df: DataFrame) -> DataFrame:
+            return df if since is None else df.where(F.col(time_column) >= F.lit(since))
+
+        snap = [] if self.snapshot is None else [bound(self.snapshot).select(*self.key)]
+        parts = snap + [bound(self.appended(exclude_batch)).select(*self.key)]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

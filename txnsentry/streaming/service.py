@@ -93,19 +93,27 @@ class Hooks:
     after_write: Callable[[str, str], None] | None = None
 
 
-def _existing_ids(table: StoredTable, batch_key: str, ids: DataFrame, small: bool) -> DataFrame:
+def _existing_ids(table: StoredTable, batch_key: str, ids: DataFrame, small: bool, since=None) -> DataFrame:
     """Stored ids that also occur in the batch (the stored side is scanned, not shuffled)."""
     probe = F.broadcast(ids) if small else ids
-    return table.keys(exclude_batch=batch_key).join(probe, "transaction_id", "left_semi")
+    return table.keys(exclude_batch=batch_key, since=since).join(probe, "transaction_id", "left_semi")
 
 
 def route_batch(batch: DataFrame, batch_key: str, model: ForestModel, transactions: StoredTable,
-                fail_open: bool = False) -> DataFrame:
-    """Score and route one batch of topic rows against the stored ids (persisted)."""
+                fail_open: bool = False, key_lookback: dt.timedelta | None = None) -> DataFrame:
+    """Score and route one batch of topic rows against the stored ids (persisted).
+
+    ``key_lookback`` bounds the stored ids probed to events no older than the
+    batch's oldest event minus that span; by default every stored id counts.
+    """
     scored = scored_topic(spread(batch), model, fail_open=fail_open).persist(StorageLevel.MEMORY_AND_DISK)
     n = scored.count()
     ids = scored.where(F.col("transaction_id").isNotNull()).select("transaction_id").distinct()
-    existing = _existing_ids(transactions, batch_key, ids, n <= BROADCAST_ID_LIMIT)
+    since = None
+    if key_lookback is not None:
+        oldest = scored.agg(F.min("transaction_timestamp")).first()[0]
+        since = None if oldest is None else oldest - key_lookback
+    existing = _existing_ids(transactions, batch_key, ids, n <= BROADCAST_ID_LIMIT, since)
     routed = quarantine(scored, existing, split=True).persist(StorageLevel.MEMORY_AND_DISK)
     routed.count()
     scored.unpersist()
@@ -138,7 +146,7 @@ def process_batch(batch: DataFrame, batch_id, model: ForestModel, transactions:
                   anomalies: StoredTable, outcomes: StoredTable | None = None,
                   tables: ServiceTables | None = None, on_error: str = "raise",
                   hooks: Hooks | None = None, ingestion_time: dt.datetime | None = None,
-                  tag: str = DETECTOR_TAG) -> None:
+                  tag: str = DETECTOR_TAG, key_lookback: dt.timedelta | None = None) -> None:
     """Score one batch once and append it to the tables, replay-safely.
 
     ``on_error='raise'`` lets a failed write fail the batch (a streaming
@@ -149,7 +157,7 @@ def process_batch(batch: DataFrame, batch_id, model: ForestModel, transactions:
     if on_error not in ("raise", "spool"):
         raise ValueError("on_error must be 'raise' or 'spool'")
     key = str(batch_id)
-    routed = route_batch(batch, key, model, transactions)
+    routed = route_batch(batch, key, model, transactions, key_lookback=key_lookback)
     try:
         now = ingestion_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         stored = stored_rows(routed, now)
@@ -171,12 +179,12 @@ def process_batch(batch: DataFrame, batch_id, model: ForestModel, transactions:
 
 def start_service(source: DataFrame, model: ForestModel, tables: ServiceTables, checkpoint: str,
                   on_error: str = "raise", hooks: Hooks | None = None, trigger: dict | None = None,
-                  name: str | None = None) -> StreamingQuery:
+                  name: str | None = None, key_lookback: dt.timedelta | None = None) -> StreamingQuery:
     """Start the scoring service on a topic stream; the model is fixed for the run."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
         process_batch(batch, batch_id, model, tables.transactions, tables.anomalies, tables.outcomes,
-                      tables, on_error, hooks)
+                      tables, on_error, hooks, key_lookback=key_lookback)
 
     writer = source.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     if name:
