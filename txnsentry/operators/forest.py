@@ -141,8 +141,10 @@ class ForestModel:
             raise ForestError(f"forest too large to score: {len(tree_ids)} trees of depth {depth}")
         index = {name: i for i, name in enumerate(self.features)}
         feat = np.full((len(tree_ids), width), -1, dtype=np.int32)
-        split = np.zeros((len(tree_ids), width), dtype=np.float64)
-        leaf_h = np.zeros((len(tree_ids), width), dtype=np.float64)
+        split = np.full((len(tree_ids), width), np.nan, dtype=np.float64)
+        # An absent slot (a broken tree) credits its depth, like a leaf of one row.
+        slot_depth = np.floor(np.log2(np.maximum(np.arange(width), 1))).astype(np.float64)
+        leaf_h = np.tile(slot_depth, (len(tree_ids), 1))
         t = nodes["tree_id"].map(tree_pos).to_numpy()
         nid = nodes["node_id"].to_numpy().astype(np.int64)
         is_leaf = nodes["feature"].isna().to_numpy()
@@ -151,7 +153,7 @@ class ForestModel:
             raise ForestError(f"nodes use features outside the model: {sorted(unknown)}")
         fidx = np.array([index.get(f, -1) if isinstance(f, str) else -1 for f in nodes["feature"]])
         feat[t, nid] = np.where(is_leaf, -1, fidx)
-        split[t, nid] = np.nan_to_num(nodes["split"].to_numpy(dtype=np.float64, na_value=np.nan))
+        split[t, nid] = nodes["split"].to_numpy(dtype=np.float64, na_value=np.nan)
         node_depth = np.floor(np.log2(nid)).astype(np.float64)
         sizes = nodes["size"].to_numpy(dtype=np.float64)
         leaf_h[t, nid] = np.where(is_leaf, node_depth + average_path_length(sizes), 0.0)
@@ -176,7 +178,8 @@ def mean_path_length(x: np.ndarray, arrays: dict) -> np.ndarray:
             if not internal.any():
                 break
             v = x[rows, np.where(internal, f, 0)]
-            idx = np.where(internal, 2 * idx + (v > s_t[idx]), idx)
+            # Left only when value <= split; a null split or value goes right.
+            idx = np.where(internal, 2 * idx + ~(v <= s_t[idx]), idx)
         total += h_t[idx]
     return total / feat.shape[0]
 

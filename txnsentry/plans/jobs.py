@@ -568,6 +568,21 @@ def ledger_anomaly_reconciliation(spark, base):
     return reports.ledger_anomaly_reconciliation(ledger(spark, base), anomaly_log(spark, base))
 
 
+def user_velocity_report(spark, base, window="1 hour", min_count=3):
+    return reports.user_velocity(ledger(spark, base), window, min_count)
+
+
+def score_drift_by_category(spark, base, model_id=None, accuracy=10000):
+    """Daily approximate score quantiles per stored category, to see where drift starts."""
+    m = model(spark, base, model_id)
+    scored = isoforest.score_frame(ledger(spark, base), m).where(F.col("anomaly_score").isNotNull())
+    q = F.percentile_approx("anomaly_score", [0.5, 0.9, 0.99], accuracy)
+    return scored.groupBy(F.to_date("transaction_timestamp").alias("event_date"), "product_category").agg(
+        F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "event_date", "product_category", "n",
+        *[F.col("_q")[i].alias(name) for i, name in enumerate(("q50", "q90", "q99"))])
+
+
 def flagged_rows(spark, base, k=100):
     """Which recent transactions look anomalous: newest ``k`` flagged topic messages."""
     rows = project_transactions(spark, base).where(F.col("is_anomalous") == 1)

@@ -347,3 +347,30 @@ SELECT ingest_date, count(*) AS n, quantile_cont(delay, 0.5) AS median_delay, ma
        count(*) FILTER (WHERE delay > 3600) AS over_hour
 FROM d GROUP BY ingest_date
 """
+
+
+def user_velocity(ledger: DataFrame, window: str = "1 hour", min_count: int = 3) -> DataFrame:
+    """Bursts: per user and UTC time window, rows, money and flagged rows,
+    for windows holding at least ``min_count`` transactions.
+
+    Grouping is by (user, window), so one very active user is spread over
+    many groups and partial aggregation keeps the shuffle small.
+    """
+    w = F.window("transaction_timestamp", window)
+    return ledger.groupBy("user_id", w.alias("w")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("amount").cast("decimal(20,2)").alias("total_amount"),
+        F.count(F.when(F.col("is_anomalous") == 1, 1)).alias("anomalies"),
+    ).where(F.col("n") >= min_count).select(
+        "user_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "n", "total_amount", "anomalies")
+
+USER_VELOCITY_SQL = """
+SELECT user_id, time_bucket(INTERVAL 1 HOUR, transaction_timestamp) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, transaction_timestamp) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS n, CAST(sum(amount) AS DECIMAL(20,2)) AS total_amount,
+       count(*) FILTER (WHERE is_anomalous = 1) AS anomalies
+FROM txn_ledger
+GROUP BY 1, 2
+HAVING count(*) >= 3
+"""
