@@ -113,8 +113,9 @@ def test_spool_keeps_failed_rows(spark, workdir):
 def test_append_is_idempotent_per_batch(spark, workdir):
     table = StoredTable(spark, "transactions", workdir + "/t", ledger(spark))
     rows = ledger(spark).withColumn("transaction_id", F.lit("new"))
-    assert table.append(rows, "5") == 1
-    assert table.append(rows, "5") == 0
+    assert table.append(rows, "5", count=True) == 1
+    assert table.append(rows, "5", count=True) == 0
+    table.append(rows, "5")
     assert table.read().count() == 2
     assert table.keys(exclude_batch="5").count() == 1
 

@@ -357,9 +357,13 @@ def forest_fit(samples: DataFrame, features: Sequence[str], psi: int, seed: int
 
 
 def collect_nodes(nodes: DataFrame, n_trees: int, sample_size: int) -> pd.DataFrame:
-    """Bring a forest's node table to the driver after checking its size bound."""
+    """Bring a forest's node table to the driver, never more than its size bound.
+
+    A tree over ``psi`` rows has at most ``2 psi - 1`` nodes; one row past the
+    bound is fetched to detect an oversized table, in a single pass.
+    """
     bound = n_trees * (2 * max(int(sample_size), 1) - 1)
-    count = nodes.count()
-    if count > bound:
-        raise ForestError(f"{count} nodes exceed the bound {bound} for {n_trees} trees")
-    return nodes.select("tree_id", "node_id", "feature", "split", "size").toPandas()
+    frame = nodes.select("tree_id", "node_id", "feature", "split", "size").limit(bound + 1).toPandas()
+    if len(frame) > bound:
+        raise ForestError(f"more than {bound} nodes for {n_trees} trees of sample size {sample_size}")
+    return frame

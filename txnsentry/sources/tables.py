@@ -107,16 +107,20 @@ class StoredTable:
             out = out.unionByName(p)
         return out
 
-    def append(self, rows: DataFrame, batch: str) -> int:
+    def append(self, rows: DataFrame, batch: str, count: bool = False) -> int | None:
         """Append a batch's rows; rows its earlier attempt wrote are skipped.
 
-        Returns the number of rows written now.
+        With ``count`` the rows are cached, counted and the number returned;
+        otherwise they are written in one pass and ``None`` is returned.
         """
         rows = self._conform(rows)
         path = f"{self.location}/{BATCH}={batch}"
         if path_exists(self.spark, path):
             done = self.appended(only_batch=batch).select(*self.key).distinct()
             rows = rows.join(done, self.key, "left_anti")
+        if not count:
+            rows.write.mode("append").parquet(path)
+            return None
         rows = rows.persist()
         try:
             n = rows.count()
@@ -162,7 +166,7 @@ class JdbcTable:
     def keys(self, exclude_batch: str | None = None) -> DataFrame:
         return self.read().select(*self.key)
 
-    def append(self, rows: DataFrame, batch: str) -> int:
+    def append(self, rows: DataFrame, batch: str, count: bool = False) -> int | None:
         rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
         rows = rows.join(self.keys(), self.key, "left_anti").persist()
         try:

@@ -100,8 +100,12 @@ def _existing_ids(table: StoredTable, batch_key: str, ids: DataFrame, small: boo
 
 
 def route_batch(batch: DataFrame, batch_key: str, model: ForestModel, transactions: StoredTable,
-                fail_open: bool = False, key_lookback: dt.timedelta | None = None) -> DataFrame:
-    """Score and route one batch of topic rows against the stored ids (persisted).
+                fail_open: bool = False, key_lookback: dt.timedelta | None = None
+                ) -> tuple[DataFrame, DataFrame]:
+    """Score and route one batch of topic rows against the stored ids.
+
+    Returns the routed rows and the scored rows they come from, both cached;
+    the caller unpersists them after its writes.
 
     ``key_lookback`` bounds the stored ids probed to events no older than the
     batch's oldest event minus that span; by default every stored id counts.
@@ -115,9 +119,7 @@ def route_batch(batch: DataFrame, batch_key: str, model: ForestModel, transactio
         since = None if oldest is None else oldest - key_lookback
     existing = _existing_ids(transactions, batch_key, ids, n <= BROADCAST_ID_LIMIT, since)
     routed = quarantine(scored, existing, split=True).persist(StorageLevel.MEMORY_AND_DISK)
-    routed.count()
-    scored.unpersist()
-    return routed
+    return routed, scored
 
 
 def _write(name: str, table: StoredTable, rows: DataFrame, batch_key: str, tables: ServiceTables | None,
@@ -134,7 +136,7 @@ def _write(name: str, table: StoredTable, rows: DataFrame, batch_key: str, table
             raise
         spool = StoredTable(table.spark, f"spool-{name}", f"{tables.spool_root}/{name}",
                             schema=table.schema, key=table.key)
-        spooled = spool.append(rows, batch_key)
+        spooled = spool.append(rows, batch_key, count=True)
         spark = table.spark
         log = spark.createDataFrame([(name, batch_key, f"{type(exc).__name__}: {exc}"[:4000], spooled)],
                                     ERROR_SCHEMA)
@@ -157,7 +159,7 @@ def process_batch(batch: DataFrame, batch_id, model: ForestModel, transactions:
     if on_error not in ("raise", "spool"):
         raise ValueError("on_error must be 'raise' or 'spool'")
     key = str(batch_id)
-    routed = route_batch(batch, key, model, transactions, key_lookback=key_lookback)
+    routed, scored = route_batch(batch, key, model, transactions, key_lookback=key_lookback)
     try:
         now = ingestion_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         stored = stored_rows(routed, now)
@@ -175,6 +177,7 @@ def process_batch(batch: DataFrame, batch_id, model: ForestModel, transactions:
             _write("outcomes", outcomes, rows, key, tables, on_error, hooks)
     finally:
         routed.unpersist()
+        scored.unpersist()
 
 
 def start_service(source: DataFrame, model: ForestModel, tables: ServiceTables, checkpoint: str,
