@@ -38,13 +38,14 @@ def _targets(stats: pd.DataFrame, probs: Sequence[float], groups: list[str]) ->
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                    groups: Sequence[str] = ()) -> pd.DataFrame:
+                    groups: Sequence[str] = (), cache: bool = True) -> pd.DataFrame:
     """Exact interpolated quantiles of ``value`` per group, as a small pandas frame.
 
     ``df`` should hold only the group columns and finite values; null values
     are ignored.  Returns one row per group and probability with columns
     ``groups..., prob, n, quantile``.  The number of groups must be modest
-    (it is the size of the result).
+    (it is the size of the result).  Pass ``cache=False`` when ``df`` is
+    already cached.
     """
     requested = list(groups)
     groups = requested or ["_g"]
@@ -52,7 +53,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     if not requested:
         df = df.withColumn("_g", F.lit(0))
     values = df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    values = values.persist(StorageLevel.MEMORY_AND_DISK)
+    if cache:
+        values = values.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = values.groupBy(*groups).agg(
             F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max")
@@ -61,7 +63,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
             return pd.DataFrame(columns=requested + ["prob", "n", "quantile"])
         targets = _targets(stats, probs, groups)
         key = groups + ["_rank"]
-        for _ in range(MAX_PASSES):
+        for passes in range(MAX_PASSES):
             open_ = targets[~targets["_done"]]
             if open_.empty:
                 break
@@ -96,7 +98,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         if not targets["_done"].all():
             raise RuntimeError("quantile search did not converge")
     finally:
-        values.unpersist()
+        if cache:
+            values.unpersist()
     out = []
     for rec in stats.to_dict("records"):
         n = int(rec["_n"])

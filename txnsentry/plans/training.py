@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,13 +45,18 @@ def contamination_threshold(rows: DataFrame, model: ForestModel, contamination:
             raise ForestError("no usable rows to calibrate on")
         threshold = float(agg.t)
         n = int(agg.n)
-    else:
-        scores = scores.checkpoint(eager=True)
-        q = exact_quantiles(scores, "anomaly_score", [1.0 - contamination])
+        flagged = scores.where(F.col("anomaly_score") > F.lit(threshold)).count()
+        return Threshold(threshold, n, int(flagged))
+    # Scored once; the quantile passes and the final count reuse the cache.
+    scores = scores.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        q = exact_quantiles(scores, "anomaly_score", [1.0 - contamination], cache=False)
         if q.empty:
             raise ForestError("no usable rows to calibrate on")
         threshold, n = float(q["quantile"].iloc[0]), int(q["n"].iloc[0])
-    flagged = scores.where(F.col("anomaly_score") > F.lit(threshold)).count()
+        flagged = scores.where(F.col("anomaly_score") > F.lit(threshold)).count()
+    finally:
+        scores.unpersist()
     return Threshold(threshold, n, int(flagged))
 
 
