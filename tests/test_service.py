@@ -145,3 +145,15 @@ def test_live_views_match_batch_reports(spark, workdir):
     assert {r.outcome: r.n for r in snap.collect()} == {"stored": 8, "duplicate_key": 2, "not_null": 1}
     top = views.feed_view_result(spark, workdir + "/f", k=1).collect()
     assert [r.transaction_id for r in top] == [reports.anomaly_feed(tables.anomalies.read(), 1).first().transaction_id]
+
+
+def test_overall_view_has_one_row_when_empty(spark, workdir):
+    from txnsentry.plans import reports
+    from txnsentry.streaming import views
+
+    empty = ledger(spark).limit(0)
+    table = StoredTable(spark, "transactions", workdir + "/t")
+    drain(*views.start_metrics_view(spark, table, workdir + "/m", workdir + "/ck"))
+    got = views.metrics_view_result(spark, empty, workdir + "/m", empty).collect()
+    assert got == reports.key_metrics(empty).collect()
+    assert got[0].n == 0 and got[0].users == 0
