@@ -157,3 +157,21 @@ def test_overall_view_has_one_row_when_empty(spark, workdir):
     got = views.metrics_view_result(spark, empty, workdir + "/m", empty).collect()
     assert got == reports.key_metrics(empty).collect()
     assert got[0].n == 0 and got[0].users == 0
+
+
+def test_alerts_published_once_across_replays(spark, workdir):
+    from txnsentry.functions.messages import parse_alerts
+    from txnsentry.sources.topic import read_topic
+
+    model = hand_tree().with_threshold(0.6)
+    tables = ServiceTables.under(spark, workdir + "/t", ledger(spark))
+    tables.alerts_path = workdir + "/alerts"
+    for _ in range(2):
+        process_batch(topic_frame(spark, payloads()), 0, model, tables.transactions, tables.anomalies,
+                      tables.outcomes, tables)
+    process_batch(topic_frame(spark, payloads()), 1, model, tables.transactions, tables.anomalies,
+                  tables.outcomes, tables)
+    alerts = parse_alerts(read_topic(spark, workdir + "/alerts")).collect()
+    assert sorted(a.transaction_id for a in alerts) == ["hi2", "high"]
+    assert {a.anomaly_type for a in alerts} == {"ML Prediction: Isolation Forest"}
+    assert all(a.amount is not None and a.transaction_timestamp is not None for a in alerts)

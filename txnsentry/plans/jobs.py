@@ -16,7 +16,7 @@ from txnsentry.functions.features import (
     align_features as align, category_levels, fit_feature_manifest as manifest_frame, manifest_list,
     one_hot_encode as one_hot, select_features as select_cols,
 )
-from txnsentry.functions.messages import encode_alerts, encode_messages as encode, parse_alerts
+from txnsentry.functions.messages import encode_messages as encode, parse_alerts
 from txnsentry.functions.quality import (
     apply_defaults as defaults, check_lengths as lengths, check_not_null as not_null,
     coerce_amount as coerce, enforce_primary_key as pk, length_failure, not_null_failure, stored_amount,
@@ -511,10 +511,15 @@ def publish_synthetic_transactions(spark, base, n=None, seed=42):
 
 
 def publish_anomaly_alerts(spark, base, name="anomalies"):
-    _, an = backfill(spark, base)
-    path = new_run_dir(spark, f"topic-{name}")
-    publish(encode_alerts(an.appended()), path, topic=name)
-    return parse_alerts(read_topic(spark, path))
+    """Backfill the topic into the tables, publishing an alert per new anomaly."""
+    from txnsentry.streaming.service import ServiceTables, process_batch
+
+    root = new_run_dir(spark, "alerts")
+    tables = ServiceTables.under(spark, root, ledger(spark, base), anomaly_log(spark, base))
+    tables.alerts_path, tables.alerts_topic = f"{root}/topic-{name}", name
+    process_batch(topic(spark, base), "backfill", model(spark, base), tables.transactions, tables.anomalies,
+                  tables.outcomes, tables)
+    return parse_alerts(read_topic(spark, tables.alerts_path))
 
 
 def topic_partition_progress(spark, base):

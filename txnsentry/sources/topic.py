@@ -119,3 +119,19 @@ def offsets_json(df: DataFrame) -> str:
     """Per-partition offsets as the Kafka source's JSON option text."""
     rows = df.collect()
     return json.dumps({"transactions": {str(r.partition): int(r.offset) for r in rows}})
+
+
+def publish_alerts(flagged: DataFrame, path: str | None = None, topic: str = "anomalies",
+                   servers: str | None = None) -> None:
+    """Publish one JSON alert per flagged transaction not yet on the alerts topic.
+
+    The ids already published are read back from the topic first, so a
+    replayed batch or a rerun publishes no alert twice for one transaction.
+    """
+    from txnsentry.functions.messages import encode_alerts, parse_alerts
+
+    spark = flagged.sparkSession
+    if servers or path_exists(spark, path):
+        sent = parse_alerts(read_topic(spark, path, servers, topic)).select("transaction_id").distinct()
+        flagged = flagged.join(sent, "transaction_id", "left_anti")
+    publish(encode_alerts(flagged.dropDuplicates(["transaction_id"])), path, topic, servers)

@@ -31,6 +31,7 @@ from txnsentry.operators.routing import project_anomalies
 from txnsentry.plans.scoring import scored_topic, stored_rows
 from txnsentry.schemas import ANOMALIES_TABLE, DETECTOR_TAG, TRANSACTIONS_TABLE
 from txnsentry.sources.tables import StoredTable, spread
+from txnsentry.sources.topic import publish_alerts
 
 # Largest micro-batch whose ids are broadcast to probe the stored keys.
 BROADCAST_ID_LIMIT = 2_000_000
@@ -68,6 +69,9 @@ class ServiceTables:
     outcomes: StoredTable | None = None
     errors: StoredTable | None = None
     spool_root: str | None = None
+    alerts_path: str | None = None
+    alerts_servers: str | None = None
+    alerts_topic: str = "anomalies"
 
     @classmethod
     def under(cls, spark: SparkSession, root: str, transactions_snapshot: DataFrame | None = None,
@@ -167,6 +171,10 @@ def process_batch(batch: DataFrame, batch_id, model: ForestModel, transactions:
         known = anomalies.keys(exclude_batch=key)
         flagged = stored.where(F.col("is_anomalous") == 1).join(known, "transaction_id", "left_anti")
         _write(ANOMALIES_TABLE, anomalies, project_anomalies(flagged, tag), key, tables, on_error, hooks)
+        if tables is not None and (tables.alerts_path or tables.alerts_servers):
+            # Alerts for this batch's new anomalies, including those an earlier attempt wrote.
+            publish_alerts(anomalies.appended(only_batch=key).drop("batch"), tables.alerts_path,
+                           tables.alerts_topic, tables.alerts_servers)
         if outcomes is not None:
             rows = routed.select(
                 "partition", "offset", "log_timestamp", "transaction_id", "status", "reason", "failed_column",
