@@ -40,6 +40,7 @@ def test_parse_amount_text_and_non_finite(spark):
 
 
 def test_parse_damaged_payloads(spark):
+    # Made-up damaged payloads: empty, empty object, null, array, cut off, not JSON, invalid UTF-8.
     rows = parsed(spark, [b"", "{}", "null", "[]", '{"transact', "not json", b"\xff\xfe{"])
     for r in rows:
         assert all(getattr(r, f) is None for f in ("transaction_id", "user_id", "amount", "timestamp"))
@@ -47,6 +48,7 @@ def test_parse_damaged_payloads(spark):
 
 
 def test_message_kinds(spark):
+    # Made-up payloads, one per kind of damage.
     payloads = [b"", "[1]", "{}", '{"channel": "web"}', message(amount="abc"),
                 {"transaction_id": "a"}, message()]
     kinds = [r.kind for r in message_kinds(topic_frame(spark, payloads)).orderBy("offset").collect()]

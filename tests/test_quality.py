@@ -51,6 +51,7 @@ def test_primary_key_first_arrival_and_stored_wins(spark):
 
 
 def test_quarantine_reasons_and_law(spark):
+    # Made-up messages, including a deliberately cut-off payload.
     payloads = [message(tid="ok"), message(tid="ok"), message(tid="old"), "{bad", message(tid="long", ip="1" * 51),
                 message(tid="nan", amount="NaN"), message(tid="big", amount=99999999.995), message(tid=None),
                 message(tid="late", ts="2023-03-01T00:00:00")]

@@ -25,6 +25,7 @@ def test_publish_assigns_offsets_per_partition(spark, workdir):
 
 def test_topic_source_earliest_and_latest(spark, workdir):
     path = workdir + "/topic"
+    # Made-up topic: one message, an empty payload and a damaged one.
     topic_frame(spark, [message(tid="a"), b"", "{x"]).write.parquet(path)
     out = StoredTable(spark, "copy", workdir + "/copy", schema=TOPIC_SCHEMA, key=["partition", "offset"])
     drain(start_sink(topic_source(spark, path, starting="earliest"), out, workdir + "/ck1"))
