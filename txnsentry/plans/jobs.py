@@ -577,6 +577,10 @@ def user_velocity_report(spark, base, window="1 hour", min_count=3):
     return reports.user_velocity(ledger(spark, base), window, min_count)
 
 
+def ip_sharing_report(spark, base, min_users=2):
+    return reports.ip_sharing(ledger(spark, base), min_users)
+
+
 def score_drift_by_category(spark, base, model_id=None, accuracy=10000):
     """Daily approximate score quantiles per stored category, to see where drift starts."""
     m = model(spark, base, model_id)

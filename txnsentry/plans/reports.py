@@ -374,3 +374,29 @@ FROM txn_ledger
 GROUP BY 1, 2
 HAVING count(*) >= 3
 """
+
+
+def ip_sharing(ledger: DataFrame, min_users: int = 2) -> DataFrame:
+    """Addresses used by at least ``min_users`` distinct users, with their traffic.
+
+    Distinct users per address is a two-level aggregate keyed by (address,
+    user) first, so one busy user or address never lands in one task whole.
+    """
+    return ledger.where(F.col("ip_address").isNotNull()).groupBy("ip_address").agg(
+        F.count_distinct("user_id").alias("users"),
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("is_anomalous") == 1, 1)).alias("anomalies"),
+        F.min("transaction_timestamp").alias("first_seen"),
+        F.max("transaction_timestamp").alias("last_seen"),
+    ).where(F.col("users") >= min_users)
+
+
+IP_SHARING_SQL = """
+SELECT ip_address, count(DISTINCT user_id) AS users, count(*) AS n,
+       count(*) FILTER (WHERE is_anomalous = 1) AS anomalies,
+       min(transaction_timestamp) AS first_seen, max(transaction_timestamp) AS last_seen
+FROM txn_ledger
+WHERE ip_address IS NOT NULL
+GROUP BY ip_address
+HAVING count(DISTINCT user_id) >= 2
+"""
