@@ -105,11 +105,11 @@ def _existing_ids(table: StoredTable, batch_key: str, ids: DataFrame, small: boo
 
 def route_batch(batch: DataFrame, batch_key: str, model: ForestModel, transactions: StoredTable,
                 fail_open: bool = False, key_lookback: dt.timedelta | None = None
-                ) -> tuple[DataFrame, DataFrame]:
+                ) -> tuple[DataFrame, DataFrame, int]:
     """Score and route one batch of topic rows against the stored ids.
 
-    Returns the routed rows and the scored rows they come from, both cached;
-    the caller unpersists them after its writes.
+    Returns the routed rows and the scored rows they come from, both cached
+    (the caller unpersists them after its writes), and the batch's row count.
 
     ``key_lookback`` bounds the stored ids probed to events no older than the
     batch's oldest event minus that span; by default every stored id counts.
@@ -123,7 +123,7 @@ def route_batch(batch: DataFrame, batch_key: str, model: ForestModel, transactio
         since = None if oldest is None else oldest - key_lookback
     existing = _existing_ids(transactions, batch_key, ids, n <= BROADCAST_ID_LIMIT, since)
     routed = quarantine(scored, existing, split=True).persist(StorageLevel.MEMORY_AND_DISK)
-    return routed, scored
+    return routed, scored, n
 
 
 def _write(name: str, table: StoredTable, rows: DataFrame, batch_key: str, tables: ServiceTables | None,
@@ -163,13 +163,16 @@ def process_batch(batch: DataFrame, batch_id, model: ForestModel, transactions:
     if on_error not in ("raise", "spool"):
         raise ValueError("on_error must be 'raise' or 'spool'")
     key = str(batch_id)
-    routed, scored = route_batch(batch, key, model, transactions, key_lookback=key_lookback)
+    routed, scored, n = route_batch(batch, key, model, transactions, key_lookback=key_lookback)
     try:
         now = ingestion_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         stored = stored_rows(routed, now)
         _write(TRANSACTIONS_TABLE, transactions, stored, key, tables, on_error, hooks)
-        known = anomalies.keys(exclude_batch=key)
-        flagged = stored.where(F.col("is_anomalous") == 1).join(known, "transaction_id", "left_anti")
+        flagged = stored.where(F.col("is_anomalous") == 1)
+        # The flagged ids of one batch are at most its row count; the stored side is scanned, not shuffled.
+        small = n <= BROADCAST_ID_LIMIT
+        known = _existing_ids(anomalies, key, flagged.select("transaction_id").distinct(), small)
+        flagged = flagged.join(known, "transaction_id", "left_anti")
         _write(ANOMALIES_TABLE, anomalies, project_anomalies(flagged, tag), key, tables, on_error, hooks)
         if tables is not None and (tables.alerts_path or tables.alerts_servers):
             # Alerts for this batch's new anomalies, including those an earlier attempt wrote.
