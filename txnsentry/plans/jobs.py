@@ -79,10 +79,12 @@ def all_model_ids(spark, base) -> list[int]:
 
 
 def fit_feature_manifest(spark, base):
+    """Ordered model features from the history: amount, then an indicator per category level except the first."""
     return manifest_frame(history(spark, base))
 
 
 def one_hot_encode(spark, base, ignore_category=False):
+    """Each stored transaction's category as the newest model's 0/1 indicator columns."""
     m = model(spark, base)
     names = [name for name, _ in category_levels(m.features)]
     return one_hot(ledger(spark, base), m.features, ignore_category=ignore_category).select(
@@ -90,17 +92,20 @@ def one_hot_encode(spark, base, ignore_category=False):
 
 
 def align_features(spark, base):
+    """Each stored transaction's features as an array in the newest model's order."""
     m = model(spark, base)
     return align(ledger(spark, base), m.features).select("transaction_id", "features")
 
 
 def forest_subsample(spark, base, trees=100, size=256, seed=42):
+    """The per-tree training samples drawn from the history's usable rows."""
     rows = history(spark, base).select("transaction_id", "amount", "product_category")
     sample, _, _ = isoforest.forest_subsample(rows, trees, size, seed)
     return sample.select("tree_id", "j", "row_ref", "amount", "product_category")
 
 
 def forest_fit(spark, base, trees=100, size=256, seed=42):
+    """Grow isolation trees on the history's per-tree samples; returns the node table."""
     h = history(spark, base)
     features = manifest_list(manifest_frame(h))
     sample, _, psi = isoforest.forest_subsample(h.select("transaction_id", "amount", "product_category"),
@@ -109,11 +114,13 @@ def forest_fit(spark, base, trees=100, size=256, seed=42):
 
 
 def anomaly_score(spark, base, model_id=None):
+    """Mean path length and anomaly score of every stored transaction under a stored forest."""
     m = model(spark, base, model_id)
     return isoforest.score_frame(ledger(spark, base), m).select("transaction_id", "path_length", "anomaly_score")
 
 
 def contamination_threshold(spark, base, model_id=None, contamination=0.02):
+    """Exact score cut-off flagging the contamination share of the usable history rows."""
     m = model(spark, base, model_id)
     cut = threshold_of(history(spark, base), m, contamination)
     return spark.createDataFrame([(m.model_id, cut.threshold, cut.rows_scored, cut.flagged)],
@@ -121,6 +128,7 @@ def contamination_threshold(spark, base, model_id=None, contamination=0.02):
 
 
 def contamination_threshold_approx(spark, base, model_id=None, contamination=0.02, accuracy=20000):
+    """The contamination cut-off from an approximate quantile, for very large histories."""
     m = model(spark, base, model_id)
     cut = threshold_of(history(spark, base), m, contamination, approx_accuracy=accuracy)
     return spark.createDataFrame([(m.model_id, cut.threshold, cut.rows_scored, cut.flagged)],
@@ -128,18 +136,21 @@ def contamination_threshold_approx(spark, base, model_id=None, contamination=0.0
 
 
 def flag_anomalies(spark, base, model_id=None, ignore_category=False):
+    """Score and flag every stored transaction with a stored forest."""
     m = model(spark, base, model_id)
     return isoforest.flag_frame(ledger(spark, base), m, ignore_category).select(
         "transaction_id", "anomaly_score", "is_anomaly")
 
 
 def scoring_fallbacks(spark, base, model_id=None, fail_open=False):
+    """Topic messages the model cannot score, with the flag they get and why."""
     m = model(spark, base, model_id)
     return isoforest.fallback_reasons(parse(topic(spark, base)), m, fail_open).select(
         "partition", "offset", "is_anomaly", "reason")
 
 
 def model_save_load(spark, base):
+    """Save every stored forest to a model location, reload each and rescore the ledger with it."""
     store = ModelStore(spark, new_run_dir(spark, "models"))
     store.save_tables(_read(spark, base, "forest_models"), _read(spark, base, "forest_nodes"))
     led = ledger(spark, base)
@@ -153,6 +164,7 @@ def model_save_load(spark, base):
 
 
 def validate_model_tables(spark, base):
+    """Structural soundness of every stored forest, before any job scores with it."""
     models = _read(spark, base, "forest_models")
     nodes = _read(spark, base, "forest_nodes")
     return validate_forest_tables(models, nodes)
@@ -223,18 +235,21 @@ def _store_with_existing(spark, base) -> ModelStore:
 
 
 def train_forest_model(spark, base):
+    """Train, calibrate and save a forest on the history export; returns its settings."""
     store = ModelStore(spark, new_run_dir(spark, "models"))
     m = store.save(train_forest(history(spark, base)))
     return _training_row(spark, store.load(m.model_id))
 
 
 def retrain_on_ledger_window(spark, base, days=14):
+    """Train a forest on the most recent stored transactions and save it as a new version."""
     store = _store_with_existing(spark, base)
     m = store.save(train_forest(ledger_window(ledger(spark, base), days)))
     return _training_row(spark, store.load(m.model_id))
 
 
 def retrain_then_rescore(spark, base):
+    """Train on the history, save as the newest model, and rescore all stored transactions."""
     store = _store_with_existing(spark, base)
     saved = store.save(train_forest(history(spark, base)))
     newest = store.load()
@@ -248,6 +263,7 @@ def retrain_then_rescore(spark, base):
 
 
 def detection_quality(spark, base, model_ids=None):
+    """Confusion counts, precision and recall of each stored model against the planted labels."""
     h = history(spark, base).where(isoforest.usable_amount("amount"))
     ids = model_ids or all_model_ids(spark, base)
     flags = []
@@ -272,6 +288,7 @@ def detection_quality(spark, base, model_ids=None):
 
 
 def model_version_comparison(spark, base, old_model=None, new_model=None):
+    """Where two stored models' flags on the ledger agree and disagree."""
     old = model(spark, base, old_model, rank=2)
     new = model(spark, base, new_model, rank=1)
     rows = isoforest.flag_frame(ledger(spark, base), old, out="old_flag", prefix="old_")
@@ -281,6 +298,7 @@ def model_version_comparison(spark, base, old_model=None, new_model=None):
 
 
 def rescore_ledger_flags(spark, base, model_id=None):
+    """Stored transactions whose flag would change under a chosen model."""
     m = model(spark, base, model_id)
     rows = isoforest.flag_frame(ledger(spark, base), m, out="new_flag")
     return rows.where(F.col("new_flag") != F.col("is_anomalous")).select(
@@ -288,6 +306,7 @@ def rescore_ledger_flags(spark, base, model_id=None):
 
 
 def score_quantiles_approx(spark, base, model_id=None, accuracy=10000):
+    """Approximate daily quantiles of the ledger's anomaly scores, to watch for drift."""
     m = model(spark, base, model_id)
     scored = isoforest.score_frame(ledger(spark, base), m).where(F.col("anomaly_score").isNotNull())
     q = F.percentile_approx("anomaly_score", [0.5, 0.9, 0.98, 0.99], accuracy)
@@ -297,6 +316,7 @@ def score_quantiles_approx(spark, base, model_id=None, accuracy=10000):
 
 
 def flagged_share_by_category(spark, base, model_id=None):
+    """Flag rates per stored category with and without the category features."""
     m = model(spark, base, model_id)
     rows = isoforest.flag_frame(ledger(spark, base), m, False, out="_f", prefix="a_")
     rows = isoforest.flag_frame(rows, m, True, out="_fi", prefix="b_")
@@ -307,6 +327,7 @@ def flagged_share_by_category(spark, base, model_id=None):
 
 
 def score_histogram(spark, base, model_id=None, width=0.05):
+    """Stored transactions per 0.05-wide anomaly-score bin, with those above the threshold."""
     m = model(spark, base, model_id)
     scored = isoforest.score_frame(ledger(spark, base), m).where(F.col("anomaly_score").isNotNull())
     return scored.groupBy(F.floor(F.col("anomaly_score") / F.lit(width)).cast("int").alias("bin")).agg(
@@ -318,31 +339,38 @@ def score_histogram(spark, base, model_id=None, width=0.05):
 
 
 def parse_messages(spark, base):
+    """Every topic message decoded into the six payload fields, damaged ones flagged."""
     return parse(topic(spark, base)).select(
         *KEY, "transaction_id", "user_id", "amount", "product_category", "timestamp", "ip_address", "corrupt")
 
 
 def parse_event_time(spark, base):
+    """Every topic message's event time in UTC."""
     return parsed_topic(topic(spark, base)).select(*KEY, "transaction_timestamp")
 
 
 def encode_messages(spark, base):
+    """Each stored transaction as the producer's JSON payload."""
     return encode(ledger(spark, base)).select("transaction_id", "value")
 
 
 def select_features(spark, base):
+    """The history's feature columns, failing with every missing name."""
     return select_cols(history(spark, base))
 
 
 def project_transactions(spark, base):
+    """Scored topic messages in the transactions table's seven columns."""
     return transaction_rows(scored_topic(topic(spark, base), model(spark, base)), keep=tuple(KEY))
 
 
 def filter_anomalies(spark, base):
+    """The scored topic messages flagged as anomalous."""
     return only_flagged(project_transactions(spark, base))
 
 
 def project_anomalies(spark, base):
+    """Flagged topic messages in the anomalies table's columns, tagged with the detector."""
     return anomaly_rows(filter_anomalies(spark, base), keep=tuple(KEY))
 
 
@@ -357,14 +385,17 @@ def apply_defaults(spark, base, now=None):
 
 
 def corrupt_message_report(spark, base):
+    """Damaged or incomplete topic messages per log day and kind."""
     return reports.corrupt_message_report(topic(spark, base))
 
 
 def unseen_category_report(spark, base):
+    """Category texts on the topic the current model does not know."""
     return reports.unseen_category_report(parse(topic(spark, base)), model(spark, base).features)
 
 
 def late_event_report(spark, base):
+    """How far event times trail or lead the log time, per log day."""
     return reports.late_event_report(parsed_topic(topic(spark, base)))
 
 
@@ -372,18 +403,22 @@ def late_event_report(spark, base):
 
 
 def check_not_null(spark, base):
+    """Each topic message checked for the transactions table's required fields."""
     return not_null(parsed_topic(topic(spark, base))).select(*KEY, "passed", "failed_column")
 
 
 def check_lengths(spark, base):
+    """Each topic message checked against the stored column widths."""
     return lengths(parse(topic(spark, base))).select(*KEY, "passed", "failed_column")
 
 
 def coerce_amount(spark, base):
+    """Each topic message's amount as the stored two-decimal value, or rejected."""
     return coerce(parse(topic(spark, base))).select(*KEY, "amount_stored", "passed")
 
 
 def enforce_primary_key(spark, base):
+    """For messages passing the other checks, whether each is the one kept for its id."""
     msgs = parsed_topic(topic(spark, base))
     valid = msgs.where(not_null_failure().isNull() & length_failure().isNull()
                        & stored_amount("amount").isNotNull())
@@ -395,6 +430,7 @@ def _routed(spark, base):
 
 
 def quarantine_invalid_rows(spark, base):
+    """Every topic message routed to storage or quarantine with its reason; writes the routing table."""
     out = new_run_dir(spark, "routing") + "/outcomes"
     routed = _routed(spark, base).select(
         *KEY, "log_timestamp", "transaction_id", "status", "reason", "failed_column", "raw_value")
@@ -404,6 +440,7 @@ def quarantine_invalid_rows(spark, base):
 
 
 def reject_reason_summary(spark, base):
+    """Stored and rejected messages per log day and outcome."""
     return reports.outcome_counts(_routed(spark, base))
 
 
@@ -434,31 +471,37 @@ def backfill(spark, base, start=None, end=None, model_id=None, tables=None):
 
 
 def transactions_sink(spark, base):
+    """Rows appended to the transactions table by one pass over the topic."""
     tx, _ = backfill(spark, base)
     return tx.appended().drop("batch")
 
 
 def anomalies_sink(spark, base):
+    """Rows appended to the anomalies table by one pass over the topic."""
     _, an = backfill(spark, base)
     return an.appended().drop("batch")
 
 
 def merge_new_transactions(spark, base):
+    """The transactions table after inserting the topic's valid new transactions."""
     tx, _ = backfill(spark, base)
     return tx.read()
 
 
 def backfill_score_topic(spark, base, start=None, end=None, model_id=None):
+    """The transactions table after reprocessing a log-time range of the topic as one batch."""
     tx, _ = backfill(spark, base, start, end, model_id)
     return tx.read()
 
 
 def table_scan(spark, base, partitions=8):
+    """The stored transactions table read in range-split slices."""
     ensure_utc(spark)
     return scan(spark, f"{base.rstrip('/')}/txn_ledger.parquet", "transaction_id", partitions)
 
 
 def create_tables(spark, base):
+    """Create both stored tables if absent; returns their declared columns."""
     from txnsentry.sources.catalog import create_tables as create, describe_tables
 
     ensure_utc(spark)
@@ -493,16 +536,19 @@ TABLE_COLUMNS_T = [c.name for c in TABLE_COLUMNS[TRANSACTIONS_TABLE]]
 
 
 def topic_sink(spark, base, name="transactions"):
+    """Publish every stored transaction to a topic and read the topic back."""
     path = new_run_dir(spark, f"topic-{name}")
     publish(encode(ledger(spark, base)), path, topic=name)
     return read_topic(spark, path).select("topic", "key", "value", "partition", "offset", "timestamp")
 
 
 def synthetic_transactions(spark, base, n=None, seed=42, anomaly_rate=0.02, start=None):
+    """Synthetic transactions shaped like the history, with about 2% planted high amounts."""
     return synth(spark, n=n, seed=seed, anomaly_rate=anomaly_rate, start=start, like=history(spark, base))
 
 
 def publish_synthetic_transactions(spark, base, n=None, seed=42):
+    """Publish synthetic transactions as producer messages and parse them back."""
     rows = synthetic_transactions(spark, base, n, seed)
     path = new_run_dir(spark, "topic-synthetic")
     publish(encode(rows), path)
@@ -523,6 +569,7 @@ def publish_anomaly_alerts(spark, base, name="anomalies"):
 
 
 def topic_partition_progress(spark, base):
+    """Offsets, gaps and log times per topic partition."""
     return reports.topic_partition_progress(topic(spark, base))
 
 
@@ -530,54 +577,67 @@ def topic_partition_progress(spark, base):
 
 
 def count_transactions(spark, base):
+    """Rows in the transactions table."""
     return reports.count_rows(ledger(spark, base))
 
 
 def count_anomalies(spark, base):
+    """Rows in the anomalies table."""
     return reports.count_rows(anomaly_log(spark, base))
 
 
 def amount_histogram(spark, base, width=500):
+    """Stored transactions and anomalies per 500-wide amount bin."""
     return reports.amount_histogram(ledger(spark, base), width)
 
 
 def key_metrics(spark, base):
+    """The dashboard's headline numbers over the transactions table."""
     return reports.key_metrics(ledger(spark, base))
 
 
 def key_metrics_by_category(spark, base):
+    """Headline numbers per stored category."""
     return reports.key_metrics(ledger(spark, base), ["product_category"])
 
 
 def key_metrics_by_local_day(spark, base, tz="Asia/Bangkok"):
+    """Headline numbers per calendar day in the reporting zone."""
     return reports.key_metrics_by_local_day(ledger(spark, base), tz)
 
 
 def anomaly_feed(spark, base, k=100):
+    """The newest stored anomalies, ranked."""
     return reports.anomaly_feed(anomaly_log(spark, base), k)
 
 
 def top_users_by_anomalies(spark, base, k=20):
+    """Users ranked by flagged transactions."""
     return reports.top_users_by_anomalies(ledger(spark, base), k)
 
 
 def dashboard_summary(spark, base):
+    """The dashboard's top tiles in one row."""
     return reports.dashboard_summary(ledger(spark, base), anomaly_log(spark, base))
 
 
 def ingestion_delay_stats(spark, base):
+    """Event-to-storage delay per ingestion day."""
     return reports.ingestion_delay_stats(ledger(spark, base))
 
 
 def ledger_anomaly_reconciliation(spark, base):
+    """Where the anomalies table and the ledger's flags disagree."""
     return reports.ledger_anomaly_reconciliation(ledger(spark, base), anomaly_log(spark, base))
 
 
 def user_velocity_report(spark, base, window="1 hour", min_count=3):
+    """Users making several transactions within one hour."""
     return reports.user_velocity(ledger(spark, base), window, min_count)
 
 
 def ip_sharing_report(spark, base, min_users=2):
+    """Addresses used by several distinct users."""
     return reports.ip_sharing(ledger(spark, base), min_users)
 
 
