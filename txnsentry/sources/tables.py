@@ -131,6 +131,20 @@ class StoredTable:
             rows.unpersist()
 
 
+def compact(table: StoredTable, location: str) -> StoredTable:
+    """Rewrite a table (snapshot plus every batch) as one snapshot at a new location.
+
+    Nothing is deleted: the new table reads from ``location`` and starts an
+    empty append folder under it, so a service can be pointed at it while
+    the old folders are retired by whoever owns them.
+    """
+    snapshot_path = f"{location.rstrip('/')}/snapshot"
+    table.read().write.parquet(snapshot_path)
+    snapshot = table.spark.read.parquet(snapshot_path)
+    return StoredTable(table.spark, table.name, f"{location.rstrip('/')}/appends", snapshot, table.schema,
+                       table.key)
+
+
 class JdbcTable:
     """The ``StoredTable`` interface over a database table.
 
