@@ -175,3 +175,24 @@ def test_alerts_published_once_across_replays(spark, workdir):
     assert sorted(a.transaction_id for a in alerts) == ["hi2", "high"]
     assert {a.anomaly_type for a in alerts} == {"ML Prediction: Isolation Forest"}
     assert all(a.amount is not None and a.transaction_timestamp is not None for a in alerts)
+
+
+def test_backfill_rerun_changes_nothing(spark, data_root):
+    import os
+
+    from txnsentry.plans import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    cols = COLS
+    tables = jobs.backfill(spark, folder)
+    first = tables.transactions.read().select(*cols).persist()
+    anomalies = tables.anomalies.read().count()
+    jobs.backfill(spark, folder, tables=tables)
+    again = tables.transactions.read().select(*cols)
+    assert same_rows(first, again) and tables.anomalies.read().count() == anomalies
+    quarantined = tables.outcomes.read().where("status = 'rejected'")
+    assert quarantined.count() > 0 and quarantined.where("raw_value IS NULL AND reason <> 'not_null'").count() == 0
+
+
+def same_rows(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

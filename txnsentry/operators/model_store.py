@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnsentry.operators.forest import ForestError, ForestModel, collect_nodes
+from txnsentry.operators.forest import ForestModel, collect_nodes
 
 SETTINGS_SCHEMA = T.StructType(
     [

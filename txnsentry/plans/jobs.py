@@ -28,11 +28,11 @@ from txnsentry.operators.routing import filter_anomalies as only_flagged
 from txnsentry.operators.routing import project_anomalies as anomaly_rows
 from txnsentry.operators.routing import project_transactions as transaction_rows
 from txnsentry.plans import reports
-from txnsentry.plans.scoring import parsed_topic, routed_topic, scored_topic, stored_rows
+from txnsentry.plans.scoring import parsed_topic, routed_topic, scored_topic
 from txnsentry.plans.training import contamination_threshold as threshold_of, ledger_window, train_forest
 from txnsentry.schemas import ANOMALIES_TABLE, TABLE_COLUMNS, TRANSACTIONS_TABLE
 from txnsentry.session import ensure_utc, new_run_dir
-from txnsentry.sources.tables import StoredTable, read_input, table_scan as scan
+from txnsentry.sources.tables import read_input, table_scan as scan
 from txnsentry.sources.topic import publish, read_topic
 from txnsentry.sources.synthetic import synthetic_transactions as synth
 
@@ -447,18 +447,22 @@ def reject_reason_summary(spark, base):
 # --- stored tables -------------------------------------------------------------------
 
 
-def _tables(spark, base, name="tables"):
-    root = new_run_dir(spark, name)
-    tx = StoredTable(spark, TRANSACTIONS_TABLE, f"{root}/{TRANSACTIONS_TABLE}", ledger(spark, base))
-    an = StoredTable(spark, ANOMALIES_TABLE, f"{root}/{ANOMALIES_TABLE}", anomaly_log(spark, base))
-    return tx, an, root
+def service_tables(spark, base, name="tables"):
+    """Fresh stored tables over the given ledger and anomaly log, with quarantine and error logs."""
+    from txnsentry.streaming.service import ServiceTables
+
+    return ServiceTables.under(spark, new_run_dir(spark, name), ledger(spark, base), anomaly_log(spark, base))
 
 
 def backfill(spark, base, start=None, end=None, model_id=None, tables=None):
-    """Score a log-time range of the topic as one batch into the stored tables."""
+    """Score a log-time range of the topic as one batch into the stored tables.
+
+    The batch id is derived from the range, so rerunning a range appends
+    nothing new; rejected messages go to the outcomes (quarantine) table.
+    """
     from txnsentry.streaming.service import process_batch
 
-    tx, an, root = tables or _tables(spark, base, "backfill")
+    tables = tables or service_tables(spark, base, "backfill")
     t = topic(spark, base)
     if start is not None:
         t = t.where(F.col("timestamp") >= F.lit(start))
@@ -466,32 +470,29 @@ def backfill(spark, base, start=None, end=None, model_id=None, tables=None):
         t = t.where(F.col("timestamp") < F.lit(end))
     key = f"backfill-{'' if start is None else str(start)}-{'' if end is None else str(end)}"
     key = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in key)
-    process_batch(t, key, model(spark, base, model_id), tx, an)
-    return tx, an
+    process_batch(t, key, model(spark, base, model_id), tables.transactions, tables.anomalies,
+                  tables.outcomes, tables)
+    return tables
 
 
 def transactions_sink(spark, base):
     """Rows appended to the transactions table by one pass over the topic."""
-    tx, _ = backfill(spark, base)
-    return tx.appended().drop("batch")
+    return backfill(spark, base).transactions.appended().drop("batch")
 
 
 def anomalies_sink(spark, base):
     """Rows appended to the anomalies table by one pass over the topic."""
-    _, an = backfill(spark, base)
-    return an.appended().drop("batch")
+    return backfill(spark, base).anomalies.appended().drop("batch")
 
 
 def merge_new_transactions(spark, base):
     """The transactions table after inserting the topic's valid new transactions."""
-    tx, _ = backfill(spark, base)
-    return tx.read()
+    return backfill(spark, base).transactions.read()
 
 
 def backfill_score_topic(spark, base, start=None, end=None, model_id=None):
     """The transactions table after reprocessing a log-time range of the topic as one batch."""
-    tx, _ = backfill(spark, base, start, end, model_id)
-    return tx.read()
+    return backfill(spark, base, start, end, model_id).transactions.read()
 
 
 def table_scan(spark, base, partitions=8):
