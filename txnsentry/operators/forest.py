@@ -105,10 +105,17 @@ class ForestModel:
     training_rows: int | None = None
     random_seed: int = 42
     trained_at: object = None
+    # The scoring UDF and its broadcast, made once per model and session.
+    _scorer: object = field(default=None, repr=False, compare=False)
 
     def with_threshold(self, threshold: float) -> "ForestModel":
         return replace(self, threshold=threshold)
 
+    def __getstate__(self):
+        state = dict(self.__dict__)
+        state["_scorer"] = None
+        return state
+
     def settings_row(self) -> dict:
         return {
             "model_id": self.model_id,
@@ -185,6 +192,14 @@ def mean_path_length(x: np.ndarray, arrays: dict) -> np.ndarray:
 
 
 def _score_udf(spark: SparkSession, model: ForestModel):
+    """The Arrow scoring UDF for a model; its node arrays are broadcast once.
+
+    A long-running stream scores every micro-batch with the same model, so
+    the UDF and broadcast are kept on the model rather than made per batch.
+    """
+    cached = model._scorer
+    if cached is not None and cached[0] is spark.sparkContext:
+        return cached[1]
     arrays = model.dense_arrays()
     handle = spark.sparkContext.broadcast(arrays)
 
@@ -196,7 +211,9 @@ def _score_udf(spark: SparkSession, model: ForestModel):
         return pd.DataFrame({"path_length": h, "anomaly_score": np.power(2.0, -h / a["c"])})
 
     # Evaluate once per row even when the result is filtered afterwards.
-    return score.asNondeterministic()
+    udf = score.asNondeterministic()
+    model._scorer = (spark.sparkContext, udf)
+    return udf
 
 
 def score_frame(df: DataFrame, model: ForestModel, ignore_category: bool = False,

@@ -134,7 +134,7 @@ class ModelStore:
         latest = self.latest_trained_at()
         if latest is not None and when <= latest:
             when = latest + dt.timedelta(seconds=1)
-        model = ForestModel(**{**model.__dict__, "model_id": mid, "trained_at": when})
+        model = ForestModel(**{**model.__dict__, "model_id": mid, "trained_at": when, "_scorer": None})
         row = model.settings_row()
         models = self.spark.createDataFrame([row], MODEL_SCHEMA)
         nodes = self.spark.createDataFrame(model.nodes.assign(model_id=mid)[
