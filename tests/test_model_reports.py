@@ -126,3 +126,21 @@ def test_model_version_comparison(spark, folder):
     want = {k: len(g) for k, g in df.groupby(["is_anomaly_o", "is_anomaly_n"])}
     got = {(r.old_flag, r.new_flag): r.n for r in jobs.model_version_comparison(spark, folder).collect()}
     assert got == want and sum(got.values()) == len(pd.read_parquet(f"{folder}/txn_ledger.parquet"))
+
+
+def test_trained_forest_catches_planted_highs(spark, sf):
+    from pyspark.sql import functions as F
+
+    from txnsentry.plans.training import train_forest
+
+    history = jobs.history(spark, sf)
+    model = train_forest(history)
+    rows = history.where(forest.usable_amount("amount"))
+    r = forest.flag_frame(rows, model).agg(
+        F.count(F.when((F.col("is_anomaly") == 1) & (F.col("planted") == 1), 1)).alias("tp"),
+        F.count(F.when((F.col("is_anomaly") == 1) & (F.col("planted") == 0), 1)).alias("fp"),
+        F.count(F.when((F.col("is_anomaly") == 0) & (F.col("planted") == 1), 1)).alias("fn"),
+    ).first()
+    assert r.tp / (r.tp + r.fp) >= 0.95
+    assert r.tp / (r.tp + r.fn) >= 0.85
+    assert model.training_rows == rows.count() and model.sample_size == 256
