@@ -4,9 +4,9 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one
 task.  ``exact_quantiles`` instead narrows down each wanted order statistic
 with a few histogram passes: every pass counts the values of the candidate
 interval in ``buckets`` equal-width bins (a partial aggregate), keeps the bin
-that holds the wanted rank and shrinks the interval to that bin's own minimum
-and maximum.  Only per-target bins reach the driver (targets x buckets rows),
-never the values.  The interpolation matches ``percentile``: position
+that holds the wanted rank (picked on the cluster with a running count) and
+shrinks the interval to that bin's own minimum and maximum.  Only one row per
+open target reaches the driver in each pass, never the values.  The interpolation matches ``percentile``: position
 ``(n - 1) * p`` counted from 0, linear between the neighbouring values.
 """
 
@@ -17,7 +17,7 @@ from collections.abc import Sequence
 
 import pandas as pd
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 2048
@@ -76,24 +76,20 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
             joined = values.join(F.broadcast(probe), groups)
             hist = (
                 joined.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-                .groupBy(*key, bucket.alias("_b"))
+                .groupBy(*key, "_below", bucket.alias("_b"))
                 .agg(F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
-                .toPandas()
             )
-            updates = []
-            for rec in open_.to_dict("records"):
-                sel = hist
-                for g in key:
-                    sel = sel[sel[g] == rec[g]]
-                sel = sel.sort_values("_b")
-                below = int(rec["_below"])
-                for b in sel.to_dict("records"):
-                    if below + int(b["_c"]) > rec["_rank"]:
-                        rec = {**rec, "_lo": b["_bmin"], "_hi": b["_bmax"], "_below": below,
-                               "_done": b["_bmin"] == b["_bmax"]}
-                        break
-                    below += int(b["_c"])
-                updates.append(rec)
+            # Pick each target's bucket on the cluster: a running count over at most BUCKETS rows per target.
+            running = Window.partitionBy(*key).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+            hist = hist.withColumn("_cum", F.sum("_c").over(running))
+            start = F.col("_below") + F.col("_cum") - F.col("_c")
+            chosen = hist.where((start <= F.col("_rank")) & (F.col("_rank") < start + F.col("_c"))).select(
+                *key, F.col("_bmin").alias("_lo"), F.col("_bmax").alias("_hi"), start.alias("_below"),
+                (F.col("_bmin") == F.col("_bmax")).alias("_done"),
+            ).toPandas()
+            if len(chosen) != len(open_):
+                raise RuntimeError("quantile search lost a target")
+            updates = chosen.to_dict("records")
             targets = pd.concat([targets[targets["_done"]], pd.DataFrame(updates)], ignore_index=True)
         if not targets["_done"].all():
             raise RuntimeError("quantile search did not converge")
