@@ -9,7 +9,6 @@ offsets in sequence after its current end, as a broker would.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,13 +25,6 @@ def _stream_path(path: str) -> str:
     return path
 
 
-def read_starting_offsets(spark: SparkSession, checkpoint: str) -> DataFrame | None:
-    marker = f"{checkpoint.rstrip('/')}/starting_offsets"
-    if path_exists(spark, marker):
-        return spark.read.parquet(marker)
-    return None
-
-
 def topic_source(spark: SparkSession, path: str | None = None, topic: str = "transactions",
                  starting: str = "latest", servers: str | None = None,
                  checkpoint: str | None = None, max_files_per_trigger: int | None = None,
@@ -115,12 +107,6 @@ def publish(messages: DataFrame, path: str | None = None, topic: str = "transact
     out.write.mode("append").parquet(path)
 
 
-def offsets_json(df: DataFrame) -> str:
-    """Per-partition offsets as the Kafka source's JSON option text."""
-    rows = df.collect()
-    return json.dumps({"transactions": {str(r.partition): int(r.offset) for r in rows}})
-
-
 def publish_alerts(flagged: DataFrame, path: str | None = None, topic: str = "anomalies",
                    servers: str | None = None) -> None:
     """Publish one JSON alert per flagged transaction not yet on the alerts topic.
