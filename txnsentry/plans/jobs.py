@@ -660,3 +660,48 @@ def flagged_rows(spark, base, k=100):
     return reports.rank_top(rows, order, k)
 
 
+
+
+# --- the same jobs in plain SQL (DuckDB dialect), as cross-checks ---------------------
+
+TABLE_SCAN_SQL = """
+SELECT transaction_id, user_id, amount, product_category, transaction_timestamp, ip_address,
+       is_anomalous, ingestion_time
+FROM txn_ledger
+"""
+
+EXPORT_LEDGER_BY_DAY_SQL = """
+SELECT transaction_id, user_id, amount, product_category, transaction_timestamp, ip_address,
+       is_anomalous, ingestion_time, CAST(transaction_timestamp AS DATE) AS event_date
+FROM txn_ledger
+"""
+
+VALIDATE_MODEL_TABLES_SQL = """
+WITH checked AS (
+  SELECT n.model_id, n.tree_id, n.node_id,
+         ((n.feature IS NULL) <> (n.split IS NULL))
+         OR (n.feature IS NOT NULL AND (l.size IS NULL OR r.size IS NULL OR l.size + r.size <> n.size))
+         OR (n.node_id > 1 AND (p.node_id IS NULL OR p.feature IS NULL))
+         OR (n.feature IS NOT NULL AND NOT list_contains(m.features, n.feature))
+         OR floor(log2(n.node_id)) > ceil(log2(m.sample_size))
+         OR n.node_id < 1
+         OR (n.node_id = 1 AND n.size <> least(m.sample_size, m.training_rows)) AS bad
+  FROM forest_nodes n
+  LEFT JOIN forest_models m ON m.model_id = n.model_id
+  LEFT JOIN forest_nodes l ON l.model_id = n.model_id AND l.tree_id = n.tree_id AND l.node_id = 2 * n.node_id
+  LEFT JOIN forest_nodes r ON r.model_id = n.model_id AND r.tree_id = n.tree_id AND r.node_id = 2 * n.node_id + 1
+  LEFT JOIN forest_nodes p ON p.model_id = n.model_id AND p.tree_id = n.tree_id AND p.node_id = n.node_id // 2
+), trees AS (
+  SELECT model_id, tree_id, count(*) AS nodes, coalesce(bool_or(bad), false) AS bad,
+         count(*) FILTER (WHERE node_id = 1) AS roots
+  FROM checked GROUP BY model_id, tree_id
+), per_model AS (
+  SELECT model_id, count(*) AS trees, sum(nodes) AS nodes,
+         count(*) FILTER (WHERE bad OR roots <> 1) AS bad_trees, min(tree_id) AS lo, max(tree_id) AS hi
+  FROM trees GROUP BY model_id
+)
+SELECT m.model_id, coalesce(p.trees, 0) AS trees, CAST(coalesce(p.nodes, 0) AS BIGINT) AS nodes,
+       coalesce(p.bad_trees, 0) AS bad_trees,
+       coalesce(p.trees = m.n_trees AND p.lo = 0 AND p.hi = m.n_trees - 1 AND p.bad_trees = 0, false) AS valid
+FROM forest_models m LEFT JOIN per_model p ON p.model_id = m.model_id
+"""

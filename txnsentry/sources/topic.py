@@ -121,3 +121,7 @@ def publish_alerts(flagged: DataFrame, path: str | None = None, topic: str = "an
         sent = parse_alerts(read_topic(spark, path, servers, topic)).select("transaction_id").distinct()
         flagged = flagged.join(sent, "transaction_id", "left_anti")
     publish(encode_alerts(flagged.dropDuplicates(["transaction_id"])), path, topic, servers)
+
+
+# The retained topic, unchanged, in plain SQL (DuckDB dialect), as a cross-check of a drained stream.
+TOPIC_ROWS_SQL = 'SELECT key, value, topic, "partition", "offset", "timestamp", timestampType FROM txn_topic'
