@@ -118,6 +118,8 @@ class StoredTable:
         if path_exists(self.spark, path):
             done = self.appended(only_batch=batch).select(*self.key).distinct()
             rows = rows.join(done, self.key, "left_anti")
+        # Let adaptive execution size the files (and split skewed partitions) before writing.
+        rows = rows.hint("rebalance")
         if not count:
             rows.write.mode("append").parquet(path)
             return None
