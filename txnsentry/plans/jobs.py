@@ -495,10 +495,10 @@ def backfill_score_topic(spark, base, start=None, end=None, model_id=None):
     return backfill(spark, base, start, end, model_id).transactions.read()
 
 
-def table_scan(spark, base, partitions=8):
-    """The stored transactions table read in range-split slices."""
+def table_scan(spark, base):
+    """The stored transactions table, read in parallel over its file splits (no shuffle)."""
     ensure_utc(spark)
-    return scan(spark, f"{base.rstrip('/')}/txn_ledger.parquet", "transaction_id", partitions)
+    return scan(spark, f"{base.rstrip('/')}/txn_ledger.parquet")
 
 
 def create_tables(spark, base):

@@ -197,10 +197,12 @@ class JdbcTable:
 
 def table_scan(spark: SparkSession, path: str, split_by: str | None = None,
                partitions: int | None = None) -> DataFrame:
-    """Read a stored Parquet table for reporting, optionally range-split.
+    """Read a stored Parquet table for reporting.
 
-    ``split_by`` repartitions by range of that column into ``partitions``
-    slices; rows are never filtered, so nulls and both ends are kept.
+    The scan is already parallel over the files' splits.  ``split_by``
+    additionally range-partitions by a column (a shuffle, for consumers that
+    want ordered slices); rows are never filtered, so nulls and both ends
+    are kept.
     """
     df = spark.read.parquet(path)
     if split_by and partitions:
