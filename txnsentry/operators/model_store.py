@@ -15,7 +15,6 @@ with a fresh ``model_id`` and a later ``trained_at``.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -169,11 +168,3 @@ class ModelStore:
         if nodes.where(F.col("model_id") == mid).limit(1).count() == 0:
             raise ModelNotFoundError(f"model {mid} has no nodes in {self.part('nodes')}")
         return model_from_tables(self.models(), nodes, mid)
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path) if "://" in path or not os.path.isabs(path) else os.path.exists(path)

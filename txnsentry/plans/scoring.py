@@ -35,10 +35,3 @@ def stored_rows(routed: DataFrame, ingestion_time=None) -> DataFrame:
         "transaction_timestamp", "ip_address", F.col("is_anomaly").cast("int").alias("is_anomalous"),
         ts.alias("ingestion_time"),
     )
-
-
-def scored_ledger(ledger: DataFrame, model: ForestModel, ignore_category: bool = False,
-                  prefix: str = "") -> DataFrame:
-    """Stored transactions with the model's score and flag (``<prefix>is_anomaly``)."""
-    rows = ledger.withColumn("amount", F.col("amount").cast("double")) if prefix == "" else ledger
-    return flag_frame(rows, model, ignore_category, out=f"{prefix}is_anomaly", prefix=prefix)

@@ -90,7 +90,3 @@ def spark_type(data_type: str) -> T.DataType:
 
 def table_schema(table: str) -> T.StructType:
     return T.StructType([T.StructField(c.name, spark_type(c.data_type)) for c in TABLE_COLUMNS[table]])
-
-
-def table_column_names(table: str) -> list[str]:
-    return [c.name for c in TABLE_COLUMNS[table]]

@@ -10,7 +10,6 @@ crash between (or during) writes neither loses nor repeats rows.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -208,9 +207,3 @@ def table_scan(spark: SparkSession, path: str, split_by: str | None = None,
     if split_by and partitions:
         df = df.repartitionByRange(partitions, F.col(split_by).asc_nulls_first())
     return df
-
-
-def local_dir(path: str) -> str:
-    p = path[len("file:"):] if path.startswith("file:") else path
-    os.makedirs(p, exist_ok=True)
-    return p
