@@ -44,7 +44,8 @@ def serve(args) -> None:
     model = ModelStore(spark, args.models).load(args.model_id)
     if args.servers:
         source = topic_source(spark, topic=args.topic or "transactions", starting=args.starting,
-                              servers=args.servers, max_offsets_per_trigger=args.max_offsets)
+                              servers=args.servers, max_offsets_per_trigger=args.max_offsets,
+                              min_partitions=spark.sparkContext.defaultParallelism)
     else:
         source = topic_source(spark, args.topic, starting=args.starting, checkpoint=args.checkpoint)
     tables = _tables(spark, args.tables)

@@ -28,7 +28,7 @@ def _stream_path(path: str) -> str:
 def topic_source(spark: SparkSession, path: str | None = None, topic: str = "transactions",
                  starting: str = "latest", servers: str | None = None,
                  checkpoint: str | None = None, max_files_per_trigger: int | None = None,
-                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+                 max_offsets_per_trigger: int | None = None, min_partitions: int | None = None) -> DataFrame:
     """Subscribe to the topic as an unbounded table of broker columns.
 
     ``starting='earliest'`` reads the retained log; ``'latest'`` only what is
@@ -36,6 +36,10 @@ def topic_source(spark: SparkSession, path: str | None = None, topic: str = "tra
     records each partition's end offset under the checkpoint at the first
     start and reads only later offsets; a restart resumes from the
     checkpoint either way.
+
+    ``min_partitions`` (broker only) splits each topic partition's offset
+    range into more Spark tasks without a shuffle, so a topic with few
+    partitions still parses and scores on all cores.
     """
     if starting not in ("earliest", "latest"):
         raise ValueError("starting must be 'earliest' or 'latest'")
@@ -44,6 +48,8 @@ def topic_source(spark: SparkSession, path: str | None = None, topic: str = "tra
                   .option("subscribe", topic).option("startingOffsets", starting))
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return reader.load()
     if path is None:
         raise ValueError("a topic folder is needed when no broker is given")
