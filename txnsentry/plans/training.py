@@ -69,14 +69,19 @@ def train_forest(history: DataFrame, trees: int = 100, size: int = 256, seed: in
     sets the threshold from the scores of all usable rows.
     """
     select_features(history)
-    manifest = manifest_list(fit_feature_manifest(history))
     cols = [c for c in ("transaction_id", NUMERIC, CATEGORY) if c in history.columns]
-    samples, n, psi = forest_subsample(history.select(*cols), trees, size, seed)
-    nodes = forest_fit(samples, manifest, psi, seed)
-    frame = collect_nodes(nodes, trees, psi)
-    model = ForestModel(features=manifest, n_trees=trees, sample_size=psi, threshold=None, nodes=frame,
-                        contamination=contamination, training_rows=n, random_seed=seed)
-    cut = contamination_threshold(history, model, contamination, approx_accuracy)
+    # The narrow projection is read by the manifest, the sampling and the calibration.
+    rows = history.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        manifest = manifest_list(fit_feature_manifest(rows))
+        samples, n, psi = forest_subsample(rows, trees, size, seed)
+        nodes = forest_fit(samples, manifest, psi, seed)
+        frame = collect_nodes(nodes, trees, psi)
+        model = ForestModel(features=manifest, n_trees=trees, sample_size=psi, threshold=None, nodes=frame,
+                            contamination=contamination, training_rows=n, random_seed=seed)
+        cut = contamination_threshold(rows, model, contamination, approx_accuracy)
+    finally:
+        rows.unpersist()
     return model.with_threshold(cut.threshold)
 
 
