@@ -105,6 +105,9 @@ def test_spool_keeps_failed_rows(spark, workdir):
     assert len(err) == 1 and err[0].table_name == "transactions" and err[0].spooled_rows == 8
     spooled = spark.read.parquet(tables.spool_root + "/transactions")
     assert spooled.count() == 8 and tables.transactions.appended().count() == 0
+    held = spark.read.parquet(tables.spool_root + "/anomalies")
+    assert {r.transaction_id for r in held.collect()} == {"high", "hi2"}
+    assert tables.anomalies.appended().count() == 0
     with pytest.raises(OSError):
         process_batch(topic_frame(spark, payloads()), 1, model, tables.transactions, tables.anomalies,
                       hooks=Hooks(before_write=fail))

@@ -126,26 +126,30 @@ def route_batch(batch: DataFrame, batch_key: str, model: ForestModel, transactio
     return routed, scored, n
 
 
+def _spool(name: str, table: StoredTable, rows: DataFrame, batch_key: str, tables: ServiceTables) -> int:
+    spool = StoredTable(table.spark, f"spool-{name}", f"{tables.spool_root}/{name}",
+                        schema=table.schema, key=table.key)
+    return spool.append(rows, batch_key, count=True)
+
+
 def _write(name: str, table: StoredTable, rows: DataFrame, batch_key: str, tables: ServiceTables | None,
-           on_error: str, hooks: Hooks | None) -> int:
+           on_error: str, hooks: Hooks | None) -> bool:
+    """Append rows; on failure raise, or spool them and log the error. True when written."""
     try:
         if hooks and hooks.before_write:
             hooks.before_write(name, batch_key)
-        n = table.append(rows, batch_key)
+        table.append(rows, batch_key)
         if hooks and hooks.after_write:
             hooks.after_write(name, batch_key)
-        return n
+        return True
     except Exception as exc:
         if on_error != "spool" or tables is None or tables.errors is None:
             raise
-        spool = StoredTable(table.spark, f"spool-{name}", f"{tables.spool_root}/{name}",
-                            schema=table.schema, key=table.key)
-        spooled = spool.append(rows, batch_key, count=True)
-        spark = table.spark
-        log = spark.createDataFrame([(name, batch_key, f"{type(exc).__name__}: {exc}"[:4000], spooled)],
-                                    ERROR_SCHEMA)
+        spooled = _spool(name, table, rows, batch_key, tables)
+        log = table.spark.createDataFrame(
+            [(name, batch_key, f"{type(exc).__name__}: {exc}"[:4000], spooled)], ERROR_SCHEMA)
         tables.errors.append(log, batch_key)
-        return 0
+        return False
 
 
 def process_batch(batch: DataFrame, batch_id, model: ForestModel, transactions: StoredTable,
@@ -158,7 +162,8 @@ def process_batch(batch: DataFrame, batch_id, model: ForestModel, transactions:
     ``on_error='raise'`` lets a failed write fail the batch (a streaming
     query then stops and replays it on restart); ``'spool'`` saves the rows
     that write would have made to the spool, logs table, batch and error,
-    and carries on.
+    and carries on.  When the transactions write is spooled, the batch's
+    anomalies are spooled with it.
     """
     if on_error not in ("raise", "spool"):
         raise ValueError("on_error must be 'raise' or 'spool'")
@@ -167,13 +172,18 @@ def process_batch(batch: DataFrame, batch_id, model: ForestModel, transactions:
     try:
         now = ingestion_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         stored = stored_rows(routed, now)
-        _write(TRANSACTIONS_TABLE, transactions, stored, key, tables, on_error, hooks)
+        stored_ok = _write(TRANSACTIONS_TABLE, transactions, stored, key, tables, on_error, hooks)
         flagged = stored.where(F.col("is_anomalous") == 1)
         # The flagged ids of one batch are at most its row count; the stored side is scanned, not shuffled.
         small = n <= BROADCAST_ID_LIMIT
         known = _existing_ids(anomalies, key, flagged.select("transaction_id").distinct(), small)
-        flagged = flagged.join(known, "transaction_id", "left_anti")
-        _write(ANOMALIES_TABLE, anomalies, project_anomalies(flagged, tag), key, tables, on_error, hooks)
+        flagged = project_anomalies(flagged.join(known, "transaction_id", "left_anti"), tag)
+        if stored_ok:
+            _write(ANOMALIES_TABLE, anomalies, flagged, key, tables, on_error, hooks)
+        else:
+            # The batch's transactions went to the spool; its anomalies follow them there, so the
+            # anomalies table never names a transaction the transactions table lacks.
+            _spool(ANOMALIES_TABLE, anomalies, flagged, key, tables)
         if tables is not None and (tables.alerts_path or tables.alerts_servers):
             # Alerts for this batch's new anomalies, including those an earlier attempt wrote.
             publish_alerts(anomalies.appended(only_batch=key).drop("batch"), tables.alerts_path,
