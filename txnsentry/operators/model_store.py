@@ -58,12 +58,23 @@ def choose_model_id(models: DataFrame, model_id: int | None = None, rank: int =
 
 def model_from_tables(models: DataFrame, nodes: DataFrame, model_id: int | None = None,
                       rank: int = 1) -> ForestModel:
-    """Load one model from a models table and a nodes table (newest by default)."""
-    mid = choose_model_id(models, model_id, rank)
-    rows = models.where(F.col("model_id") == mid).collect()
-    if not rows:
-        raise ModelNotFoundError(f"model {mid} is not in the models table")
-    meta = rows[0].asDict()
+    """Load one model from a models table and a nodes table (newest by default).
+
+    The models table has one row per stored version, so it is read whole in
+    one pass; the chosen model's nodes are fetched under their size bound.
+    """
+    versions = sorted((r.asDict() for r in models.collect()),
+                      key=lambda r: (r["trained_at"], r["model_id"]), reverse=True)
+    if model_id is None:
+        if len(versions) < rank:
+            raise ModelNotFoundError(f"need at least {rank} stored models, found {len(versions)}")
+        meta = versions[rank - 1]
+    else:
+        found = [r for r in versions if r["model_id"] == int(model_id)]
+        if not found:
+            raise ModelNotFoundError(f"model {model_id} is not in the models table")
+        meta = found[0]
+    mid = int(meta["model_id"])
     n_trees, sample_size = int(meta["n_trees"]), int(meta["sample_size"])
     frame = collect_nodes(nodes.where(F.col("model_id") == mid), n_trees, sample_size)
     if frame.empty:
