@@ -3,6 +3,8 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from txnsentry.functions.quantiles import exact_quantiles
@@ -157,3 +159,13 @@ def test_exact_quantiles_match_numpy(spark):
         assert rec["quantile"] == pytest.approx(expect, rel=1e-12, abs=1e-12)
     single = exact_quantiles(spark.createDataFrame([(5.0,)], "v double"), "v", [0.98])
     assert single["quantile"].iloc[0] == 5.0
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.one_of(st.integers(-5, 5).map(float), st.floats(-1e6, 1e6, allow_nan=False),
+                          st.floats(0.5, 0.5000001)), min_size=1, max_size=60),
+       st.sampled_from([0.0, 0.02, 0.5, 0.98, 1.0]))
+def test_exact_quantiles_property(spark, values, prob):
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = exact_quantiles(df, "v", [prob])["quantile"].iloc[0]
+    assert got == pytest.approx(float(np.percentile(values, prob * 100)), rel=1e-12, abs=1e-12)
