@@ -1,0 +1 @@
+"""Column-level functions: message codec, features, table constraints and quantiles."""

@@ -1,0 +1 @@
+"""Structured Streaming: the scoring service, live views and stream jobs."""
