@@ -61,17 +61,22 @@ def contamination_threshold(rows: DataFrame, model: ForestModel, contamination:
 
 
 def train_forest(history: DataFrame, trees: int = 100, size: int = 256, seed: int = 42,
-                 contamination: float = 0.02, approx_accuracy: int | None = None) -> ForestModel:
+                 contamination: float = 0.02, approx_accuracy: int | None = None,
+                 cache: bool = False) -> ForestModel:
     """Fit and calibrate a forest on a history frame.
 
     Checks the feature columns, builds the manifest from every row, draws
     the per-tree samples from the usable rows, grows the trees on Spark and
-    sets the threshold from the scores of all usable rows.
+    sets the threshold from the scores of all usable rows.  The history is
+    read (three columns) by the manifest, the sampling and the calibration;
+    ``cache`` keeps that projection between them, worth it only when it fits
+    the executors comfortably.
     """
     select_features(history)
     cols = [c for c in ("transaction_id", NUMERIC, CATEGORY) if c in history.columns]
-    # The narrow projection is read by the manifest, the sampling and the calibration.
-    rows = history.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = history.select(*cols)
+    if cache:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         manifest = manifest_list(fit_feature_manifest(rows))
         samples, n, psi = forest_subsample(rows, trees, size, seed)
@@ -81,7 +86,8 @@ def train_forest(history: DataFrame, trees: int = 100, size: int = 256, seed: in
                             contamination=contamination, training_rows=n, random_seed=seed)
         cut = contamination_threshold(rows, model, contamination, approx_accuracy)
     finally:
-        rows.unpersist()
+        if cache:
+            rows.unpersist()
     return model.with_threshold(cut.threshold)
 
 
