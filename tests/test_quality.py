@@ -73,3 +73,12 @@ def test_defaults_fill_only_omitted_columns(spark):
     assert apply_defaults(df, "transactions", now=now).first().ingestion_time == now
     explicit = df.withColumn("anomaly_type", F.lit(None).cast("string"))
     assert apply_defaults(explicit, "anomalies").first().anomaly_type is None
+
+
+def test_alert_reconciliation_issues(spark):
+    from txnsentry.plans.reports import alert_reconciliation
+
+    alerts = spark.createDataFrame([("a",), ("b",), ("b",), ("x",)], "transaction_id string")
+    anomalies = spark.createDataFrame([("a",), ("b",), ("c",)], "transaction_id string")
+    got = {(r.transaction_id, r.issue, r.alerts) for r in alert_reconciliation(alerts, anomalies).collect()}
+    assert got == {("b", "duplicate_alert", 2), ("c", "missing_alert", 0), ("x", "alert_without_anomaly", 1)}

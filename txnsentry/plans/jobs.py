@@ -557,8 +557,7 @@ def publish_synthetic_transactions(spark, base, n=None, seed=42):
         "transaction_id", "user_id", "amount", "product_category", "timestamp", "ip_address")
 
 
-def publish_anomaly_alerts(spark, base, name="anomalies"):
-    """Backfill the topic into the tables, publishing an alert per new anomaly."""
+def _alerted_backfill(spark, base, name="anomalies"):
     from txnsentry.streaming.service import ServiceTables, process_batch
 
     root = new_run_dir(spark, "alerts")
@@ -566,9 +565,26 @@ def publish_anomaly_alerts(spark, base, name="anomalies"):
     tables.alerts_path, tables.alerts_topic = f"{root}/topic-{name}", name
     process_batch(topic(spark, base), "backfill", model(spark, base), tables.transactions, tables.anomalies,
                   tables.outcomes, tables)
+    return tables
+
+
+def publish_anomaly_alerts(spark, base, name="anomalies"):
+    """Backfill the topic into the tables, publishing an alert per new anomaly."""
+    tables = _alerted_backfill(spark, base, name)
     return parse_alerts(read_topic(spark, tables.alerts_path))
 
 
+def alert_topic_replay(spark, base, name="anomalies"):
+    """Backfill with alerts, replay the same batch, and check every new anomaly was alerted exactly once."""
+    from txnsentry.streaming.service import process_batch
+
+    tables = _alerted_backfill(spark, base, name)
+    process_batch(topic(spark, base), "backfill", model(spark, base), tables.transactions, tables.anomalies,
+                  tables.outcomes, tables)
+    alerts = parse_alerts(read_topic(spark, tables.alerts_path))
+    return reports.alert_reconciliation(alerts, tables.anomalies.appended())
+
+
 def topic_partition_progress(spark, base):
     """Offsets, gaps and log times per topic partition."""
     return reports.topic_partition_progress(topic(spark, base))

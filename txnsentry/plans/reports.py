@@ -400,3 +400,22 @@ WHERE ip_address IS NOT NULL
 GROUP BY ip_address
 HAVING count(DISTINCT user_id) >= 2
 """
+
+
+def alert_reconciliation(alerts: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Ids where the alerts topic and the new anomalies disagree.
+
+    ``missing_alert``: an appended anomaly with no alert; ``duplicate_alert``:
+    an id alerted more than once; ``alert_without_anomaly``: an alert for an
+    id with no appended anomaly.  An empty result proves exactly-once alerts.
+    """
+    sent = alerts.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("alerts"))
+    new = anomalies.select("transaction_id").distinct().withColumn("_anomaly", F.lit(True))
+    both = sent.join(new, "transaction_id", "full_outer")
+    issue = (
+        F.when(F.col("alerts").isNull(), F.lit("missing_alert"))
+        .when(F.col("_anomaly").isNull(), F.lit("alert_without_anomaly"))
+        .when(F.col("alerts") > 1, F.lit("duplicate_alert"))
+    )
+    return both.select("transaction_id", issue.alias("issue"),
+                       F.coalesce(F.col("alerts"), F.lit(0)).alias("alerts")).where(F.col("issue").isNotNull())
