@@ -169,3 +169,21 @@ def test_exact_quantiles_property(spark, values, prob):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = exact_quantiles(df, "v", [prob])["quantile"].iloc[0]
     assert got == pytest.approx(float(np.percentile(values, prob * 100)), rel=1e-12, abs=1e-12)
+
+
+def test_missing_nodes_or_features_are_named(spark, workdir):
+    from txnsentry.operators.model_store import MODEL_SCHEMA
+
+    model = hand_tree().with_threshold(0.6)
+    row = {**model.settings_row(), "model_id": 7, "trained_at": None}
+    models = spark.createDataFrame([row], MODEL_SCHEMA)
+    no_nodes = spark.createDataFrame([], "model_id long, tree_id int, node_id long, feature string, split double, size long")
+    store = ModelStore(spark, workdir + "/partial")
+    store.save_tables(models, no_nodes)
+    with pytest.raises(ModelNotFoundError, match="nodes"):
+        store.load(7)
+    # Settings alone, with no nodes or features folders at all.
+    bare = ModelStore(spark, workdir + "/bare")
+    models.select(*[c for c in models.columns if c != "features"]).write.parquet(bare.part("settings"))
+    with pytest.raises(ModelNotFoundError, match="features"):
+        bare.load(7)
