@@ -355,8 +355,9 @@ def encode_messages(spark, base):
 
 
 def select_features(spark, base):
-    """The history's feature columns, failing with every missing name."""
-    return select_cols(history(spark, base))
+    """The history's feature columns, failing with every missing name (rows in stored order)."""
+    ensure_utc(spark)
+    return select_cols(read_input(spark, base, "txn_history", spread_out=False))
 
 
 def project_transactions(spark, base):
