@@ -373,14 +373,21 @@ def forest_fit(samples: DataFrame, features: Sequence[str], psi: int, seed: int
     return encoded.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)
 
 
-def collect_nodes(nodes: DataFrame, n_trees: int, sample_size: int) -> pd.DataFrame:
+def node_bound(n_trees: int, sample_size: int) -> int:
+    """Most nodes a forest can have: a tree over ``psi`` rows has at most ``2 psi - 1``."""
+    return int(n_trees) * (2 * max(int(sample_size), 1) - 1)
+
+
+def collect_nodes(nodes: DataFrame, n_trees: int, sample_size: int, extra: tuple = (),
+                  bound: int | None = None) -> pd.DataFrame:
     """Bring a forest's node table to the driver, never more than its size bound.
 
-    A tree over ``psi`` rows has at most ``2 psi - 1`` nodes; one row past the
-    bound is fetched to detect an oversized table, in a single pass.
+    One row past the bound is fetched to detect an oversized table, in a
+    single pass.  ``bound`` overrides the bound of one forest (for several).
     """
-    bound = n_trees * (2 * max(int(sample_size), 1) - 1)
-    frame = nodes.select("tree_id", "node_id", "feature", "split", "size").limit(bound + 1).toPandas()
+    bound = node_bound(n_trees, sample_size) if bound is None else bound
+    cols = [*extra, "tree_id", "node_id", "feature", "split", "size"]
+    frame = nodes.select(*cols).limit(bound + 1).toPandas()
     if len(frame) > bound:
         raise ForestError(f"more than {bound} nodes for {n_trees} trees of sample size {sample_size}")
     return frame

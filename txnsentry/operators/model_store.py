@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnsentry.operators.forest import ForestModel, collect_nodes
+from txnsentry.operators.forest import ForestModel, collect_nodes, node_bound
 
 SETTINGS_SCHEMA = T.StructType(
     [
@@ -87,6 +87,31 @@ def model_from_tables(models: DataFrame, nodes: DataFrame, model_id: int | None
     )
 
 
+def models_from_tables(models: DataFrame, nodes: DataFrame) -> dict[int, ForestModel]:
+    """Every stored model, from one pass over the models and one over the nodes.
+
+    The nodes fetched are bounded by the sum of the models' own size bounds.
+    """
+    metas = [r.asDict() for r in models.collect()]
+    bound = sum(node_bound(m["n_trees"], m["sample_size"]) for m in metas)
+    ids = [int(m["model_id"]) for m in metas]
+    frame = collect_nodes(nodes.where(F.col("model_id").isin(ids)).withColumnRenamed("model_id", "tree_model"),
+                          0, 0, extra=("tree_model",), bound=bound)
+    out = {}
+    for meta in metas:
+        mid = int(meta["model_id"])
+        mine = frame[frame["tree_model"] == mid].drop(columns=["tree_model"]).reset_index(drop=True)
+        if mine.empty:
+            raise ModelNotFoundError(f"model {mid} has no nodes")
+        out[mid] = ForestModel(
+            features=list(meta["features"] or []), n_trees=int(meta["n_trees"]),
+            sample_size=int(meta["sample_size"]), threshold=meta["threshold"], nodes=mine, model_id=mid,
+            contamination=meta["contamination"], training_rows=meta["training_rows"],
+            random_seed=meta["random_seed"], trained_at=meta["trained_at"],
+        )
+    return out
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

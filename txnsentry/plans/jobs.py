@@ -23,7 +23,7 @@ from txnsentry.functions.quality import (
 )
 from txnsentry.functions.messages import parse_messages as parse
 from txnsentry.operators import forest as isoforest
-from txnsentry.operators.model_store import ModelStore, model_from_tables
+from txnsentry.operators.model_store import ModelStore, model_from_tables, models_from_tables
 from txnsentry.operators.routing import filter_anomalies as only_flagged
 from txnsentry.operators.routing import project_anomalies as anomaly_rows
 from txnsentry.operators.routing import project_transactions as transaction_rows
@@ -265,10 +265,11 @@ def retrain_then_rescore(spark, base):
 def detection_quality(spark, base, model_ids=None):
     """Confusion counts, precision and recall of each stored model against the planted labels."""
     h = history(spark, base).where(isoforest.usable_amount("amount"))
-    ids = model_ids or all_model_ids(spark, base)
+    stored = models_from_tables(_read(spark, base, "forest_models"), _read(spark, base, "forest_nodes"))
+    ids = model_ids or sorted(stored)
     flags = []
     for mid in ids:
-        m = model(spark, base, mid)
+        m = stored[mid]
         for ignore in (False, True):
             p = f"m{mid}_{int(ignore)}_"
             h = isoforest.flag_frame(h, m, ignore, out=f"{p}flag", prefix=p)
