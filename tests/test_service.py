@@ -199,3 +199,14 @@ def test_backfill_rerun_changes_nothing(spark, data_root):
 
 def same_rows(a, b):
     return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_replayed_view_epoch_is_written_once(spark, workdir):
+    from txnsentry.streaming import views
+
+    rows = spark.createDataFrame([("stored", 3)], "outcome string, n long")
+    write = views._snapshot_writer(workdir + "/v")
+    write(rows, 4)
+    write(rows, 4)
+    snap = views.latest_snapshot(spark, workdir + "/v", rows.schema)
+    assert snap.collect() == rows.collect()
