@@ -144,3 +144,30 @@ def test_trained_forest_catches_planted_highs(spark, sf):
     assert r.tp / (r.tp + r.fp) >= 0.95
     assert r.tp / (r.tp + r.fn) >= 0.85
     assert model.training_rows == rows.count() and model.sample_size == 256
+
+
+def test_flagged_rows_are_the_newest_flagged(spark, folder):
+    rows = jobs.project_transactions(spark, folder).toPandas()
+    flagged = rows[rows.is_anomalous == 1].copy()
+    want = flagged.sort_values(["transaction_timestamp", "partition", "offset"], ascending=[False, True, True],
+                               na_position="last").head(100)
+    got = jobs.flagged_rows(spark, folder).toPandas().sort_values("rank")
+    assert list(got["rank"]) == list(range(1, len(want) + 1))
+    assert list(zip(got.partition, got.offset)) == list(zip(want.partition, want.offset))
+
+
+def test_score_drift_quantiles_are_scores_of_the_day(spark, folder):
+    scored = jobs.anomaly_score(spark, folder).toPandas().dropna(subset=["anomaly_score"])
+    led = pd.read_parquet(f"{folder}/txn_ledger.parquet")[["transaction_id", "transaction_timestamp", "product_category"]]
+    df = scored.merge(led, on="transaction_id")
+    df["event_date"] = df.transaction_timestamp.dt.tz_convert("UTC").dt.date
+    df["key"] = [v if isinstance(v, str) else None for v in df.product_category]
+    for r in jobs.score_drift_by_category(spark, folder).collect():
+        day = df[(df.event_date == r.event_date) & ((df.key == r.product_category) if r.product_category is not None
+                                                   else df.key.isna())].anomaly_score.to_numpy()
+        day = np.sort(day)
+        assert r.n == len(day)
+        for q, v in ((0.5, r.q50), (0.9, r.q90), (0.99, r.q99)):
+            assert v in set(day)
+            lo, hi = np.searchsorted(day, v, "left"), np.searchsorted(day, v, "right")
+            assert lo - 0.01 * len(day) - 1 <= q * len(day) <= hi + 0.01 * len(day) + 1
