@@ -72,7 +72,8 @@ def model(spark, base, model_id=None, rank=1):
 
 
 def all_model_ids(spark, base) -> list[int]:
-    return [int(r.model_id) for r in _read(spark, base, "forest_models").select("model_id").orderBy("model_id").collect()]
+    models = _read(spark, base, "forest_models").select("model_id").orderBy("model_id")
+    return [int(r.model_id) for r in models.collect()]
 
 
 # --- features and the forest ------------------------------------------------
