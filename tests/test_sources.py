@@ -85,3 +85,15 @@ def test_publish_then_parse_synthetic(spark, workdir):
     parsed = parse_messages(read_topic(spark, workdir + "/t"))
     assert parsed.count() == 200 and parsed.where("corrupt").count() == 0
     assert parsed.where(" OR ".join(f"{c} IS NULL" for c in ("transaction_id", "user_id", "amount"))).count() == 0
+
+
+def test_synthetic_defaults_follow_the_history(spark, sf):
+    from txnsentry.plans import jobs
+
+    rows = jobs.synthetic_transactions(spark, sf)
+    history = jobs.history(spark, sf)
+    assert rows.count() == history.count()
+    latest = history.agg(F.max(F.col("timestamp").try_cast("timestamp"))).first()[0]
+    assert rows.agg(F.min("transaction_timestamp")).first()[0] == latest
+    again = jobs.synthetic_transactions(spark, sf)
+    assert rows.exceptAll(again).count() == 0
