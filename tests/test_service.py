@@ -210,3 +210,19 @@ def test_replayed_view_epoch_is_written_once(spark, workdir):
     write(rows, 4)
     snap = views.latest_snapshot(spark, workdir + "/v", rows.schema)
     assert snap.collect() == rows.collect()
+
+
+def test_stream_scoring_equals_batch_projection(spark, data_root):
+    import os
+
+    from txnsentry.operators.forest import score_frame
+    from txnsentry.plans import jobs
+    from txnsentry.plans.scoring import parsed_topic
+    from txnsentry.streaming import jobs as stream_jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    streamed = stream_jobs.stream_scoring(spark, folder)
+    batch = jobs.project_transactions(spark, folder).join(
+        score_frame(parsed_topic(jobs.topic(spark, folder)), jobs.model(spark, folder)).select(
+            "partition", "offset", "anomaly_score"), ["partition", "offset"]).select(*streamed.columns)
+    assert same_rows(streamed, batch)
