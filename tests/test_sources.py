@@ -97,3 +97,16 @@ def test_synthetic_defaults_follow_the_history(spark, sf):
     assert rows.agg(F.min("transaction_timestamp")).first()[0] == latest
     again = jobs.synthetic_transactions(spark, sf)
     assert rows.exceptAll(again).count() == 0
+
+
+def test_topic_sink_publishes_each_encoded_row_once(spark, data_root):
+    import os
+
+    from txnsentry.plans import jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    published = jobs.topic_sink(spark, folder)
+    encoded = jobs.encode_messages(spark, folder).select("value")
+    assert published.select("value").exceptAll(encoded).count() == 0
+    assert encoded.exceptAll(published.select("value")).count() == 0
+    assert published.where("key IS NOT NULL OR topic <> 'transactions'").count() == 0
