@@ -48,3 +48,16 @@ def test_compaction_keeps_every_row(spark, folder, workdir):
     fresh = compact(table, workdir + "/c")
     assert same(fresh.read(), table.read()) and fresh.read().count() == 150
     assert fresh.appended().count() == 0
+
+
+def test_one_date_folder_holds_exactly_that_dates_rows(spark, folder, workdir):
+    from txnsentry.plans.jobs import write_by_event_date
+
+    ledger = jobs.ledger(spark, folder)
+    write_by_event_date(ledger, workdir + "/by_day", slices_per_day=3)
+    day = ledger.select(F.to_date("transaction_timestamp").alias("d")).groupBy("d").count().orderBy(
+        F.col("count").desc()).first().d
+    alone = spark.read.parquet(f"{workdir}/by_day/event_date={day}")
+    want = ledger.where(F.to_date("transaction_timestamp") == F.lit(day)).select(*alone.columns)
+    assert same(alone, want)
+    assert spark.read.parquet(workdir + "/by_day").count() == ledger.count()
