@@ -61,3 +61,14 @@ def test_one_date_folder_holds_exactly_that_dates_rows(spark, folder, workdir):
     want = ledger.where(F.to_date("transaction_timestamp") == F.lit(day)).select(*alone.columns)
     assert same(alone, want)
     assert spark.read.parquet(workdir + "/by_day").count() == ledger.count()
+
+
+@pytest.mark.parametrize("split_by", ["transaction_id", "ingestion_time"])
+def test_table_scan_splits_keep_every_row_once(spark, folder, split_by):
+    from txnsentry.sources.tables import table_scan
+
+    path = os.path.join(folder, "txn_ledger.parquet")
+    plain = table_scan(spark, path)
+    split = table_scan(spark, path, split_by=split_by, partitions=7)
+    assert same(plain, split)
+    assert split.where(F.col("ingestion_time").isNull()).count() == plain.where(F.col("ingestion_time").isNull()).count()
