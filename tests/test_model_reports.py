@@ -171,3 +171,14 @@ def test_score_drift_quantiles_are_scores_of_the_day(spark, folder):
             assert v in set(day)
             lo, hi = np.searchsorted(day, v, "left"), np.searchsorted(day, v, "right")
             assert lo - 0.01 * len(day) - 1 <= q * len(day) <= hi + 0.01 * len(day) + 1
+
+
+def test_retrain_on_ledger_window_uses_the_window(spark, sf):
+    led = pd.read_parquet(f"{sf}/txn_ledger.parquet")
+    newest = led.transaction_timestamp.max()
+    window = led[led.transaction_timestamp >= newest - pd.Timedelta(days=14)]
+    levels = sorted({c for c in window.product_category if isinstance(c, str)})
+    row = jobs.retrain_on_ledger_window(spark, sf).first()
+    assert row.training_rows == len(window)
+    assert row.features == ["amount"] + [f"product_category_{c}" for c in levels[1:]]
+    assert row.n_trees == 100 and row.sample_size == min(256, len(window)) and 0 < row.threshold <= 1
