@@ -123,3 +123,27 @@ def test_encode_user_id_number_or_text(spark):
     assert '"user_id":4821' in vals["a"]
     assert '"user_id":"0123"' in vals["b"] and '"user_id":"12a"' in vals["c"]
     assert '"timestamp":"2024-01-01T10:00:00"' in vals["a"] and '"ip_address":null' in vals["a"]
+
+
+def test_encoded_ledger_parses_back_exactly(spark, sf):
+    from txnsentry.plans import jobs
+
+    encoded = jobs.encode_messages(spark, sf).withColumnRenamed("transaction_id", "_id")
+    back = parse_event_time(parse_messages(encoded.withColumn("timestamp", F.lit(None).cast("timestamp")),
+                                           keep=("_id",)))
+    ledger = jobs.ledger(spark, sf).select(
+        F.col("transaction_id").alias("_id"), "transaction_id", "user_id",
+        F.col("amount").cast("double").alias("amount"), "product_category", "transaction_timestamp", "ip_address")
+    cols = ["_id", "transaction_id", "user_id", "amount", "product_category", "transaction_timestamp", "ip_address"]
+    got = back.select(*cols)
+    assert got.exceptAll(ledger).count() == 0 and ledger.exceptAll(got).count() == 0
+    assert back.where("corrupt").count() == 0
+
+
+def test_defaults_job_uses_the_given_time(spark, sf):
+    from txnsentry.plans import jobs
+
+    now = dt.datetime(2024, 4, 1, 12, 30)
+    rows = jobs.apply_defaults(spark, sf, now=now)
+    assert rows.count() == jobs.project_anomalies(spark, sf).count()
+    assert {(r.anomaly_type, r.ingestion_time) for r in rows.collect()} == {("Unspecified Anomaly", now)}
