@@ -226,3 +226,28 @@ def test_stream_scoring_equals_batch_projection(spark, data_root):
         score_frame(parsed_topic(jobs.topic(spark, folder)), jobs.model(spark, folder)).select(
             "partition", "offset", "anomaly_score"), ["partition", "offset"]).select(*streamed.columns)
     assert same_rows(streamed, batch)
+
+
+def test_stream_key_dedupe_and_fan_out_laws(spark, data_root):
+    import os
+
+    from txnsentry.plans import jobs
+    from txnsentry.streaming import jobs as stream_jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    stored_ids = jobs.ledger(spark, folder).select("transaction_id")
+    dedupe = stream_jobs.stream_key_dedupe(spark, folder)
+    kept = dedupe.where("kept")
+    assert kept.count() == kept.select("transaction_id").distinct().count()
+    assert kept.join(stored_ids, "transaction_id", "left_semi").count() == 0
+    fresh = dedupe.select("transaction_id").distinct().join(stored_ids, "transaction_id", "left_anti")
+    assert same_rows(fresh, kept.select("transaction_id"))
+
+    run = stream_jobs.run_service(spark, folder)
+    new_anomalies = run.tables.anomalies.appended().drop("batch")
+    flagged = run.tables.transactions.appended().where("is_anomalous = 1")
+    cols = ["transaction_id", "user_id", "amount", "transaction_timestamp"]
+    assert new_anomalies.select(*cols).exceptAll(flagged.select(*cols)).count() == 0
+    already = jobs.anomaly_log(spark, folder).select("transaction_id")
+    missing = flagged.select("transaction_id").join(new_anomalies, "transaction_id", "left_anti")
+    assert missing.join(already, "transaction_id", "left_anti").count() == 0
