@@ -251,3 +251,15 @@ def test_stream_key_dedupe_and_fan_out_laws(spark, data_root):
     already = jobs.anomaly_log(spark, folder).select("transaction_id")
     missing = flagged.select("transaction_id").join(new_anomalies, "transaction_id", "left_anti")
     assert missing.join(already, "transaction_id", "left_anti").count() == 0
+
+
+def test_service_table_equals_batch_merge(spark, data_root):
+    import os
+
+    from txnsentry.plans import jobs
+    from txnsentry.streaming import jobs as stream_jobs
+
+    folder = os.path.join(data_root, "sf0.001")
+    streamed = stream_jobs.score_topic_into_tables(spark, folder).select(*COLS)
+    merged = jobs.merge_new_transactions(spark, folder).select(*COLS)
+    assert same_rows(streamed, merged)
