@@ -209,3 +209,23 @@ def test_message_kinds_and_lateness(spark, folder, topic_rows):
     got_late = {r.log_date: [r.n, r.late, r.very_late, r.ahead, r.max_lag_seconds]
                 for r in jobs.late_event_report(spark, folder).collect()}
     assert got_late == late
+
+
+def test_unseen_categories_and_daily_outcome_totals(spark, folder, topic_rows):
+    known = {f[len("product_category_"):] for f in jobs.model(spark, folder).features[1:]} | {"Beauty"}
+    want = {}
+    for row in topic_rows:
+        cat = parse_one(row["value"])[0]["product_category"]
+        if cat is not None and cat not in known:
+            n, first = want.get(cat, (0, None))
+            ts = row["timestamp"].to_pydatetime().replace(tzinfo=None)
+            want[cat] = (n + 1, ts if first is None else min(first, ts))
+    got = {r.product_category: (r.n, r.first_seen) for r in jobs.unseen_category_report(spark, folder).collect()}
+    assert got == want
+    per_day = {}
+    for row in topic_rows:
+        per_day[row["timestamp"].date()] = per_day.get(row["timestamp"].date(), 0) + 1
+    totals = {}
+    for r in jobs.reject_reason_summary(spark, folder).collect():
+        totals[r.log_date] = totals.get(r.log_date, 0) + r.n
+    assert totals == per_day
