@@ -229,3 +229,18 @@ def test_unseen_categories_and_daily_outcome_totals(spark, folder, topic_rows):
     for r in jobs.reject_reason_summary(spark, folder).collect():
         totals[r.log_date] = totals.get(r.log_date, 0) + r.n
     assert totals == per_day
+
+
+def test_not_null_and_length_checks_per_message(spark, folder, topic_rows):
+    nn = {(r.partition, r.offset): (r.passed, r.failed_column) for r in jobs.check_not_null(spark, folder).collect()}
+    ln = {(r.partition, r.offset): (r.passed, r.failed_column) for r in jobs.check_lengths(spark, folder).collect()}
+    limits = (("transaction_id", 255), ("user_id", 100), ("product_category", 100), ("ip_address", 50))
+    for row in topic_rows:
+        f, _ = parse_one(row["value"])
+        f["transaction_timestamp"] = event_time(f["timestamp"])
+        k = (row["partition"], row["offset"])
+        first_null = next((c for c in ("transaction_id", "user_id", "amount", "transaction_timestamp")
+                           if f[c] is None), None)
+        assert nn[k] == (first_null is None, first_null)
+        first_long = next((c for c, n in limits if isinstance(f[c], str) and len(f[c]) > n), None)
+        assert ln[k] == (first_long is None, first_long)
