@@ -244,3 +244,15 @@ def test_not_null_and_length_checks_per_message(spark, folder, topic_rows):
         assert nn[k] == (first_null is None, first_null)
         first_long = next((c for c, n in limits if isinstance(f[c], str) and len(f[c]) > n), None)
         assert ln[k] == (first_long is None, first_long)
+
+
+def test_scoring_fallbacks_per_message(spark, folder, topic_rows):
+    got = {(r.partition, r.offset): (r.is_anomaly, r.reason) for r in jobs.scoring_fallbacks(spark, folder).collect()}
+    want = {}
+    for row in topic_rows:
+        a = parse_one(row["value"])[0]["amount"]
+        if a is None:
+            want[(row["partition"], row["offset"])] = (1, "amount_null")
+        elif not math.isfinite(a):
+            want[(row["partition"], row["offset"])] = (1, "amount_not_finite")
+    assert got == want
