@@ -89,7 +89,7 @@ def canonical_turns(chats: DataFrame) -> DataFrame:
 
 def escape(text: F.Column) -> F.Column:
     """One more backslash inside each control string, escaped or not."""
-    return F.regexp_replace(text, _CONTROL, r"$1\\\\")
+    return F.regexp_replace(text, _CONTROL, r"$1\\")
 
 
 def read_piece(piece: str) -> tuple[str, str]:

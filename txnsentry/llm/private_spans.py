@@ -75,6 +75,8 @@ def span_features(before: str, tokens: list[str]) -> list[str]:
     mixed = letters >= 2 and len(digits) >= 4 and len(value) >= 12 and value.isalnum()
     found = ["bias", f"shape {shape}", f"tokens {len(tokens)}", f"digits {min(len(digits), 20)}", f"letters {min(letters, 3)}"]
     found += [f"before {before.strip(_EDGES).lower()}", f"mixed {mixed} assigned {'=' in core}"]
+    if value.count(".") == 3 and not letters:
+        found.append(f"octets {all(len(p) < 4 and int(p) < 256 for p in value.split('.') if p.isdecimal())}")
     if 12 <= len(digits) <= 19 and not letters:
         found.append(f"check digit {checks_out(''.join(digits))}")
     return found
@@ -147,6 +149,7 @@ def examples(n: int = 1500, seed: int = 11) -> Iterator[tuple[str, list[str], se
         lambda: (word(), [f"+{number(1)}", f"({number(3)})", f"{number(3)}-{number(4)}"], "phone"),
         lambda: (word(), [f"{word()}.{number(2)}@{word()}.example.com"], "email"),
         lambda: (word(), [".".join(str(pick.randint(1, 255)) for _ in range(4))], "ip"),
+        lambda: (word(), [".".join(str(pick.randint(1, 255)) for _ in range(3)) + f".{pick.randint(256, 999)}"], ""),
         lambda: (word(), [card(True)], "card"),
         lambda: (word(), [card(False)], ""),
         lambda: (word(), [number(pick.randint(1, 20))], ""),
@@ -160,7 +163,7 @@ def examples(n: int = 1500, seed: int = 11) -> Iterator[tuple[str, list[str], se
         before, tokens, kind = pick.choice(kinds)()
         truth = {(0, len(tokens), kind)} if kind else set()
         if pick.random() < 0.3:
-            _, more, other = pick.choice(kinds[5:10])()
+            _, more, other = pick.choice(kinds[5:11])()
             truth |= {(len(tokens), len(tokens) + len(more), other)} if other else set()
             tokens = tokens + more
         end = pick.choice(("", "", ".", ",", "###"))
@@ -245,5 +248,5 @@ def private_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document: matches of each pattern, a hash of them, and all spans as text."""
     found = find_private(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     joined = lambda c: F.array_join(F.transform(c, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in PATTERNS]
+    counts = [F.expr(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))

@@ -64,7 +64,10 @@ class QualityModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is of good quality; without words, the bias alone decides."""
-        numbers, bounds = features(texts)
+        return self.score_features(*features(texts))
+
+    def score_features(self, numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The same from feature numbers and their bounds, so that several models can share them."""
         sums = np.concatenate([[0.0], np.cumsum(self.weights[numbers], dtype=np.float64)])
         counts = np.maximum(np.diff(bounds), 1)
         return 1 / (1 + np.exp(-(self.bias + (sums[bounds[1:]] - sums[bounds[:-1]]) / np.sqrt(counts))))

@@ -2,7 +2,7 @@
 
 The vocabulary file holds symbols, ranked merges and two kinds of control
 strings.  Each word starts as a doubly linked list of byte symbols; a priority
-queue yields the best-ranked merge, and entries whose neighbours have changed
+queue yields the best-ranked merge, and entries whose symbols have changed
 meanwhile are skipped.  Texts repeat their words, so a worker keeps the codes of
 the words it has met, up to a bound.
 """
@@ -12,9 +12,10 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 import struct
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import regex
@@ -26,7 +27,9 @@ from txnsentry.llm.words import slices
 VOCABULARY = "word_bpe_49k.json"
 #: Contractions, letters, single digits and runs of other signs; white space parts them and is lost.
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-KEPT_WORDS = 400_000
+_SPACE = regex.compile(r"\p{White_Space}+")
+_SEPARATORS = re.compile("[\x1c-\x1f]")
+KEPT_WORDS = 600_000
 
 
 def byte_symbols() -> list[str]:
@@ -36,6 +39,22 @@ def byte_symbols() -> list[str]:
     return [chr(b if b in printable else next(others)) for b in range(256)]
 
 
+class _Kept(dict):
+    """Values made on first use.  When there are ``KEPT_WORDS``, those not used since the last time go."""
+
+    def __init__(self, make: Callable[[str], bytes]):
+        super().__init__()
+        self.make = make
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= KEPT_WORDS:
+            self.older = dict(self)
+            self.clear()
+        value = self[key] = self.older.get(key) or self.make(key)
+        return value
+
+
 class WordCoder:
     """Encodes texts to ids, as the ``tokenizers`` library does with the same file, and decodes ids."""
 
@@ -50,44 +69,43 @@ class WordCoder:
         self.strings = {i: s for s, i in [*self.ids.items(), *self.controls.items()]}
         self._split = regex.compile("(" + "|".join(map(regex.escape, self.controls)) + ")")
         self._bytes = byte_symbols()
-        self._known: dict[str, bytes] = {}
+        self._words = _Kept(self._code_word)
+        self._chunks = _Kept(lambda chunk: b"".join(map(self._words.__getitem__, _WORDS.findall(chunk))))
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word after all merges."""
         symbols = [self._bytes[b] for b in word.encode()]
         symbols[-1] += self.ending
-        after, before = [*range(1, len(symbols)), -1], [*range(-1, len(symbols) - 1)]
-        queue: list[tuple[int, int, str, str]] = []
-
-        def offer(left: int) -> None:
-            if left >= 0 and after[left] >= 0:
-                pair = symbols[left], symbols[after[left]]
-                if (rank := self.ranks.get(pair)) is not None:
-                    heapq.heappush(queue, (rank, left, *pair))
-
-        for i in range(len(symbols)):
-            offer(i)
+        n, rank_of = len(symbols), self.ranks.get
+        after, before = [*range(1, n), -1], [*range(-1, n - 1)]
+        #: Rank of the merge of each symbol with the next one; -1 if there is none.
+        now = [*(rank_of(pair, -1) for pair in zip(symbols, symbols[1:])), -1]
+        queue = [rank * n + left for left, rank in enumerate(now) if rank >= 0]  # ordered by rank, then by place
+        heapq.heapify(queue)
         while queue:
-            _, left, first, second = heapq.heappop(queue)
-            right = after[left]
-            if symbols[left] != first or right < 0 or symbols[right] != second:
+            rank, left = divmod(heapq.heappop(queue), n)
+            if now[left] != rank:
                 continue
-            symbols[left], symbols[right] = first + second, ""
-            after[left] = after[right]
-            if after[left] >= 0:
-                before[after[left]] = left
-            offer(before[left])
-            offer(left)
+            right = after[left]
+            symbols[left] += symbols[right]
+            symbols[right], now[right] = "", -1
+            after[left] = following = after[right]
+            if following >= 0:
+                before[following] = left
+                now[left] = rank = rank_of((symbols[left], symbols[following]), -1)
+                if rank >= 0:
+                    heapq.heappush(queue, rank * n + left)
+            else:
+                now[left] = -1
+            if (previous := before[left]) >= 0:
+                now[previous] = rank = rank_of((symbols[previous], symbols[left]), -1)
+                if rank >= 0:
+                    heapq.heappush(queue, rank * n + previous)
         return [self.ids[s] for s in symbols if s]
 
-    def _code(self, word: str) -> bytes:
-        code = self._known.get(word)
-        if code is None:
-            if len(self._known) >= KEPT_WORDS:
-                self._known.clear()
-            ids = self.merge(word)
-            code = self._known[word] = struct.pack(f"<{len(ids)}I", *ids)
-        return code
+    def _code_word(self, word: str) -> bytes:
+        ids = self.merge(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
@@ -98,7 +116,9 @@ class WordCoder:
             elif part:
                 # Sigma has one lower-case form here, whereas lower() uses another at the end of a word.
                 plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                parts.extend(map(self._code, _WORDS.findall(plain)))
+                # split() also parts at the controls 28 to 31, which are ordinary signs here.
+                chunks = _SPACE.split(plain) if _SEPARATORS.search(plain) else plain.split()
+                parts.extend(map(self._chunks.__getitem__, chunks))
         return b"".join(parts)
 
     def decode(self, codes: bytes) -> str:
