@@ -17,17 +17,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = (F.col(c) for c in links.columns)
     edges = links.where(a != b).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("near")).distinct().checkpoint()
-    state = None
     while True:
         both = edges.unionByName(edges.select(F.col("near").alias("node"), F.col("node").alias("near")))
         least = both.groupBy("node").agg(F.min("near").alias("least")).withColumn("least", F.least("node", "least"))
-        up = (both.join(least, "node").where("near > node")
-              .select(F.col("near").alias("node"), F.col("least").alias("near")).distinct())
+        up = both.join(least, "node").where("near > node").select(F.col("near").alias("node"), F.col("least").alias("near"))
         least = up.groupBy("node").agg(F.min("near").alias("least"))
-        down = up.join(least, "node").select(
-            F.explode(F.array(F.struct("node", F.col("least").alias("near")), F.struct(F.col("near").alias("node"), F.col("least").alias("near")))).alias("e"))
-        edges = down.select("e.*").where("node != near").distinct().checkpoint()
-        seen = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "near")), F.countDistinct("node")).first()
-        if seen == state and seen[0] == seen[2]:
+        pairs = F.array(F.struct("node", F.col("least").alias("near")), F.struct(F.col("near").alias("node"), F.col("least").alias("near")))
+        edges = up.join(least, "node").select(F.explode(pairs).alias("e")).select("e.*").where("node != near").distinct().checkpoint()
+        # Stars are left when each node has one neighbour, and that one has none of its own.
+        ends = edges.select(F.explode(F.array(F.struct("node", F.lit(1).alias("out")), F.struct(F.col("near").alias("node"), F.lit(0).alias("out")))).alias("e"))
+        tied = ends.groupBy("e.node").agg(F.sum("e.out").alias("out"), F.count("*").alias("all")).where("out > 1 OR out = 1 AND all > 1")
+        if tied.isEmpty():
             return edges.withColumnRenamed("near", "component")
-        state = seen

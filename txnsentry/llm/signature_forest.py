@@ -116,11 +116,12 @@ def _candidates(classes: DataFrame, reach: int, compare: bool) -> DataFrame:
     order = ["tree", "path", "node"]
     near = _sorted_neighbours(rows.repartitionByRange(*order).sortWithinPartitions(*order), reach).checkpoint()
     seams = near.where("other IS NULL").drop("other").distinct().repartition(1).sortWithinPartitions(*order)
-    return near.unionByName(_sorted_neighbours(seams, reach)).where("other IS NOT NULL").select("node", "other").distinct().checkpoint()
+    found = near.unionByName(_sorted_neighbours(seams, reach)).where("other IS NOT NULL")
+    return found.select("node", "other").distinct().checkpoint()
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, lower: bool) -> DataFrame:
-    """The pairs whose full shingle sets overlap enough."""
+def _full_sets(wanted: DataFrame, docs: DataFrame, shingle: int, lower: bool) -> DataFrame:
+    """``node, shingles`` for the ids in ``wanted``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -128,9 +129,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, lower: bool) ->
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(runs.view(np.int64)))
             yield pa.RecordBatch.from_arrays([part.column(0), lists], ["node", "shingles"])
 
-    wanted = pairs.select(F.explode(F.array("node", "other")).alias("doc_id")).distinct()
-    full = docs.join(wanted, "doc_id").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(sets, "node long, shingles array<long>")
-    both = pairs.join(full, "node").join(full.toDF("other", "other_shingles"), "other")
+    chosen = docs.join(wanted, "doc_id").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return chosen.mapInArrow(sets, "node long, shingles array<long>")
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame) -> DataFrame:
+    """The pairs whose full shingle sets overlap enough."""
+    both = pairs.select("node", "other").join(full, "node").join(full.toDF("other", "other_shingles"), "other")
     common, total = F.size(F.array_intersect("shingles", "other_shingles")), F.size("shingles") + F.size("other_shingles")
     return both.where(100 * common >= PERCENT * (total - common)).select("node", "other")
 
@@ -152,15 +157,18 @@ def group_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, lower: bool =
     classes = (signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "set_a", "set_b")
                .agg(F.min("doc_id").cast("long").alias("node"), F.any_value("signature").alias("signature")))
     open_nodes = classes.select("node", "signature", F.col("n_shingles").alias("size"), F.col("node").alias("component"))
-    links, found = None, None
-    for reach in REACHES:
-        near = _candidates(open_nodes, reach, compare=found is not None)
-        new = _confirmed(near.where("node != other"), texts, shingle, lower).checkpoint()
-        links = new if links is None else links.unionByName(new)
-        found = connected_components(links)
-        crowded = near.where("node = other").select("node")
-        open_nodes = (open_nodes.drop("component").join(crowded, "node").join(found, "node", "left")
-                      .withColumn("component", F.coalesce("component", "node")))
+    near = _candidates(open_nodes, REACHES[0], compare=False)
+    compared = near.select(F.explode(F.array("node", "other")).alias("doc_id")).distinct()
+    full = _full_sets(compared, texts, shingle, lower).checkpoint()
+    pairs = near.where("node != other")
+    links = _confirmed(pairs, full).checkpoint()
+    found = connected_components(links)
+
+    crowded = near.where("node = other").select("node")
+    open_nodes = (open_nodes.drop("component").join(crowded, "node").join(found, "node", "left")
+                  .withColumn("component", F.coalesce("component", "node")))
+    wider = _candidates(open_nodes, REACHES[1], compare=True).where("node != other").join(pairs, ["node", "other"], "left_anti")
+    found = connected_components(links.unionByName(_confirmed(wider, full)))
 
     own = classes.select("n_shingles", "set_a", "set_b", "node").join(found, "node", "left")
     grouped = signed.drop("signature").join(own, ["n_shingles", "set_a", "set_b"], "left")
