@@ -147,3 +147,14 @@ def test_defaults_job_uses_the_given_time(spark, sf):
     rows = jobs.apply_defaults(spark, sf, now=now)
     assert rows.count() == jobs.project_anomalies(spark, sf).count()
     assert {(r.anomaly_type, r.ingestion_time) for r in rows.collect()} == {("Unspecified Anomaly", now)}
+
+
+def test_only_one_complete_object_is_sound(spark):
+    # Made-up damaged payloads around one sound object.
+    sound = '{"transaction_id": "a", "amount": 5.0}'
+    damaged = ["  ", sound + " x", sound + sound, sound + "]", sound + ",", "{'transaction_id': 'a'}", sound[:-3]]
+    rows = spark.createDataFrame([(i, p.encode()) for i, p in enumerate([sound, f" {sound}\n", "", "{}", *damaged])], "offset long, value binary")
+    got = {r.offset: (r.transaction_id, r.corrupt) for r in parse_messages(rows).collect()}
+    assert [got[i] for i in range(4)] == [("a", False), ("a", False), (None, False), (None, False)]
+    assert {got[i][1] for i in range(4, len(got))} == {True}
+    assert {got[i][0] for i in range(4, len(got) - 1)} == {None}

@@ -72,7 +72,7 @@ def test_crash_between_writes_then_restart(spark, workdir):
     crashed = []
 
     def crash(table, batch):
-        if table == "transactions" and batch == "2" and not crashed:
+        if table == "transactions" and batch.endswith("-2") and not crashed:
             crashed.append(batch)
             raise RuntimeError("stop between the writes")
 
@@ -263,3 +263,30 @@ def test_service_table_equals_batch_merge(spark, data_root):
     streamed = stream_jobs.score_topic_into_tables(spark, folder).select(*COLS)
     merged = jobs.merge_new_transactions(spark, folder).select(*COLS)
     assert same_rows(streamed, merged)
+
+
+def test_new_checkpoint_over_the_same_tables(spark, workdir):
+    """A second run's batches aren't taken for replays of the first run's."""
+    model = hand_tree().with_threshold(0.6)
+    tables = ServiceTables.under(spark, workdir + "/t", ledger(spark))
+    runs = [[message(tid="x", amount=10.0)], [message(tid="x", amount=9000.0), message(tid="y", amount=9000.0)]]
+    for i, sent in enumerate(runs):
+        write_topic_pieces(spark, f"{workdir}/topic{i}", topic_frame(spark, sent, partition=i), 1)
+        source = topic_source(spark, f"{workdir}/topic{i}", starting="earliest", max_files_per_trigger=1)
+        drain(start_service(source, model, tables, f"{workdir}/ck{i}"))
+    stored = {r.transaction_id: (float(r.amount), r.is_anomalous) for r in tables.transactions.read().collect()}
+    assert stored == {"seen": (1.0, 0), "x": (10.0, 0), "y": (9000.0, 1)}
+    assert {r.transaction_id for r in tables.anomalies.read().collect()} == {"y"}
+    assert tables.outcomes.read().count() == 3
+
+
+def test_a_long_error_is_logged_whole(spark, workdir):
+    tables = ServiceTables.under(spark, workdir + "/t", ledger(spark))
+
+    def fail(table, batch):
+        if table == "transactions":
+            raise RuntimeError("x" * 9000)
+
+    process_batch(topic_frame(spark, payloads()), "all", hand_tree().with_threshold(0.6), tables.transactions, tables.anomalies,
+                  tables.outcomes, tables, on_error="spool", hooks=Hooks(before_write=fail))
+    assert any("x" * 9000 in str(r) for r in tables.errors.read().collect())

@@ -33,23 +33,28 @@ def parse_messages(topic: DataFrame, value: str = "value", log_time: str = "time
     """Decode each message into the six payload fields plus ``corrupt``.
 
     Rows are never dropped: a damaged payload gives null fields and
-    ``corrupt = true`` (an empty payload or ``{}`` gives false).  The broker's
+    ``corrupt = true`` (an empty payload or ``{}`` gives false).  So does a payload
+    that is blank, single-quoted or goes on after its object.  The broker's
     ``timestamp`` column becomes ``log_time_as`` so it cannot clash with the
     payload's ``timestamp`` field; ``keep`` names the other topic columns to
     carry along (the raw ``value`` is always kept).
     """
     parsed = F.from_json(
         payload_text(value), _PARSE_SCHEMA,
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"},
     )
+    # Inside brackets, a complete object is the only element; text after it or a blank payload is not.
+    text = payload_text(value)
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    broken = (F.length(text) > 0) & ~F.coalesce((F.size(wrapped) == 1) & ~text.rlike(r"^\s*\{[\s\S]*[^}\s]\s*$"), F.lit(False))
     others = [c for c in keep if c in topic.columns and c not in (value, log_time)]
     log = [F.col(log_time).alias(log_time_as)] if log_time in topic.columns else []
     return topic.select(
-        *others, *log, F.col(value), parsed.alias("_msg"),
+        *others, *log, F.col(value), parsed.alias("_msg"), F.coalesce(broken, F.lit(False)).alias("_broken"),
     ).select(
         *others, *([log_time_as] if log else []), value,
-        *[F.col(f"_msg.{f}").alias(f) for f in MESSAGE_FIELDS],
-        F.coalesce(F.col(f"_msg.{_CORRUPT}").isNotNull(), F.lit(False)).alias("corrupt"),
+        *[F.when(~F.col("_broken"), F.col(f"_msg.{f}")).alias(f) for f in MESSAGE_FIELDS],
+        (F.col("_broken") | F.coalesce(F.col(f"_msg.{_CORRUPT}").isNotNull(), F.lit(False))).alias("corrupt"),
     )
 
 

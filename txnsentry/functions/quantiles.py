@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BUCKETS = 2048
-MAX_PASSES = 80
 
 
 def _targets(stats: pd.DataFrame, probs: Sequence[float], groups: list[str]) -> pd.DataFrame:
@@ -63,10 +62,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
             return pd.DataFrame(columns=requested + ["prob", "n", "quantile"])
         targets = _targets(stats, probs, groups)
         key = groups + ["_rank"]
-        for passes in range(MAX_PASSES):
-            open_ = targets[~targets["_done"]]
-            if open_.empty:
-                break
+        while not (open_ := targets[~targets["_done"]]).empty:
             probe = spark.createDataFrame(open_[key + ["_lo", "_hi", "_below"]].astype({"_rank": "int64"}))
             width = (F.col("_hi") / 2 - F.col("_lo") / 2)
             bucket = F.least(
@@ -91,8 +87,6 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                 raise RuntimeError("quantile search lost a target")
             updates = chosen.to_dict("records")
             targets = pd.concat([targets[targets["_done"]], pd.DataFrame(updates)], ignore_index=True)
-        if not targets["_done"].all():
-            raise RuntimeError("quantile search did not converge")
     finally:
         if cache:
             values.unpersist()

@@ -203,4 +203,8 @@ class ModelStore:
             raise ModelNotFoundError(f"model {mid} has no feature order in {self.part('features')}")
         if nodes.where(F.col("model_id") == mid).limit(1).count() == 0:
             raise ModelNotFoundError(f"model {mid} has no nodes in {self.part('nodes')}")
+        wanted = settings.where(F.col("model_id") == mid).select("n_trees").first()[0]
+        stored = nodes.where(F.col("model_id") == mid).select("tree_id").distinct().count()
+        if stored != wanted:
+            raise ModelNotFoundError(f"model {mid} has {stored} of its {wanted} trees in {self.part('nodes')}")
         return model_from_tables(self.models(), nodes, mid)

@@ -45,12 +45,19 @@ def create_tables(spark: SparkSession, location: str, database: str = "default",
     return created
 
 
-def describe_tables(spark: SparkSession) -> DataFrame:
-    """The declared columns of both tables, one row per column in order."""
+def describe_tables(spark: SparkSession, database: str = "default") -> DataFrame:
+    """The columns that both tables have in the catalog, one row per column in order.
+
+    Widths, keys and defaults are those declared for a column of that name; a
+    column that isn't declared has none.
+    """
     rows = []
     for table in (TRANSACTIONS_TABLE, ANOMALIES_TABLE):
-        for pos, c in enumerate(TABLE_COLUMNS[table], start=1):
-            rows.append((table, pos, c.name, c.data_type, c.max_length, c.required, c.is_key, c.default))
+        declared = {c.name: c for c in TABLE_COLUMNS[table]}
+        for pos, field in enumerate(spark.table(f"`{database}`.`{table}`").schema, start=1):
+            c = declared.get(field.name)
+            rules = (c.max_length, c.required, c.is_key, c.default) if c else (None, False, False, None)
+            rows.append((table, pos, field.name, field.dataType.simpleString(), *rules))
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, max_length int, "
               "required boolean, is_key boolean, default_value string")

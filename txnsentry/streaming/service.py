@@ -33,8 +33,6 @@ from txnsentry.schemas import ANOMALIES_TABLE, DETECTOR_TAG, TRANSACTIONS_TABLE
 from txnsentry.sources.tables import StoredTable, spread
 from txnsentry.sources.topic import publish_alerts
 
-# Largest micro-batch whose ids are broadcast to probe the stored keys.
-BROADCAST_ID_LIMIT = 2_000_000
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -97,10 +95,9 @@ class Hooks:
     after_write: Callable[[str, str], None] | None = None
 
 
-def _existing_ids(table: StoredTable, batch_key: str, ids: DataFrame, small: bool, since=None) -> DataFrame:
-    """Stored ids that also occur in the batch (the stored side is scanned, not shuffled)."""
-    probe = F.broadcast(ids) if small else ids
-    return table.keys(exclude_batch=batch_key, since=since).join(probe, "transaction_id", "left_semi")
+def _existing_ids(table: StoredTable, batch_key: str, ids: DataFrame, since=None) -> DataFrame:
+    """Stored ids that also occur in the batch."""
+    return table.keys(exclude_batch=batch_key, since=since).join(ids, "transaction_id", "left_semi")
 
 
 def route_batch(batch: DataFrame, batch_key: str, model: ForestModel, transactions: StoredTable,
@@ -121,7 +118,7 @@ def route_batch(batch: DataFrame, batch_key: str, model: ForestModel, transactio
     if key_lookback is not None:
         oldest = scored.agg(F.min("transaction_timestamp")).first()[0]
         since = None if oldest is None else oldest - key_lookback
-    existing = _existing_ids(transactions, batch_key, ids, n <= BROADCAST_ID_LIMIT, since)
+    existing = _existing_ids(transactions, batch_key, ids, since)
     routed = quarantine(scored, existing, split=True).persist(StorageLevel.MEMORY_AND_DISK)
     return routed, scored, n
 
@@ -147,7 +144,7 @@ def _write(name: str, table: StoredTable, rows: DataFrame, batch_key: str, table
             raise
         spooled = _spool(name, table, rows, batch_key, tables)
         log = table.spark.createDataFrame(
-            [(name, batch_key, f"{type(exc).__name__}: {exc}"[:4000], spooled)], ERROR_SCHEMA)
+            [(name, batch_key, f"{type(exc).__name__}: {exc}", spooled)], ERROR_SCHEMA)
         tables.errors.append(log, batch_key)
         return False
 
@@ -174,9 +171,7 @@ def process_batch(batch: DataFrame, batch_id, model: ForestModel, transactions:
         stored = stored_rows(routed, now)
         stored_ok = _write(TRANSACTIONS_TABLE, transactions, stored, key, tables, on_error, hooks)
         flagged = stored.where(F.col("is_anomalous") == 1)
-        # The flagged ids of one batch are at most its row count; the stored side is scanned, not shuffled.
-        small = n <= BROADCAST_ID_LIMIT
-        known = _existing_ids(anomalies, key, flagged.select("transaction_id").distinct(), small)
+        known = _existing_ids(anomalies, key, flagged.select("transaction_id").distinct())
         flagged = project_anomalies(flagged.join(known, "transaction_id", "left_anti"), tag)
         if stored_ok:
             _write(ANOMALIES_TABLE, anomalies, flagged, key, tables, on_error, hooks)
@@ -204,10 +199,16 @@ def process_batch(batch: DataFrame, batch_id, model: ForestModel, transactions:
 def start_service(source: DataFrame, model: ForestModel, tables: ServiceTables, checkpoint: str,
                   on_error: str = "raise", hooks: Hooks | None = None, trigger: dict | None = None,
                   name: str | None = None, key_lookback: dt.timedelta | None = None) -> StreamingQuery:
-    """Start the scoring service on a topic stream; the model is fixed for the run."""
+    """Start the scoring service on a topic stream; the model is fixed for the run.
+
+    A batch is known by the query's id, which lives in the checkpoint, and its number.
+    So a replay after a restart is recognised, while a new checkpoint over the same
+    tables starts with batches of its own.
+    """
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        process_batch(batch, batch_id, model, tables.transactions, tables.anomalies, tables.outcomes,
+        run = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        process_batch(batch, f"{run}-{batch_id}", model, tables.transactions, tables.anomalies, tables.outcomes,
                       tables, on_error, hooks, key_lookback=key_lookback)
 
     writer = source.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
