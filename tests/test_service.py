@@ -10,7 +10,7 @@ from tests.test_forest import hand_tree
 from txnsentry.schemas import TOPIC_SCHEMA
 from txnsentry.sources.tables import StoredTable
 from txnsentry.sources.topic import topic_source
-from txnsentry.streaming.service import Hooks, ServiceTables, drain, process_batch, start_service
+from txnsentry.streaming.service import Hooks, ServiceTables, drain, process_batch, spool_table, start_service
 
 COLS = ["transaction_id", "user_id", "amount", "product_category", "transaction_timestamp", "ip_address",
         "is_anomalous"]
@@ -290,3 +290,19 @@ def test_a_long_error_is_logged_whole(spark, workdir):
     process_batch(topic_frame(spark, payloads()), "all", hand_tree().with_threshold(0.6), tables.transactions, tables.anomalies,
                   tables.outcomes, tables, on_error="spool", hooks=Hooks(before_write=fail))
     assert any("x" * 9000 in str(r) for r in tables.errors.read().collect())
+
+
+def test_spooled_ids_are_not_stored_again(spark, workdir):
+    model = hand_tree().with_threshold(0.6)
+    tables = ServiceTables.under(spark, workdir + "/t", ledger(spark))
+
+    def fail_first(table, batch):
+        if (table, batch) == ("transactions", "first"):
+            raise OSError("disk full")
+
+    for name, sent in (("first", [message(tid="x", amount=10.0)]), ("second", [message(tid="x", amount=20.0), message(tid="y")])):
+        process_batch(topic_frame(spark, sent), name, model, tables.transactions, tables.anomalies, tables.outcomes, tables,
+                      on_error="spool", hooks=Hooks(before_write=fail_first))
+    assert {r.transaction_id for r in tables.transactions.read().collect()} == {"seen", "y"}
+    spooled = spool_table("transactions", tables.transactions, tables).read()
+    assert [(r.transaction_id, float(r.amount)) for r in spooled.collect()] == [("x", 10.0)]

@@ -101,15 +101,16 @@ def _existing_ids(table: StoredTable, batch_key: str, ids: DataFrame, since=None
 
 
 def route_batch(batch: DataFrame, batch_key: str, model: ForestModel, transactions: StoredTable,
-                fail_open: bool = False, key_lookback: dt.timedelta | None = None
-                ) -> tuple[DataFrame, DataFrame, int]:
+                fail_open: bool = False, key_lookback: dt.timedelta | None = None,
+                spooled: StoredTable | None = None) -> tuple[DataFrame, DataFrame, int]:
     """Score and route one batch of topic rows against the stored ids.
 
     Returns the routed rows and the scored rows they come from, both cached
     (the caller unpersists them after its writes), and the batch's row count.
 
     ``key_lookback`` bounds the stored ids probed to events no older than the
-    batch's oldest event minus that span; by default every stored id counts.
+    batch's oldest event minus that span; by default every stored id counts.  Ids in ``spooled``
+    count as stored, as their rows are yet to be written.
     """
     scored = scored_topic(spread(batch), model, fail_open=fail_open).persist(StorageLevel.MEMORY_AND_DISK)
     n = scored.count()
@@ -119,14 +120,19 @@ def route_batch(batch: DataFrame, batch_key: str, model: ForestModel, transactio
         oldest = scored.agg(F.min("transaction_timestamp")).first()[0]
         since = None if oldest is None else oldest - key_lookback
     existing = _existing_ids(transactions, batch_key, ids, since)
+    if spooled is not None:
+        existing = existing.unionByName(_existing_ids(spooled, batch_key, ids, since)).distinct()
     routed = quarantine(scored, existing, split=True).persist(StorageLevel.MEMORY_AND_DISK)
     return routed, scored, n
 
 
+def spool_table(name: str, table: StoredTable, tables: ServiceTables) -> StoredTable:
+    """Where rows of ``table`` wait after a failed write."""
+    return StoredTable(table.spark, f"spool-{name}", f"{tables.spool_root}/{name}", schema=table.schema, key=table.key)
+
+
 def _spool(name: str, table: StoredTable, rows: DataFrame, batch_key: str, tables: ServiceTables) -> int:
-    spool = StoredTable(table.spark, f"spool-{name}", f"{tables.spool_root}/{name}",
-                        schema=table.schema, key=table.key)
-    return spool.append(rows, batch_key, count=True)
+    return spool_table(name, table, tables).append(rows, batch_key, count=True)
 
 
 def _write(name: str, table: StoredTable, rows: DataFrame, batch_key: str, tables: ServiceTables | None,
@@ -165,7 +171,8 @@ def process_batch(batch: DataFrame, batch_id, model: ForestModel, transactions:
     if on_error not in ("raise", "spool"):
         raise ValueError("on_error must be 'raise' or 'spool'")
     key = str(batch_id)
-    routed, scored, n = route_batch(batch, key, model, transactions, key_lookback=key_lookback)
+    spooled = spool_table(TRANSACTIONS_TABLE, transactions, tables) if on_error == "spool" and tables is not None else None
+    routed, scored, _ = route_batch(batch, key, model, transactions, key_lookback=key_lookback, spooled=spooled)
     try:
         now = ingestion_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         stored = stored_rows(routed, now)
