@@ -4,7 +4,8 @@ Seeds are winnowed anchors: the least-hashed run of ``SEED`` words in each stret
 of ``length`` words, so any two equal stretches share an anchor at the same place.
 Anchors that occur in one document only need no further work.  From the others,
 matches extend both ways to every stretch of ``length`` words around the anchor;
-stretches that an earlier document has too join up to maximal repeats.
+stretches that an earlier document has too join up to maximal repeats.  Copies of
+a whole text repeat it from end to end, so only the first of them is searched.
 """
 
 from __future__ import annotations
@@ -36,13 +37,22 @@ def stretches_of(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray,
     return hash_words(words), places, np.searchsorted(bounds, places, side="right") - 1
 
 
-def find_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
+def mark_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``copy``: whether a smaller ``doc_id`` has the very same text; without rows that have no id."""
+    texts = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("whole")).where("doc_id IS NOT NULL")
+    ids = texts.select("doc_id", "whole")
+    first = ids.groupBy("whole").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")).where("first_id < last_id")
+    copied = ids.join(first, "whole").where("first_id < doc_id").groupBy("doc_id").agg(F.collect_set("whole").alias("copied"))
+    return texts.join(copied, "doc_id", "left").selectExpr("doc_id", "text", "coalesce(array_contains(copied, whole), false) AS copy")
+
+
+def find_repeats(marked: DataFrame, length: int = LENGTH, seed: int = SEED) -> DataFrame:
     """``doc_id`` and ``repeats``: hashes of its stretches that also occur under a smaller ``doc_id``.
 
-    Documents without repeats have no row.  Null ids, null or short texts neither
-    have repeats nor cause them.
+    Takes the rows of ``mark_copies`` and leaves copies out.  Documents without repeats
+    have no row.  Null or short texts neither have repeats nor cause them.
     """
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    texts = marked.where("NOT copy").select("doc_id", "text")
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -69,14 +79,14 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> Dat
             first = windows(hashes, length)[places][hit]
             second = windows(hashes ^ np.uint64(0x5DEECE66D), length)[places][hit]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(owners[hit])), pa.array(first.view(np.int64)), pa.array(second.view(np.int64))],
+                [part.column(0).take(pa.array(owners[hit])), pa.array(first.view(np.int64)), pa.array(second.view(np.int64) >> 32, pa.int32())],
                 ["doc_id", "stretch", "check"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
     found = texts.mapInArrow(seeds, f"doc_id {kind}, anchor long")
     shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
     wanted = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    stretches = texts.join(wanted, "doc_id").mapInArrow(extend, f"doc_id {kind}, stretch long, check long")
+    stretches = texts.join(wanted, "doc_id").mapInArrow(extend, f"doc_id {kind}, stretch long, check int")
     owners = stretches.groupBy("stretch", "check").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     later = stretches.join(owners.where("first_id < last_id"), ["stretch", "check"]).where("first_id < doc_id")
     return later.groupBy("doc_id").agg(F.collect_set("stretch").alias("repeats"))
@@ -95,11 +105,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
         for part in slices(batches):
             words, bounds = split_words(part.column("text"))
             gone = np.zeros(len(words) + 1, np.int64)
+            counts = np.diff(bounds)
+            whole = part.column("copy").to_numpy(zero_copy_only=False) & (counts >= length)
+            np.add.at(gone, bounds[:-1][whole], 1)
+            np.add.at(gone, bounds[1:][whole], -1)
             repeats = part.column("repeats")
-            rows = np.flatnonzero(repeats.is_valid().to_numpy(zero_copy_only=False))
-            if len(rows):
+            partly = repeats.is_valid().to_numpy(zero_copy_only=False) & ~whole
+            if partly.any():
                 runs = windows(hash_words(words), length).view(np.int64)
-                for i in rows:
+                for i in np.flatnonzero(partly):
                     own = runs[bounds[i] : max(bounds[i], bounds[i + 1] - length + 1)]
                     starts = bounds[i] + np.flatnonzero(np.isin(own, repeats[int(i)].values.to_numpy()))
                     np.add.at(gone, starts, 1)
@@ -108,18 +122,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
             before = np.concatenate([[0], np.cumsum(~gone)])[bounds]
             kept = pa.ListArray.from_arrays(pa.array(before, pa.int32()), words.filter(pa.array(~gone)).cast(pa.string()))
             spans = [None] * part.num_rows
-            for i in rows:
+            for i in np.flatnonzero(whole | partly):
                 edges = np.flatnonzero(np.diff(gone[bounds[i] : bounds[i + 1]], prepend=False, append=False))
                 spans[i] = [{"first": a, "words": b - a} for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
-            counts = np.diff(bounds)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), pa.array(counts), pa.array(counts - np.diff(before)), pc.binary_join(kept, " "),
                  pa.array([s or [] for s in spans], pa.list_(pa.struct([("first", pa.int32()), ("words", pa.int32())])))],
                 ["doc_id", "n_words", "n_removed", "kept", "spans"])
 
-    texts = docs.select("doc_id", "text")
-    kind = texts.schema["doc_id"].dataType.simpleString()
-    return texts.join(find_repeats(docs, length, seed), "doc_id", "left").mapInArrow(
+    marked = mark_copies(docs)
+    kind = marked.schema["doc_id"].dataType.simpleString()
+    nameless = docs.where("doc_id IS NULL").selectExpr("doc_id", "text", "false AS copy", "CAST(NULL AS array<long>) AS repeats")
+    return marked.join(find_repeats(marked, length, seed), "doc_id", "left").unionByName(nameless).mapInArrow(
         cut, f"doc_id {kind}, n_words long, n_removed long, kept string, spans array<struct<first:int,words:int>>")
 
 
