@@ -6,6 +6,9 @@ Anchors that occur in one document only need no further work.  From the others,
 matches extend both ways to every stretch of ``length`` words around the anchor;
 stretches that an earlier document has too join up to maximal repeats.  Copies of
 a whole text repeat it from end to end, so only the first of them is searched.
+
+What many documents share doesn't meet in one task: of the documents in a slice of
+texts, only the first speaks for an anchor or stretch, and the others follow it.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnsentry.llm.words import hash_words, slices, split_words, starts_inside, windows
@@ -37,6 +40,17 @@ def stretches_of(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray,
     return hash_words(words), places, np.searchsorted(bounds, places, side="right") - 1
 
 
+def first_in_slice(keys: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each key occurs, once per document, and where the document of the least rank has that key."""
+    order = np.lexsort((ranks, keys))
+    new = np.diff(keys[order], prepend=np.uint64(0)) != 0
+    new[:1] = True
+    once = new.copy()
+    once[1:] |= np.diff(ranks[order]) != 0
+    order, new = order[once], new[once]
+    return order, order[np.flatnonzero(new)][np.cumsum(new) - 1]
+
+
 def mark_copies(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``copy``: whether a smaller ``doc_id`` has the very same text; without rows that have no id."""
     texts = docs.select("doc_id", "text", F.unhex(F.md5("text")).alias("whole")).where("doc_id IS NOT NULL")
@@ -61,8 +75,14 @@ def find_repeats(marked: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
                 own = anchors(hashes, length, seed)[places]
                 new = np.ones(len(own), bool)
                 new[1:] = (own[1:] != own[:-1]) | (owners[1:] != owners[:-1])
+                own, owners = own[new], owners[new]
+                ranks = pc.rank(part.column(0), tiebreaker="dense").to_numpy().astype(np.int32)[owners]
+                at, first = first_in_slice(own, ranks)
+                follows = at != first
+                shared = follows | np.isin(at, first[follows])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0).take(pa.array(owners[new])), pa.array(own[new].view(np.int64))], ["doc_id", "anchor"])
+                    [part.column(0).take(pa.array(owners[at])), pa.array(own[at].view(np.int64)), pa.array(np.where(follows, ranks[at], 0)), pa.array(shared)],
+                    ["doc_id", "anchor", "follower", "shared"])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -76,19 +96,26 @@ def find_repeats(marked: DataFrame, length: int = LENGTH, seed: int = SEED) -> D
             hit = np.zeros(len(own), bool)
             for i in range(part.num_rows):
                 hit[limits[i] : limits[i + 1]] = np.isin(own[limits[i] : limits[i + 1]], sets[bounds[i] : bounds[i + 1]])
-            first = windows(hashes, length)[places][hit]
-            second = windows(hashes ^ np.uint64(0x5DEECE66D), length)[places][hit]
+            places, owners = places[hit], owners[hit]
+            stretch = windows(hashes, length)[places]
+            check = (windows(hashes ^ np.uint64(0x5DEECE66D), length)[places].view(np.int64) >> 32).astype(np.int32)
+            ranks = pc.rank(part.column(0), tiebreaker="dense").to_numpy().astype(np.int32)[owners]
+            at, first = first_in_slice(stretch, ranks)
             yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(owners[hit])), pa.array(first.view(np.int64)), pa.array(second.view(np.int64) >> 32, pa.int32())],
-                ["doc_id", "stretch", "check"])
+                [part.column(0).take(pa.array(owners[at])), pa.array(stretch[at].view(np.int64)),
+                 pa.array(np.where(at != first, check[at] ^ ranks[at], check[at])), part.column(0).take(pa.array(owners[first]))],
+                ["doc_id", "stretch", "check", "first_id"])
 
+    # Sorted, so that a task that runs again after a loss cuts the same slices.
     kind = texts.schema["doc_id"].dataType.simpleString()
-    found = texts.mapInArrow(seeds, f"doc_id {kind}, anchor long")
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
-    wanted = found.join(shared, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    stretches = texts.join(wanted, "doc_id").mapInArrow(extend, f"doc_id {kind}, stretch long, check int")
-    owners = stretches.groupBy("stretch", "check").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-    later = stretches.join(owners.where("first_id < last_id"), ["stretch", "check"]).where("first_id < doc_id")
+    found = texts.sortWithinPartitions("doc_id", "text").mapInArrow(seeds, f"doc_id {kind}, anchor long, follower int, shared boolean")
+    same = Window.partitionBy("anchor", "follower")
+    found = found.withColumn("shared", F.max("shared").over(same) | (F.min("doc_id").over(same) < F.max("doc_id").over(same)))
+    wanted = found.where("shared").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    stretches = texts.join(wanted, "doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(
+        extend, f"doc_id {kind}, stretch long, check int, first_id {kind}")
+    first = F.min("first_id").over(Window.partitionBy("stretch", "check"))
+    later = stretches.withColumn("first_id", first).where("first_id < doc_id")
     return later.groupBy("doc_id").agg(F.collect_set("stretch").alias("repeats"))
 
 
