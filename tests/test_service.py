@@ -8,9 +8,9 @@ from pyspark.sql.utils import StreamingQueryException
 from tests.helpers import message, topic_frame
 from tests.test_forest import hand_tree
 from txnsentry.schemas import TOPIC_SCHEMA
-from txnsentry.sources.tables import StoredTable
+from txnsentry.sources.tables import JdbcTable, StoredTable, make_dirs
 from txnsentry.sources.topic import topic_source
-from txnsentry.streaming.service import Hooks, ServiceTables, drain, process_batch, spool_table, start_service
+from txnsentry.streaming.service import Hooks, ServiceTables, drain, process_batch, recover_spooled, spool_table, start_service
 
 COLS = ["transaction_id", "user_id", "amount", "product_category", "transaction_timestamp", "ip_address",
         "is_anomalous"]
@@ -306,3 +306,56 @@ def test_spooled_ids_are_not_stored_again(spark, workdir):
     assert {r.transaction_id for r in tables.transactions.read().collect()} == {"seen", "y"}
     spooled = spool_table("transactions", tables.transactions, tables).read()
     assert [(r.transaction_id, float(r.amount)) for r in spooled.collect()] == [("x", 10.0)]
+
+
+def test_recovery_ends_as_if_no_write_had_failed(spark, workdir):
+    model = hand_tree().with_threshold(0.6)
+    sent = (("first", payloads()), ("second", [message(tid="high", amount=20.0), message(tid="hi3", amount=9500.0)]))
+
+    def fail(table, batch):
+        if (table, batch) in (("transactions", "first"), ("anomalies", "second")):
+            raise OSError("disk full")
+
+    ends = []
+    for name, hooks in (("even", None), ("failed", Hooks(before_write=fail))):
+        tables = ServiceTables.under(spark, f"{workdir}/{name}", ledger(spark))
+        for batch, texts in sent:
+            process_batch(topic_frame(spark, texts), batch, model, tables.transactions, tables.anomalies, tables.outcomes, tables,
+                          on_error="spool", hooks=hooks)
+        if hooks:
+            assert tables.anomalies.read().count() == 0
+            recover_spooled(tables)
+            recover_spooled(tables)
+        ends.append([sorted(map(str, t.read().drop("ingestion_time").collect())) for t in (tables.transactions, tables.anomalies)])
+    assert ends[0] == ends[1] and len(ends[0][1]) == 3
+
+
+class FileBackedTable(JdbcTable):
+    """A database table whose reads and writes go to a folder."""
+
+    def _load(self):
+        return self.spark.read.schema(self.schema).parquet(self.url)
+
+    def _save(self, rows):
+        rows.write.mode("append").parquet(self.url)
+
+
+def test_database_tables_take_a_replay_after_a_crash_between_the_writes(spark, workdir):
+    model = hand_tree().with_threshold(0.6)
+    tables = []
+    for name in ("transactions", "anomalies"):
+        make_dirs(spark, f"{workdir}/{name}")
+        tables.append(FileBackedTable(spark, name, f"{workdir}/{name}", {}, f"{workdir}/batches/{name}"))
+
+    def crash(table, batch):
+        raise RuntimeError("stopped between the writes")
+
+    with pytest.raises(RuntimeError):
+        process_batch(topic_frame(spark, payloads()), "0", model, *tables, hooks=Hooks(after_write=crash))
+    stored = tables[0].read().count()
+    assert stored > 0 and tables[1].read().count() == 0
+    process_batch(topic_frame(spark, payloads()), "0", model, *tables)
+    assert tables[0].read().count() == stored
+    assert {r.transaction_id for r in tables[1].read().collect()} == {"high", "hi2"}
+    process_batch(topic_frame(spark, payloads()), "1", model, *tables)
+    assert tables[0].read().count() == stored and tables[1].read().count() == 2

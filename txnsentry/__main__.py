@@ -1,6 +1,7 @@
 """Command line: run the service, train a model, backfill a range, or print a report.
 
     python -m txnsentry serve --tables DIR --models DIR --checkpoint DIR (--servers HOST:PORT | --topic DIR)
+    python -m txnsentry recover --tables DIR
     python -m txnsentry train --history PATH --models DIR [--csv]
     python -m txnsentry backfill --tables DIR --models DIR --topic DIR [--start TS] [--end TS]
     python -m txnsentry report NAME --input DIR
@@ -24,15 +25,26 @@ def _session(args) -> SparkSession:
     return ensure_utc(spark)
 
 
-def _tables(spark, root):
-    from txnsentry.sources.tables import path_exists
+def _tables(spark, root, args=None):
+    from txnsentry.sources.tables import JdbcTable, path_exists
     from txnsentry.streaming.service import ServiceTables
 
     snapshot = {}
     for name in ("transactions", "anomalies"):
         path = f"{root.rstrip('/')}/snapshot/{name}"
         snapshot[name] = spark.read.parquet(path) if path_exists(spark, path) else None
-    return ServiceTables.under(spark, root, snapshot["transactions"], snapshot["anomalies"])
+    tables = ServiceTables.under(spark, root, snapshot["transactions"], snapshot["anomalies"])
+    if args is not None and args.jdbc_url:
+        options = dict(o.split("=", 1) for o in args.jdbc_option)
+        tables.transactions, tables.anomalies = (
+            JdbcTable(spark, name, args.jdbc_url, options, f"{root.rstrip('/')}/batches/{name}") for name in snapshot)
+    return tables
+
+
+def recover(args) -> None:
+    from txnsentry.streaming.service import recover_spooled
+
+    recover_spooled(_tables(_session(args), args.tables, args))
 
 
 def serve(args) -> None:
@@ -48,7 +60,7 @@ def serve(args) -> None:
                               min_partitions=spark.sparkContext.defaultParallelism)
     else:
         source = topic_source(spark, args.topic, starting=args.starting, checkpoint=args.checkpoint)
-    tables = _tables(spark, args.tables)
+    tables = _tables(spark, args.tables, args)
     if args.alerts and args.servers:
         tables.alerts_servers, tables.alerts_topic = args.servers, args.alerts
     elif args.alerts:
@@ -118,6 +130,13 @@ def main(argv=None) -> None:
     s.add_argument("--alerts", help="alerts topic (name with --servers, else a folder)")
     s.set_defaults(func=serve)
 
+    c = sub.add_parser("recover", help="write the rows of failed writes to their tables; stop the service first")
+    c.add_argument("--tables", required=True)
+    c.set_defaults(func=recover)
+    for command in (s, c):
+        command.add_argument("--jdbc-url", help="keep transactions and anomalies in this database instead of files")
+        command.add_argument("--jdbc-option", action="append", default=[], metavar="KEY=VALUE", help="e.g. user=..., driver=...")
+
     t = sub.add_parser("train", help="train and save a new forest version")
     t.add_argument("--history", required=True)
     t.add_argument("--models", required=True)

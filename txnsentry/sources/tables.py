@@ -149,12 +149,13 @@ def compact(table: StoredTable, location: str) -> StoredTable:
 class JdbcTable:
     """The ``StoredTable`` interface over a database table.
 
-    The database keeps its own constraints; appends skip keys already in the
-    table, which also makes a replayed batch harmless.  Reads split the key
-    range over ``num_partitions`` parallel queries when bounds are given.
+    A database row doesn't tell which batch wrote it, so each batch's keys are kept
+    under ``batches`` (shared storage) before its rows are written.  A replayed batch
+    thus knows the rows of its earlier attempt, and writes only those still missing.
+    Reads split the key range over ``num_partitions`` parallel queries when bounds are given.
     """
 
-    def __init__(self, spark: SparkSession, name: str, url: str, properties: dict,
+    def __init__(self, spark: SparkSession, name: str, url: str, properties: dict, batches: str,
                  table: str | None = None, schema: T.StructType | None = None,
                  key: str = "transaction_id", num_partitions: int = 1,
                  partition_column: str | None = None, lower: object = None, upper: object = None,
@@ -164,10 +165,11 @@ class JdbcTable:
         self.table = table or name
         self.schema = schema if schema is not None else table_schema(name)
         self.key = [key]
+        self.batches = StoredTable(spark, f"{name}-batches", batches, schema=T.StructType([self.schema[key]]), key=key)
         self.num_partitions, self.partition_column = num_partitions, partition_column
         self.lower, self.upper, self.batchsize = lower, upper, batchsize
 
-    def read(self, exclude_batch: str | None = None) -> DataFrame:
+    def _load(self) -> DataFrame:
         reader = self.spark.read.format("jdbc").option("url", self.url).option("dbtable", self.table)
         for k, v in self.properties.items():
             reader = reader.option(k, v)
@@ -175,21 +177,35 @@ class JdbcTable:
             reader = (reader.option("partitionColumn", self.partition_column)
                       .option("lowerBound", str(self.lower)).option("upperBound", str(self.upper))
                       .option("numPartitions", str(self.num_partitions)))
-        df = reader.load()
+        return reader.load()
+
+    def _save(self, rows: DataFrame) -> None:
+        rows.write.mode("append").option("batchsize", str(self.batchsize)).jdbc(self.url, self.table, properties=self.properties)
+
+    def _conform(self, df: DataFrame) -> DataFrame:
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
 
-    def keys(self, exclude_batch: str | None = None) -> DataFrame:
-        return self.read().select(*self.key)
+    def read(self, exclude_batch: str | None = None) -> DataFrame:
+        """The whole table, on request without what one batch wrote."""
+        rows = self._conform(self._load())
+        return rows if exclude_batch is None else rows.join(self.batches.appended(only_batch=exclude_batch), self.key, "left_anti")
+
+    def appended(self, only_batch: str) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self.read().join(self.batches.appended(only_batch=only_batch), self.key, "left_semi")
+
+    def keys(self, exclude_batch: str | None = None, since=None, time_column: str = "transaction_timestamp") -> DataFrame:
+        """Stored keys, as in ``StoredTable.keys``."""
+        rows = self.read(exclude_batch)
+        return (rows if since is None else rows.where(F.col(time_column) >= F.lit(since))).select(*self.key)
 
     def append(self, rows: DataFrame, batch: str, count: bool = False) -> int | None:
-        rows = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        rows = rows.join(self.keys(), self.key, "left_anti").persist()
+        """Write a batch's rows whose keys the table doesn't have; with ``count``, returns their number."""
+        rows = self._conform(rows).join(self.keys(), self.key, "left_anti").persist()
         try:
-            n = rows.count()
-            if n:
-                rows.write.mode("append").option("batchsize", str(self.batchsize)).jdbc(
-                    self.url, self.table, properties=self.properties)
-            return n
+            self.batches.append(rows.select(*self.key), batch)
+            self._save(rows)
+            return rows.count() if count else None
         finally:
             rows.unpersist()
 

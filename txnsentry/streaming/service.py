@@ -135,6 +135,24 @@ def _spool(name: str, table: StoredTable, rows: DataFrame, batch_key: str, table
     return spool_table(name, table, tables).append(rows, batch_key, count=True)
 
 
+def recover_spooled(tables: ServiceTables) -> None:
+    """Write the rows of failed writes to the tables they were meant for, as they were spooled.
+
+    Rows whose key is stored by now are skipped, so another writer's row stays, and
+    recovering again, or after a stop partway, adds only what is missing.  An anomaly
+    follows only a stored, flagged transaction with the same values.
+    """
+    held = spool_table(TRANSACTIONS_TABLE, tables.transactions, tables).read()
+    tables.transactions.append(held.join(tables.transactions.keys(), tables.transactions.key, "left_anti"), "recovered")
+    flagged = tables.transactions.read().where("is_anomalous = 1")
+    held = spool_table(ANOMALIES_TABLE, tables.anomalies, tables).read().join(
+        flagged, ["transaction_id", "user_id", "amount", "transaction_timestamp"], "left_semi")
+    tables.anomalies.append(held.join(tables.anomalies.keys(), tables.anomalies.key, "left_anti"), "recovered")
+    if tables.outcomes is not None:
+        held = spool_table("outcomes", tables.outcomes, tables).read()
+        tables.outcomes.append(held.join(tables.outcomes.keys(), tables.outcomes.key, "left_anti"), "recovered")
+
+
 def _write(name: str, table: StoredTable, rows: DataFrame, batch_key: str, tables: ServiceTables | None,
            on_error: str, hooks: Hooks | None) -> bool:
     """Append rows; on failure raise, or spool them and log the error. True when written."""
