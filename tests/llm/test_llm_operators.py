@@ -196,6 +196,15 @@ def test_near_duplicates_against_all_pairs(spark):
     assert signature_forest.group_near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_near_duplicates_in_a_crowd_of_similar_texts(spark):
+    # Forms with 87 common words and 13 of their own are 0.77 alike; each of the last 40 has one partner, at 0.802.
+    form = [f"w{i}" for i in range(87)]
+    texts = [(i, " ".join([*form, *(f"own{i}x{k}" for k in range(13))])) for i in range(1500)]
+    partners = [(2000 + i, " ".join([*form, *(f"own{i}x{k}" for k in range(2)), *(f"new{i}x{k}" for k in range(11))])) for i in range(0, 1500, 38)]
+    rows = signature_forest.group_near_duplicates(documents(spark, texts + partners), shingle=1).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i - 2000 if i >= 2000 else i for i, _ in texts + partners}
+
+
 def test_components_of_chains_and_stars(spark):
     chain = [(i, i + 1) for i in range(100, 160)]
     star = [(5, i) for i in range(6, 40)]
