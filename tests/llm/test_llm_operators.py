@@ -142,6 +142,13 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert template_leaks.find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_leaks_whose_sentences_open_with_another_name(spark):
+    item = "Alice has 12 apples and buys 5 more at the market. Alice then gives 4 apples to Bob. How many apples are left?"
+    docs = documents(spark, [(1, item.replace("Alice", "Carol")), (2, item.lower().replace("bob", "Bob")), (3, "Alice has 12 apples. How many apples are left?")])
+    found = template_leaks.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id: r.coverage for r in found} == {1: 1.0, 2: 1.0}
+
+
 def test_private_spans(spark):
     # Made-up personal data.
     secret = "9f8e7d6c5b4a39281706f5e4d3c2b1a0ff"

@@ -22,13 +22,17 @@ _NUMBER, _UNIT, _NAME = "①", "②", "③"
 _UNITS = "mm|cm|m|km|g|kg|t|ml|l|s|min|h|inches|feet|miles|pounds|ounces|metres|meters|litres|liters|grams|hours|minutes|seconds|days|dollars|euros"
 
 
-def tagged_words(text: F.Column) -> F.Column:
+#: Where names are looked for: inside sentences, or wherever a word has a capital.
+_INSIDE, _ANYWHERE = r"(?<=[\p{Ll},;] )", r"(?<![\p{L}\p{N}])"
+
+
+def tagged_words(text: F.Column, names: str = _INSIDE) -> F.Column:
     """Lower-cased words without punctuation; a tag leads each number, unit and name, and its value follows.
 
-    A name is a capitalised word inside a sentence, a unit one of a list after a number.
+    A name is a capitalised word where ``names`` matches, a unit one of a list after a number.
     """
     text = F.coalesce(text, F.lit(""))
-    text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+", f"{_NAME}$0")
+    text = F.regexp_replace(text, rf"{names}\p{{Lu}}\p{{Ll}}+", f"{_NAME}$0")
     text = F.regexp_replace(text, r"\p{Nd}+(?:[.,]\p{Nd}+)*", f" {_NUMBER}$0 ")
     text = F.regexp_replace(text, rf"({_NUMBER}\S+\s+)({_UNITS})\b", f"$1{_UNIT}$2")
     text = F.regexp_replace(text, r"(?<=\p{Nd})[.,](?=\p{Nd})", "_")
@@ -42,11 +46,18 @@ def template(words: F.Column) -> F.Column:
 
 
 def template_windows(texts: DataFrame, key: str, lengths: list[int]) -> DataFrame:
-    """``key``, ``place`` and ``window`` hash of each run of template words of the given lengths."""
-    words = texts.select(key, template(tagged_words(F.col("text"))).alias("words"))
-    hashes = [F.expr(f"CASE WHEN size(words) >= {n} THEN transform(sequence(1, size(words) - {n - 1}), "
-                     f"i -> xxhash64(slice(words, i, {n}))) END") for n in lengths]
-    runs = [words.select(key, F.posexplode(h).alias("place", "window")) for h in hashes]
+    """``key``, ``place`` and ``window`` hash of each run of template words of the given lengths.
+
+    The word that opens a sentence may be a name or not, so each run is hashed in two
+    readings: with such words as they are, and with every capitalised word as a name.
+    """
+    words = texts.select(key, *(template(tagged_words(F.col("text"), n)).alias(c) for n, c in ((_INSIDE, "words"), (_ANYWHERE, "named"))))
+    runs = []
+    for n in lengths:
+        hashes = F.expr(f"CASE WHEN size(words) >= {n} THEN concat(" + ", ".join(
+            f"transform(sequence(1, size(words) - {n - 1}), i -> xxhash64(slice({c}, i, {n})))" for c in ("words", "named")) + ") END")
+        both = words.select(key, (F.size("words") - (n - 1)).alias("places"), F.posexplode(hashes).alias("place", "window"))
+        runs.append(both.select(key, F.expr("place % places").alias("place"), "window"))
     for other in runs[1:]:
         runs[0] = runs[0].unionByName(other)
     return runs[0]
@@ -68,12 +79,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, cove
     for other in parts[1:]:
         parts[0] = parts[0].unionByName(other)
     wanted = parts[0].withColumnRenamed("place", "item_place").checkpoint()
-    totals = wanted.groupBy("item_id").agg(F.countDistinct("window").alias("total"))
+    totals = wanted.groupBy("item_id").agg(F.countDistinct("item_place").alias("total"))
 
     texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     near = F.broadcast(wanted) if wanted.count() <= BROADCAST_WINDOWS else wanted
     found = (template_windows(texts, "doc_id", lengths).join(near, "window").groupBy("doc_id", "item_id")
-             .agg(F.countDistinct("window").alias("hits"), F.mode(F.col("place") - F.col("item_place"), True).alias("shift")))
+             .agg(F.countDistinct("item_place").alias("hits"), F.mode(F.col("place") - F.col("item_place"), True).alias("shift")))
     enough = (found.join(totals, "item_id").withColumn("coverage", F.col("hits") / F.col("total"))
               .where(F.col("coverage") >= coverage).checkpoint())
 
