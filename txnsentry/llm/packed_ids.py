@@ -92,8 +92,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     """Encodes every whole text and writes the ids to ``folder`` in ascending order of ``doc_id``.
 
     Each document's ids end with ``end_id``; null and empty texts have no other id.
-    Rows without a ``doc_id`` come first, and rows that share one are ordered by
-    their text.  Other columns are ignored.  ``vocabulary`` is a file the calling
+    Rows without a ``doc_id`` come first, and rows that share one are ordered by a
+    hash of their text.  Other columns are ignored.  ``vocabulary`` is a file the calling
     machine can read; Spark sends it to the executors.
     """
     docs.sparkSession.sparkContext.addFile(vocabulary)
