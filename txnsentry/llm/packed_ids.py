@@ -18,7 +18,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txnsentry.llm.byte_codes import TextCoder
+from txnsentry.llm.byte_codes import text_coder
 from txnsentry.llm.words import slices
 from txnsentry.session import new_run_dir
 
@@ -100,7 +100,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     name, end = os.path.basename(vocabulary), np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, shard, place = TextCoder(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
+        coder, shard, place = text_coder(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
         for part in slices(batches, limit=BLOCK_BYTES):
             codes = [ids + end for ids in coder.encode(part.column("text").to_pylist())]
             ids = np.frombuffer(b"".join(codes), "<u4")

@@ -31,8 +31,9 @@ BITMAP_BITS = 26
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[[0x20, 0x09]] = 1
 _KINDS[np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)] = 2
-_RELATION = "place array<int>, phrase array<long>, word array<long>, groups array<struct<phrase:long,start:long,word:long,n:long>>"
-_GROUP = pa.struct([("phrase", pa.int64()), ("start", pa.int64()), ("word", pa.int64()), ("n", pa.int64())])
+#: A row is a stretch of places: their distances, which of the row's different phrases stands there, and those phrases.
+_RELATION = "place binary, which binary, start binary, word binary, n binary"
+_GROUPS = "phrase long, start long, word long, n long"
 
 
 def words_with_places(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -48,15 +49,18 @@ def words_with_places(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pa.Array.from_buffers(pa.large_string(), len(opens), [None, pa.py_buffer(bounds), pa.py_buffer(raw[inside])]), places.astype(np.int32)
 
 
-def _counted(phrase: np.ndarray, start: np.ndarray, word: np.ndarray) -> pa.Array:
-    """Each phrase with its first words' and last word's numbers, and how often it occurs."""
-    _, first, n = np.unique(phrase, return_index=True, return_counts=True)
-    return pa.StructArray.from_arrays([pa.array(c) for c in (phrase[first], start[first], word[first], n)], fields=list(_GROUP))
+def _number(start: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The number of a phrase, from those of its first words and its last word."""
+    return mix(mix(start.view(np.uint64)) + word.view(np.uint64)).view(np.int64)
 
 
-def _row(place: np.ndarray, phrase: np.ndarray, start: np.ndarray, word: np.ndarray) -> list[pa.Array]:
-    one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
-    return [one(pa.array(place)), one(pa.array(phrase)), one(pa.array(word)), one(_counted(phrase, start, word))]
+def _columns(place: np.ndarray, which: np.ndarray, *groups: np.ndarray | None) -> list[pa.Array]:
+    values = [np.diff(place, prepend=np.int32(0)), which.astype(np.int32), *groups]
+    return [pa.array([None if v is None else v.tobytes()], pa.binary()) for v in values]
+
+
+def _read(column: pa.Array, row: int, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(column[row].as_buffer(), kind)
 
 
 def _word_relation(docs: DataFrame, lang: str) -> DataFrame:
@@ -68,16 +72,44 @@ def _word_relation(docs: DataFrame, lang: str) -> DataFrame:
                 words, places = words_with_places(part.column("text").filter(pc.equal(part.column("lang"), own)))
                 if not len(words):
                     continue
+                coded = words.dictionary_encode()
+                which, spelt = coded.indices.to_numpy(), coded.dictionary
                 # The language is part of a word's number, so phrases of two languages never meet.
-                numbers = hash_words(words, xxhash.xxh32_intdigest(own.as_py())).view(np.int64)
-                _, first = np.unique(numbers, return_index=True)
-                spelt = pa.StructArray.from_arrays([pa.array(numbers[first]), words.take(pa.array(first)).cast(pa.string())], ["word", "spelling"])
-                yield pa.RecordBatch.from_arrays([pa.array([own.as_py()]), pa.ListArray.from_arrays(pa.array([0, len(first)], pa.int32()), spelt),
-                                                  *_row(places, numbers, np.zeros_like(numbers), numbers)],
-                                                 ["lang", "spelt", "place", "phrase", "word", "groups"])
+                numbers = hash_words(spelt, xxhash.xxh32_intdigest(own.as_py())).view(np.int64)
+                spellings = pa.ListArray.from_arrays(pa.array([0, len(spelt)], pa.int32()), spelt.cast(pa.string()))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([own.as_py()]), spellings, *_columns(places, which, None, numbers, np.bincount(which))],
+                    ["lang", "spelling", "place", "which", "start", "word", "n"])
 
     texts = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")).alias("lang"), "text")
-    return texts.mapInArrow(split, "lang string, spelt array<struct<word:long,spelling:string>>, " + _RELATION)
+    return texts.mapInArrow(split, "lang string, spelling array<string>, " + _RELATION)
+
+
+def _frequent_words(relation: DataFrame, least: int) -> DataFrame:
+    """``lang, text, phrase, a`` for each word with enough occurrences."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                spelt, phrase, n = batch.column(1)[i].values, _read(batch.column(2), i), _read(batch.column(3), i)
+                yield pa.RecordBatch.from_arrays([pa.array([batch.column(0)[i].as_py()] * len(n), pa.string()), spelt, pa.array(phrase), pa.array(n)],
+                                                 ["lang", "text", "phrase", "n"])
+
+    words = relation.select("lang", "spelling", "word", "n").mapInArrow(listed, "lang string, text string, phrase long, n long")
+    return words.groupBy("lang", "text", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+
+
+def _frequent_groups(relation: DataFrame, least: int) -> DataFrame:
+    """``phrase, start, word, a`` for each phrase of several words with enough occurrences."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                start, word, n = (_read(c, i) for c in batch.columns)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (_number(start, word), start, word, n)], ["phrase", "start", "word", "n"])
+
+    groups = relation.select("start", "word", "n").mapInArrow(listed, _GROUPS).groupBy("phrase", "start", "word")
+    return groups.agg(F.sum("n").alias("a")).where(F.col("a") >= least)
 
 
 def _bitmap(frequent: DataFrame) -> np.ndarray:
@@ -97,21 +129,20 @@ def _longer(relation: DataFrame, frequent: DataFrame) -> DataFrame:
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                place, phrase, word = (c[i].values.to_numpy() for c in batch.columns)
+                place, which = np.cumsum(_read(batch.column(0), i, np.int32), dtype=np.int32), _read(batch.column(1), i, np.int32)
+                word = _read(batch.column(3), i)
+                phrase = _number(_read(batch.column(2), i), word) if batch.column(2)[i].is_valid else word
                 slot = phrase.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
-                kept = shared.value[slot >> np.uint64(5)] >> (slot & np.uint64(31)).astype("<u4") & 1 > 0
-                place, phrase, word = place[kept], phrase[kept], word[kept]
+                often = shared.value[slot >> np.uint64(5)] >> (slot & np.uint64(31)).astype("<u4") & 1 > 0
+                kept = often[which]
+                place, which = place[kept], which[kept].astype(np.int64)
                 left = np.flatnonzero(place[1:] == place[:-1] + 1)
-                start, last = phrase[left], word[left + 1]
-                longer = mix(mix(start.view(np.uint64)) + last.view(np.uint64)).view(np.int64)
-                yield pa.RecordBatch.from_arrays(_row(place[left], longer, start, last), ["place", "phrase", "word", "groups"])
-
-    return relation.select("place", "phrase", "word").mapInArrow(join, _RELATION)
-
+                pairs, which, n = np.unique(which[left] * len(word) + which[left + 1], return_inverse=True, return_counts=True)
+                if len(left):
+                    first, last = np.divmod(pairs, len(word))
+                    yield pa.RecordBatch.from_arrays(_columns(place[left], which, phrase[first], word[last], n), ["place", "which", "start", "word", "n"])
 
-def _frequent(relation: DataFrame, least: int) -> DataFrame:
-    groups = relation.select(F.explode("groups").alias("g")).groupBy("g.phrase", "g.start", "g.word")
-    return groups.agg(F.sum("g.n").alias("a")).where(F.col("a") >= least)
+    return relation.select("place", "which", "start", "word").mapInArrow(join, _RELATION)
 
 
 def frequent_phrases(docs: DataFrame, folder: str, longest: int = LONGEST, least: int = LEAST, lang: str = "lang") -> tuple[DataFrame, DataFrame]:
@@ -121,19 +152,19 @@ def frequent_phrases(docs: DataFrame, folder: str, longest: int = LONGEST, least
     The relations are written to ``folder``.
     """
     spark = docs.sparkSession
-    _word_relation(docs, lang).write.parquet(f"{folder}/1")
-    relation = first = spark.read.parquet(f"{folder}/1")
-    totals = first.groupBy("lang").agg(F.sum(F.size("place").cast("long")).alias("n"))
-    frequent = _frequent(first, least).checkpoint()
-    spelt = first.select("lang", F.explode("spelt").alias("s")).select("lang", "s.*").join(frequent.select("word"), "word", "left_semi").distinct().checkpoint()
-    found = [frequent.join(spelt, "word").select("phrase", "lang", F.lit(1).alias("words"), F.col("spelling").alias("text"), "a")]
+    _word_relation(docs, lang).write.option("compression", "zstd").parquet(f"{folder}/1")
+    relation = spark.read.parquet(f"{folder}/1")
+    totals = relation.groupBy("lang").agg(F.sum(F.octet_length("which") / 4).cast("long").alias("n"))
+    frequent = words = _frequent_words(relation, least).checkpoint()
+    found = [words.withColumn("words", F.lit(1))]
     for length in range(2, longest + 1):
-        _longer(relation, frequent).write.parquet(f"{folder}/{length}")
+        _longer(relation, frequent).write.option("compression", "zstd").parquet(f"{folder}/{length}")
         relation = spark.read.parquet(f"{folder}/{length}")
-        frequent = _frequent(relation, least).checkpoint()
-        begun = found[-1].select(F.col("phrase").alias("start"), "lang", F.col("text").alias("begin"))
-        found.append(frequent.join(begun, "start").join(spelt.select("word", "spelling"), "word")
-                     .select("phrase", "lang", F.lit(length).alias("words"), F.concat_ws(" ", "begin", "spelling").alias("text"), "a").checkpoint())
+        frequent = _frequent_groups(relation, least).checkpoint()
+        begun = found[-1].select(F.col("phrase").alias("start"), "lang", F.col("text").alias("begun"))
+        ending = words.select(F.col("phrase").alias("word"), F.col("text").alias("ending"))
+        found.append(frequent.join(begun, "start").join(ending, "word")
+                     .select("lang", F.concat_ws(" ", "begun", "ending").alias("text"), "phrase", "a", F.lit(length).alias("words")).checkpoint())
     return reduce(DataFrame.unionByName, found).select("lang", "words", F.col("text").alias("phrase"), "a"), totals
 
 

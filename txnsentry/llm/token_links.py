@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 from typing import NamedTuple
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from txnsentry.llm.byte_codes import TextCoder, stretches
+from txnsentry.llm.byte_codes import stretches, text_coder
 from txnsentry.llm.subword import byte_symbols
 from txnsentry.llm.words import slices
 
@@ -31,6 +32,8 @@ PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: At most so many id pairs are sent to all executors; counts of rarer pairs are joined.
 COMMON_PAIRS = 1 << 22
 _SHIFT = 32
+#: Bytes of text whose matrices are built at once, unless a single text is longer.
+SLICE_BYTES = 1 << 20
 
 
 class Sparse(NamedTuple):
@@ -90,7 +93,7 @@ class PairedCoders:
     """Both tokenizers, and the bytes that each of their ids stands for."""
 
     def __init__(self, byte_vocabulary: str, piece_vocabulary: str):
-        self.coder = TextCoder(byte_vocabulary, plain=True)
+        self.coder = text_coder(byte_vocabulary, plain=True)
         self.pieces = SentencePieceProcessor(model_file=piece_vocabulary)
         value = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
         strings = map(self.coder.library.id_to_token, range(self.coder.library.get_vocab_size()))
@@ -135,9 +138,15 @@ class PairedCoders:
                       np.concatenate([[0], np.cumsum(n_links)]), a[links.rows()] << _SHIFT | b[links.columns])
 
 
+@lru_cache(maxsize=1)
+def paired_coders(byte_vocabulary: str, piece_vocabulary: str) -> PairedCoders:
+    """Coders that later tasks of the same worker use too."""
+    return PairedCoders(byte_vocabulary, piece_vocabulary)
+
+
 def _linked_parts(coders: PairedCoders, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, Linked]]:
     """Slices of texts with the bounds and numbers of each text's stretches; texts without tokens have none."""
-    for part in slices(batches):
+    for part in slices(batches, limit=SLICE_BYTES):
         split = [stretches(t) if t else [] for t in part.column("text").to_pylist()]
         different = {s: i for i, s in enumerate(dict.fromkeys(chain.from_iterable(split)))}
         linked = coders.link(list(different))
@@ -157,7 +166,7 @@ def count_pairs(docs: DataFrame, coders: list[str]) -> DataFrame:
     """``pair`` (both ids in one number), ``n``: its links in all texts, and ``best``: whether no pair with that second id has more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, own, linked in _linked_parts(PairedCoders(*map(SparkFiles.get, coders)), batches):
+        for _, _, own, linked in _linked_parts(paired_coders(*map(SparkFiles.get, coders)), batches):
             used = np.repeat(np.bincount(own, minlength=len(linked.whole)), np.diff(linked.link_bounds))
             order = np.argsort(linked.pairs, kind="stable")
             pairs = linked.pairs[order]
@@ -197,7 +206,7 @@ def align_texts(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, sh
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = shared.value
         known, n, best = (np.append(x, -1) for x in (known, n, best))
-        for part, bounds, own, linked in _linked_parts(PairedCoders(*map(SparkFiles.get, coders)), batches):
+        for part, bounds, own, linked in _linked_parts(paired_coders(*map(SparkFiles.get, coders)), batches):
             at = np.searchsorted(known[:-1], linked.pairs)
             found = known[at] == linked.pairs
             sums = [np.diff(np.concatenate([[0], np.cumsum(np.where(found, x[at], 0))])[linked.link_bounds]) for x in (best, n)]
