@@ -29,13 +29,13 @@ def documents(spark, texts):
 
 
 @pytest.mark.parametrize("plain", [False, True])
-def test_stretches_encode_like_whole_texts(plain):
+def test_codes_equal_the_library(plain):
     library = Tokenizer.from_file(BYTE_FILE)
     library.encode_special_tokens = plain
     pick = random.Random(3)
     texts = ODD + ["".join(pick.choice([" ", "  ", "\n", " a", "b", "'s", "1", "é", "<|endoftext|>", ".", "\x1c", "　"]) for _ in range(pick.randrange(30))) for _ in range(500)]
-    coded = byte_codes.TextCoder(BYTE_FILE, plain).encode(texts)
-    assert [np.frombuffer(c, "<u4").tolist() for c in coded] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
+    coder = byte_codes.TextCoder(BYTE_FILE, plain)
+    assert [coder.encode(t).tolist() for t in texts] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
 @settings(max_examples=200, deadline=None)

@@ -1,78 +1,47 @@
-"""Byte-level codes of whole texts by the ``tokenizers`` library, which sees each different word once.
+"""Byte-level codes of whole texts for a vocabulary file of the ``tokenizers`` library.
 
-The vocabulary's split pattern always starts a new token at a single space between
-two visible characters, so the stretches between such spaces are encoded apart and
-joined.  A worker keeps the codes of the stretches it has met; those not used since
-the last time go when there are too many.
+``tiktoken`` encodes with the file's own symbols and gives the same ids several times
+as fast, provided that the file ranks merges by id, as this kind does.
 """
 
 from __future__ import annotations
 
-import os
-import re
-from array import array
 from functools import lru_cache
 
+import numpy as np
+import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Single spaces between visible characters.
-_JOINTS = re.compile(r"(?<=\S) (?=\S)")
-#: Texts without such a place, at their start or inside, can be split at every space.
-_WIDE = re.compile(r" (?:\s|$)")
-_MARKS = ",.;:!?"
-KEPT_STRETCHES = 120_000
+from txnsentry.llm.subword import byte_symbols
 
-
-def stretches(text: str) -> list[str]:
-    """The parts of a text between single spaces; joined with a space they are the text."""
-    return _JOINTS.split(text) if text[:1] == " " or _WIDE.search(text) else text.split(" ")
+#: How the byte-level pre-tokenizer splits texts.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class TextCoder:
     """Encodes texts as the library does with ``vocabulary``; the texts' control strings are plain text if ``plain``."""
 
     def __init__(self, vocabulary: str, plain: bool = False):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-        self.library = Tokenizer.from_file(vocabulary)
-        split = self.library.pre_tokenizer
-        if self.library.normalizer or not isinstance(split, pre_tokenizers.ByteLevel) or split.add_prefix_space or not split.use_regex:
-            raise ValueError(f"{vocabulary} doesn't split texts at single spaces")
-        self.library.no_truncation()
-        self.library.no_padding()
-        self.library.encode_special_tokens = plain
-        self._kept: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def _codes(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, new: set[str]) -> None:
-        """Codes of new stretches; punctuation at their end is always a token of its own, so most differ less than they seem."""
-        parts = {s: (stem, s[len(stem) :]) if (stem := s.rstrip(_MARKS)) and stem[-1].isascii() and stem[-1].isalnum() else (s, "") for s in new}
-        stems = list({stem for stem, _ in parts.values()} - self._kept.keys())
-        self._kept.update(zip(stems, self._codes([f" {s}" for s in stems])))
-        tails = list({tail for _, tail in parts.values()})
-        ends = dict(zip(tails, self._codes(tails)))
-        self._kept.update({s: self._kept[stem] + ends[tail] for s, (stem, tail) in parts.items() if tail})
-
-    def encode_spaced(self, parts: list[list[str]]) -> list[bytes]:
-        """The ids, as little-endian 32-bit numbers, of each list of stretches with a space before every one of them."""
-        if len(self._kept) > KEPT_STRETCHES:
-            self._older, self._kept = self._kept, {}
-        new = set().union(*parts) - self._kept.keys()
-        known = new & self._older.keys()
-        self._kept.update(zip(known, map(self._older.__getitem__, known)))
-        self._learn(new - known)
-        return [b"".join(map(self._kept.__getitem__, p)) for p in parts]
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers; null counts as empty."""
-        parts = [stretches(t or "") for t in texts]
-        opening = self._codes([p[0] for p in parts])
-        return [first + rest for first, rest in zip(opening, self.encode_spaced([p[1:] for p in parts]))]
+        library = Tokenizer.from_file(vocabulary)
+        split = library.pre_tokenizer
+        if library.normalizer or not isinstance(split, pre_tokenizers.ByteLevel) or split.add_prefix_space or not split.use_regex:
+            raise ValueError(f"{vocabulary} is no plain byte-level vocabulary")
+        value = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
+        controls = {token.content: i for i, token in library.get_added_tokens_decoder().items()}
+        ranks = {bytes(map(value.__getitem__, s)): i for s, i in library.get_vocab(with_added_tokens=False).items() if s not in controls}
+        self.coder = tiktoken.Encoding(vocabulary, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=controls)
+        self.allowed = set() if plain else set(controls)
+        #: The bytes of each id.
+        self.strings = [b""] * self.coder.n_vocab
+        for string, i in [*ranks.items(), *((s.encode(), i) for s, i in controls.items())]:
+            self.strings[i] = string
+
+    def encode(self, text: str | None) -> np.ndarray:
+        """The text's ids; null counts as empty."""
+        return np.asarray(self.coder.encode_to_numpy(text or "", allowed_special=self.allowed, disallowed_special=()), "<u4")
 
 
 @lru_cache(maxsize=2)
 def text_coder(vocabulary: str, plain: bool = False) -> TextCoder:
-    """A coder that later tasks of the same worker use too, with the codes it has met."""
+    """A coder that later tasks of the same worker use too."""
     return TextCoder(vocabulary, plain)

@@ -97,17 +97,17 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     machine can read; Spark sends it to the executors.
     """
     docs.sparkSession.sparkContext.addFile(vocabulary)
-    name, end = os.path.basename(vocabulary), np.array([end_id], "<u4").tobytes()
+    name, end = os.path.basename(vocabulary), np.array([end_id], "<u4")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder, shard, place = text_coder(SparkFiles.get(name)), TaskContext.get().partitionId(), 0
         for part in slices(batches, limit=BLOCK_BYTES):
-            codes = [ids + end for ids in coder.encode(part.column("text").to_pylist())]
-            ids = np.frombuffer(b"".join(codes), "<u4")
+            codes = [x for text in part.column("text").to_pylist() for x in (coder.encode(text), end)]
+            ids = np.concatenate(codes)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([shard], pa.int32()), pa.array([place], pa.int64()), pa.array([len(ids)], pa.int64()),
                  pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column(0)),
-                 pa.array([[len(c) // 4 for c in codes]], pa.list_(pa.int64())), pa.array([pack(ids).astype("<u8").tobytes()], pa.binary())],
+                 pa.array([[len(c) + 1 for c in codes[::2]]], pa.list_(pa.int64())), pa.array([pack(ids).astype("<u8").tobytes()], pa.binary())],
                 ["shard", "place", "n_ids", "doc_ids", "lengths", "words"])
             place += len(ids)
 

@@ -2,8 +2,8 @@
 
 Occurrences are stored relations, sorted by place: one of words, then one for each
 length.  A phrase of one more word is two occurrences at adjacent places, so a
-relation is merge-joined with itself, once places whose phrase is too rare have
-gone.  Which phrases are frequent reaches the tasks as a bitmap of fixed size; the few
+relation is merge-joined with itself, counted, and stored without places whose phrase
+is too rare.  Which phrases are frequent reaches the tasks as a bitmap of fixed size; the few
 rare ones that it lets through are dropped when the next length is counted.
 """
 
@@ -33,7 +33,6 @@ _KINDS[[0x20, 0x09]] = 1
 _KINDS[np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)] = 2
 #: A row is a stretch of places: their distances, which of the row's different phrases stands there, and those phrases.
 _RELATION = "place binary, which binary, start binary, word binary, n binary"
-_GROUPS = "phrase long, start long, word long, n long"
 
 
 def words_with_places(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -99,19 +98,6 @@ def _frequent_words(relation: DataFrame, least: int) -> DataFrame:
     return words.groupBy("lang", "text", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
 
 
-def _frequent_groups(relation: DataFrame, least: int) -> DataFrame:
-    """``phrase, start, word, a`` for each phrase of several words with enough occurrences."""
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                start, word, n = (_read(c, i) for c in batch.columns)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (_number(start, word), start, word, n)], ["phrase", "start", "word", "n"])
-
-    groups = relation.select("start", "word", "n").mapInArrow(listed, _GROUPS).groupBy("phrase", "start", "word")
-    return groups.agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-
-
 def _bitmap(frequent: DataFrame) -> np.ndarray:
     """Bits set at the leading BITMAP_BITS bits of the frequent phrases' numbers."""
     slot = F.shiftrightunsigned("phrase", 64 - BITMAP_BITS)
@@ -122,27 +108,72 @@ def _bitmap(frequent: DataFrame) -> np.ndarray:
     return bits
 
 
-def _longer(relation: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Occurrences of phrases with one more word, both of whose shorter parts are frequent."""
+def _marked(bits: np.ndarray, phrase: np.ndarray) -> np.ndarray:
+    slot = phrase.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
+    return bits[slot >> np.uint64(5)] >> (slot & np.uint64(31)).astype("<u4") & 1 > 0
+
+
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Merge-joins each stretch with itself at adjacent places: place, which phrase, and the different phrases."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            place, which = np.cumsum(_read(batch.column(0), i, np.int32), dtype=np.int32), _read(batch.column(1), i, np.int32).astype(np.int64)
+            word = _read(batch.column(3), i)
+            phrase = _number(_read(batch.column(2), i), word) if batch.column(2)[i].is_valid else word
+            left = np.flatnonzero(place[1:] == place[:-1] + 1)
+            pairs, which, n = np.unique(which[left] * len(word) + which[left + 1], return_inverse=True, return_counts=True)
+            if len(left):
+                first, last = np.divmod(pairs, len(word))
+                yield place[left], which, phrase[first], word[last], n
+
+
+def _kept(relation: DataFrame, frequent: DataFrame, longer: bool) -> DataFrame:
+    """The relation, or that of phrases with one more word, without places whose phrase is rare."""
     shared = relation.sparkSession.sparkContext.broadcast(_bitmap(frequent))
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, which, start, word, n in _joined(batches) if longer else _words_of(batches):
+            often = _marked(shared.value, word if start is None else _number(start, word))
+            new, at = np.cumsum(often) - 1, often[which]
+            if at.any():
+                yield pa.RecordBatch.from_arrays(_columns(place[at], new[which[at]], None if start is None else start[often], word[often], n[often]),
+                                                 ["place", "which", "start", "word", "n"])
+
+    return relation.select("place", "which", "start", "word", "n").mapInArrow(keep, _RELATION)
+
+
+def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray | None, ...]]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield np.cumsum(_read(batch.column(0), i, np.int32), dtype=np.int32), _read(batch.column(1), i, np.int32), None, _read(batch.column(3), i), _read(batch.column(4), i)
+
+
+def _frequent_longer(relation: DataFrame, least: int) -> DataFrame:
+    """``phrase, a`` for each phrase of one more word with enough occurrences."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, _, start, word, n in _joined(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(_number(start, word)), pa.array(n)], ["phrase", "n"])
+
+    counts = relation.select("place", "which", "start", "word").mapInArrow(listed, "phrase long, n long").groupBy("phrase")
+    return counts.agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+
+
+def _parts(relation: DataFrame) -> DataFrame:
+    """``phrase, start, word``: of what each phrase of the relation is made."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                place, which = np.cumsum(_read(batch.column(0), i, np.int32), dtype=np.int32), _read(batch.column(1), i, np.int32)
-                word = _read(batch.column(3), i)
-                phrase = _number(_read(batch.column(2), i), word) if batch.column(2)[i].is_valid else word
-                slot = phrase.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
-                often = shared.value[slot >> np.uint64(5)] >> (slot & np.uint64(31)).astype("<u4") & 1 > 0
-                kept = often[which]
-                place, which = place[kept], which[kept].astype(np.int64)
-                left = np.flatnonzero(place[1:] == place[:-1] + 1)
-                pairs, which, n = np.unique(which[left] * len(word) + which[left + 1], return_inverse=True, return_counts=True)
-                if len(left):
-                    first, last = np.divmod(pairs, len(word))
-                    yield pa.RecordBatch.from_arrays(_columns(place[left], which, phrase[first], word[last], n), ["place", "which", "start", "word", "n"])
-
-    return relation.select("place", "which", "start", "word").mapInArrow(join, _RELATION)
+                start, word = (_read(c, i) for c in batch.columns)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (_number(start, word), start, word)], ["phrase", "start", "word"])
+
+    return relation.select("start", "word").mapInArrow(listed, "phrase long, start long, word long").distinct()
+
+
+def _stored(relation: DataFrame, path: str) -> DataFrame:
+    relation.write.option("compression", "zstd").parquet(path)
+    return relation.sparkSession.read.parquet(path)
 
 
 def frequent_phrases(docs: DataFrame, folder: str, longest: int = LONGEST, least: int = LEAST, lang: str = "lang") -> tuple[DataFrame, DataFrame]:
@@ -151,19 +182,17 @@ def frequent_phrases(docs: DataFrame, folder: str, longest: int = LONGEST, least
     The first has ``lang, words`` (how many), ``phrase`` and ``a``, its occurrences; the second ``lang, n``.
     The relations are written to ``folder``.
     """
-    spark = docs.sparkSession
-    _word_relation(docs, lang).write.option("compression", "zstd").parquet(f"{folder}/1")
-    relation = spark.read.parquet(f"{folder}/1")
+    relation = _stored(_word_relation(docs, lang), f"{folder}/1")
     totals = relation.groupBy("lang").agg(F.sum(F.octet_length("which") / 4).cast("long").alias("n"))
     frequent = words = _frequent_words(relation, least).checkpoint()
     found = [words.withColumn("words", F.lit(1))]
+    relation = _stored(_kept(relation, words, longer=False), f"{folder}/1-frequent")
     for length in range(2, longest + 1):
-        _longer(relation, frequent).write.option("compression", "zstd").parquet(f"{folder}/{length}")
-        relation = spark.read.parquet(f"{folder}/{length}")
-        frequent = _frequent_groups(relation, least).checkpoint()
+        frequent = _frequent_longer(relation, least).checkpoint()
+        relation = _stored(_kept(relation, frequent, longer=True), f"{folder}/{length}")
         begun = found[-1].select(F.col("phrase").alias("start"), "lang", F.col("text").alias("begun"))
         ending = words.select(F.col("phrase").alias("word"), F.col("text").alias("ending"))
-        found.append(frequent.join(begun, "start").join(ending, "word")
+        found.append(frequent.join(_parts(relation), "phrase").join(begun, "start").join(ending, "word")
                      .select("lang", F.concat_ws(" ", "begun", "ending").alias("text"), "phrase", "a", F.lit(length).alias("words")).checkpoint())
     return reduce(DataFrame.unionByName, found).select("lang", "words", F.col("text").alias("phrase"), "a"), totals
 

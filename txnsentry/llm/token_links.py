@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from txnsentry.llm.byte_codes import stretches, text_coder
-from txnsentry.llm.subword import byte_symbols
+from txnsentry.llm.byte_codes import text_coder
 from txnsentry.llm.words import slices
+from txnsentry.session import new_run_dir
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -80,9 +79,8 @@ def multiply(left: Sparse, right: Sparse, width: int) -> Sparse:
 
 
 class Linked(NamedTuple):
-    """Different stretches of text with their tokens, groups and links, all counted by stretch."""
+    """Tokens, groups and links of several texts: counts and groups by text, and the id pairs of all links."""
 
-    whole: np.ndarray
     counts: np.ndarray
     groups: pa.Array
     link_bounds: np.ndarray
@@ -95,29 +93,25 @@ class PairedCoders:
     def __init__(self, byte_vocabulary: str, piece_vocabulary: str):
         self.coder = text_coder(byte_vocabulary, plain=True)
         self.pieces = SentencePieceProcessor(model_file=piece_vocabulary)
-        value = {symbol: byte for byte, symbol in enumerate(byte_symbols())}
-        strings = map(self.coder.library.id_to_token, range(self.coder.library.get_vocab_size()))
-        self.left = [bytes(map(value.__getitem__, s)) if set(s) <= value.keys() else s.encode() for s in strings]
         strings = map(self.pieces.id_to_piece, range(self.pieces.get_piece_size()))
-        self.right = [bytes([int(s[3:5], 16)]) if self.pieces.is_byte(i) else s.replace("▁", " ").encode() for i, s in enumerate(strings)]
-        if any(" " in s.decode(errors="ignore").lstrip(" ") for s in self.right):
-            raise ValueError(f"{piece_vocabulary} has pieces that reach across single spaces")
-        self.left_sizes, self.right_sizes = (np.fromiter(map(len, s), np.int64, len(s)) for s in (self.left, self.right))
-        self.marked = pa.array([f"{i}{end}" for n, ends in ((len(self.left), ",|"), (len(self.right), ",;")) for end in ends for i in range(n)])
-
-    def link(self, texts: list[str]) -> Linked:
-        """Tokens of each stretch of text, with a space before it; none where a tokenizer's tokens don't give it back."""
-        lefts = [np.frombuffer(c, "<u4").tolist() for c in self.coder.encode_spaced([[t] for t in texts])]
-        rights = self.pieces.encode(texts, num_threads=1)
-        whole = np.ones(len(texts), bool)
-        for i, text in enumerate(texts):
+        self.strings = [bytes([int(s[3:5], 16)]) if self.pieces.is_byte(i) else s.replace("▁", " ").encode() for i, s in enumerate(strings)]
+        both = (self.coder.strings, self.strings)
+        self.sizes = [np.fromiter(map(len, s), np.int64, len(s)) for s in both]
+        self.marked = pa.array([f"{i}{end}" for s, ends in zip(both, (",|", ",;")) for end in ends for i in range(len(s))])
+
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Both tokenizers' ids of each text with a space before it; none where they don't give the text back."""
+        for text, pieces in zip(texts, self.pieces.encode([t or "" for t in texts], num_threads=1)):
             raw = f" {text}".encode()
-            if b"".join(map(self.right.__getitem__, rights[i])) != raw or b"".join(map(self.left.__getitem__, lefts[i])) != raw:
-                whole[i], lefts[i], rights[i] = False, [], []
-        n_left, n_right = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (lefts, rights))
-        a, b = (np.fromiter(chain.from_iterable(ids), np.int64, n.sum()) for ids, n in ((lefts, n_left), (rights, n_right)))
-
-        left, right = Sparse.runs(self.left_sizes[a]), Sparse.runs(self.right_sizes[b])
+            ids = self.coder.encode(f" {text}") if text else np.empty(0, "<u4")
+            if text and b"".join(map(self.strings.__getitem__, pieces)) == raw == b"".join(map(self.coder.strings.__getitem__, ids.tolist())):
+                yield ids, np.array(pieces, "<u4")
+            else:
+                yield ids[:0], ids[:0]
+
+    def link(self, a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray) -> Linked:
+        """Links and groups of texts whose tokens follow each other in ``a`` and ``b``, so many in each text."""
+        left, right = (Sparse.runs(sizes[ids]) for sizes, ids in zip(self.sizes, (a, b)))
         links = multiply(left, right.transposed(int(right.bounds[-1])), max(1, len(b)))
         cuts = np.intersect1d(left.bounds[1:], right.bounds[1:], assume_unique=True)
         group_a, group_b = np.searchsorted(cuts, left.bounds[1:]), np.searchsorted(cuts, right.bounds[1:])
@@ -125,17 +119,17 @@ class PairedCoders:
         # Pairs within a group are only counted: right-hand tokens of each group, summed over its left-hand ones.
         shared = in_a.transposed(len(a)).times(in_b.times(np.ones(len(b), np.int64)))
 
-        owner_a, owner_b = np.repeat(np.arange(len(texts)), n_left), np.repeat(np.arange(len(texts)), n_right)
-        n_groups = np.bincount(owner_b[in_b.bounds[1:] - 1], minlength=len(texts))
-        n_links = np.bincount(owner_a[links.rows()], minlength=len(texts))
-        n_shared = np.bincount(owner_a, shared, len(texts)).astype(np.int64)
+        texts = len(n_a)
+        owner_a, owner_b = np.repeat(np.arange(texts), n_a), np.repeat(np.arange(texts), n_b)
+        linked = links.rows()
+        n_links = np.bincount(owner_a[linked], minlength=texts)
+        counts = [n_a, n_b, np.bincount(owner_b[in_b.bounds[1:] - 1], minlength=texts), n_links, np.bincount(owner_a, shared, texts).astype(np.int64)]
         last_a, last_b = (np.diff(g, append=-1) != 0 for g in (group_a, group_b))
-        marks = np.concatenate([a + last_a * len(self.left), 2 * len(self.left) + b + last_b * len(self.right)])
+        marks = np.concatenate([a + last_a * len(self.sizes[0]), 2 * len(self.sizes[0]) + b + last_b * len(self.sizes[1])])
         order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
-        ends = np.concatenate([[0], np.cumsum(n_left + n_right)])
+        ends = np.concatenate([[0], np.cumsum(n_a + n_b)])
         groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), self.marked.take(pa.array(marks[order]))), "")
-        return Linked(whole, np.stack([n_left, n_right, n_groups, n_links, n_shared]), groups,
-                      np.concatenate([[0], np.cumsum(n_links)]), a[links.rows()] << _SHIFT | b[links.columns])
+        return Linked(np.stack(counts), pc.ascii_rtrim(groups, ";"), np.concatenate([[0], np.cumsum(n_links)]), a[linked] << _SHIFT | b[links.columns])
 
 
 @lru_cache(maxsize=1)
@@ -144,37 +138,36 @@ def paired_coders(byte_vocabulary: str, piece_vocabulary: str) -> PairedCoders:
     return PairedCoders(byte_vocabulary, piece_vocabulary)
 
 
-def _linked_parts(coders: PairedCoders, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, Linked]]:
-    """Slices of texts with the bounds and numbers of each text's stretches; texts without tokens have none."""
-    for part in slices(batches, limit=SLICE_BYTES):
-        split = [stretches(t) if t else [] for t in part.column("text").to_pylist()]
-        different = {s: i for i, s in enumerate(dict.fromkeys(chain.from_iterable(split)))}
-        linked = coders.link(list(different))
-        sizes = np.fromiter(map(len, split), np.int64, len(split))
-        own = np.fromiter(map(different.__getitem__, chain.from_iterable(split)), np.int64, sizes.sum())
-        owner = np.repeat(np.arange(len(split)), sizes)
-        kept = np.bincount(owner, ~linked.whole[own], len(split)) == 0
-        yield part, np.concatenate([[0], np.cumsum(np.where(kept, sizes, 0))]), own[kept[owner]], linked
+def _linked_parts(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Linked]]:
+    """Slices of the token table with their links."""
+    coders = paired_coders(*map(SparkFiles.get, names))
+    for part in slices(batches, "a", SLICE_BYTES):
+        ids = []
+        for column in (part.column("a"), part.column("b")):
+            ids += [np.frombuffer(b"".join(column.to_pylist()), "<u2").astype(np.int64), pc.binary_length(column).to_numpy().astype(np.int64) // 2]
+        yield part, coders.link(*ids)
+
+
+def _encoded(docs: DataFrame, names: list[str]) -> DataFrame:
+    """Each row's tokens under both vocabularies, as 16-bit numbers."""
 
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coders = paired_coders(*map(SparkFiles.get, names))
+        for part in slices(batches, limit=SLICE_BYTES):
+            pairs = [[ids.astype("<u2").tobytes() for ids in both] for both in coders.encode(part.column("text").to_pylist())]
+            yield pa.RecordBatch.from_arrays([part.column(0), *(pa.array(c, pa.binary()) for c in zip(*pairs))], ["doc_id", "a", "b"])
 
-def _by_text(values: np.ndarray, own: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sums of the stretches' values over each text."""
-    return np.diff(np.concatenate([[0], np.cumsum(values[own])])[bounds])
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, a binary, b binary")
 
 
-def count_pairs(docs: DataFrame, coders: list[str]) -> DataFrame:
+def count_pairs(tokens: DataFrame, names: list[str]) -> DataFrame:
     """``pair`` (both ids in one number), ``n``: its links in all texts, and ``best``: whether no pair with that second id has more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, own, linked in _linked_parts(paired_coders(*map(SparkFiles.get, coders)), batches):
-            used = np.repeat(np.bincount(own, minlength=len(linked.whole)), np.diff(linked.link_bounds))
-            order = np.argsort(linked.pairs, kind="stable")
-            pairs = linked.pairs[order]
-            first = np.flatnonzero(np.diff(pairs, prepend=-1))
-            n = np.add.reduceat(used[order], first) if len(first) else first
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[first]), pa.array(n)], ["pair", "n"])
-
-    counts = docs.select("text").mapInArrow(count, "pair long, n long").where("n > 0").groupBy("pair").agg(F.sum("n").alias("n"))
+        for _, linked in _linked_parts(names, batches):
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.unique(linked.pairs, return_counts=True)], ["pair", "n"])
+
+    counts = tokens.select("a", "b").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     counts = counts.withColumn("b", F.col("pair").bitwiseAND((1 << _SHIFT) - 1)).checkpoint()
     # As many rows as the second vocabulary has ids.
     most = counts.groupBy("b").agg(F.max("n").alias("most"))
@@ -190,42 +183,36 @@ def align_texts(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str, sh
     texts) and ``shown``, an SQL expression over ``groups``: the ids of each group as
     ``a1,a2|b1``, with a semicolon between groups.  Null and empty texts, and those that
     either vocabulary can't give back exactly, have zeros and no groups.  Repeated rows
-    count each time.  The vocabularies are files the calling machine can read.
+    count each time.  The vocabularies are files the calling machine can read, of up to
+    65,536 ids each.
     """
-    context = docs.sparkSession.sparkContext
+    spark = docs.sparkSession
     for path in (byte_vocabulary, piece_vocabulary):
-        context.addFile(path)
-    coders = [os.path.basename(p) for p in (byte_vocabulary, piece_vocabulary)]
-    counts = count_pairs(docs, coders).checkpoint()
+        spark.sparkContext.addFile(path)
+    names, folder = [os.path.basename(p) for p in (byte_vocabulary, piece_vocabulary)], f"{new_run_dir(spark, 'token-links')}/tokens"
+    _encoded(docs, names).write.option("compression", "zstd").parquet(folder)
+    tokens = spark.read.parquet(folder)
+    counts = count_pairs(tokens, names).checkpoint()
     total = counts.agg(F.sum("n")).first()[0] or 0
     # No more than ``common`` pairs can have so large a share of all links.
-    often = counts.where(F.col("n") >= total / common)
-    table = often.orderBy("pair").toArrow()
-    shared = context.broadcast([table.column(c).to_numpy() for c in ("pair", "n", "best")])
+    table = counts.where(F.col("n") >= total / common).orderBy("pair").toArrow()
+    shared = spark.sparkContext.broadcast([np.append(table.column(c).to_numpy(), -1) for c in ("pair", "n", "best")])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = shared.value
-        known, n, best = (np.append(x, -1) for x in (known, n, best))
-        for part, bounds, own, linked in _linked_parts(paired_coders(*map(SparkFiles.get, coders)), batches):
+        for part, linked in _linked_parts(names, batches):
             at = np.searchsorted(known[:-1], linked.pairs)
             found = known[at] == linked.pairs
-            sums = [np.diff(np.concatenate([[0], np.cumsum(np.where(found, x[at], 0))])[linked.link_bounds]) for x in (best, n)]
-            missing = np.diff(np.concatenate([[0], np.cumsum(~found)])[linked.link_bounds])
-            lost = linked.pairs[~found]
-            starts = np.cumsum(missing) - missing
-            rare = np.repeat(starts[own], missing[own]) + np.arange(missing[own].sum()) - np.repeat(np.cumsum(missing[own]) - missing[own], missing[own])
-            ends = np.concatenate([[0], np.cumsum(_by_text(missing, own, bounds))])
-            pairs = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(lost[rare]))
-            groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), linked.groups.take(pa.array(own))), "")
+            by_text = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[linked.link_bounds])
+            ends = np.concatenate([[0], np.cumsum(by_text(~found))])
+            rare = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(linked.pairs[~found]))
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), *(pa.array(_by_text(x, own, bounds)) for x in (*linked.counts, *sums)), pc.ascii_rtrim(groups, ";"), pairs],
-                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_shared", "n_best", "count_sum", "groups", "rare"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(
-        score, f"doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, n_shared long, n_best long, count_sum long, groups string, rare array<long>")
-    kept = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_shared"]
-    scored = scored.selectExpr("monotonically_increasing_id() AS row", *kept, "n_best", "count_sum", shown, "rare").checkpoint()
+                [part.column(0), *map(pa.array, linked.counts), *(pa.array(by_text(np.where(found, x[at], 0))) for x in (best, n)), linked.groups, rare],
+                ["doc_id", *counted, "groups", "rare"])
+
+    counted = ["n_a", "n_b", "n_groups", "n_links", "n_shared", "n_best", "count_sum"]
+    kind = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {' long, '.join(counted)} long, groups string, rare array<long>"
+    scored = tokens.mapInArrow(score, kind).selectExpr("monotonically_increasing_id() AS row", "doc_id", *counted, shown, "rare").checkpoint()
     rare = scored.select("row", F.explode("rare").alias("pair")).groupBy("row", "pair").agg(F.count("*").alias("links"))
     further = rare.join(counts, "pair").groupBy("row").agg(F.sum(F.expr("links * n")).alias("more"), F.sum(F.expr("if(best, links, 0)")).alias("more_best"))
     whole = scored.drop("rare").join(further, "row", "left")
