@@ -158,3 +158,19 @@ def test_only_one_complete_object_is_sound(spark):
     assert [got[i] for i in range(4)] == [("a", False), ("a", False), (None, False), (None, False)]
     assert {got[i][1] for i in range(4, len(got))} == {True}
     assert {got[i][0] for i in range(4, len(got) - 1)} == {None}
+
+
+def test_payloads_that_only_begin_like_an_object(spark):
+    whole = ['{"transaction_id":"a"}', ' {"transaction_id":"a"} \n', '{"transaction_id":"a","note":{"x":"}"}}', '{"transaction_id":"a","note":"}"}']
+    # Deliberately damaged payloads, made up for the test.
+    damaged = ['{"transaction_id":"a"}] junk }', '{"transaction_id":"a"},"b":{}', '{"transaction_id":"a"},{"b":1}', '{"transaction_id":"a"} }', '[{"transaction_id":"a"}]',
+               '{"transaction_id":"a"', '{"transaction_id":"a",}', 'x}', '{"transaction_id":"a"}]', ' ', '{"transaction_id":"a}']
+    rows = parse_messages(topic_frame(spark, whole + damaged)).orderBy("offset").collect()
+    assert [(r.transaction_id, r.corrupt) for r in rows] == [("a", False)] * len(whole) + [(None, True)] * len(damaged)
+
+
+def test_only_two_spellings_of_infinite_amounts(spark):
+    texts = ["Infinity", "-Infinity", "+Infinity", "INF", "+INF", "-INF"]
+    rows = parse_messages(topic_frame(spark, [f'{{"transaction_id":"t","amount":"{t}"}}' for t in texts])).orderBy("offset").collect()
+    assert [(r.amount, r.corrupt) for r in rows] == [(float("inf"), False), (float("-inf"), False)] + [(None, True)] * 4
+    assert {r.transaction_id for r in rows} == {"t"}

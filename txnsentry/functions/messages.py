@@ -18,6 +18,7 @@ _PARSE_SCHEMA = T.StructType(list(MESSAGE_SCHEMA.fields) + [T.StructField(_CORRU
 
 # ISO-8601 date-time with an optional fraction of up to six digits and an optional offset.
 ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
+_MISSPELT_INFINITY = r'"amount"\s*:\s*"(\+Infinity|[+-]?INF)"'
 _HAS_OFFSET = r"(Z|[+-]\d{2}:\d{2})$"
 
 
@@ -43,18 +44,24 @@ def parse_messages(topic: DataFrame, value: str = "value", log_time: str = "time
         payload_text(value), _PARSE_SCHEMA,
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"},
     )
-    # Inside brackets, a complete object is the only element; text after it or a blank payload is not.
     text = payload_text(value)
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
-    broken = (F.length(text) > 0) & ~F.coalesce((F.size(wrapped) == 1) & ~text.rlike(r"^\s*\{[\s\S]*[^}\s]\s*$"), F.lit(False))
+    # Most payloads end at their only closing brace, so nothing can follow the object that was parsed.
+    # Others are complete if a list of the payload and its hash has these two elements.
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>", {"allowSingleQuotes": "false"})
+    whole = (F.locate("}", text) == F.length(text)) | (text.rlike(r"^\s*\{") & F.coalesce((F.size(sealed) == 2) & (F.try_element_at(sealed, F.lit(2)) == seal), F.lit(False)))
+    broken = (F.length(text) > 0) & ~whole
     others = [c for c in keep if c in topic.columns and c not in (value, log_time)]
     log = [F.col(log_time).alias(log_time_as)] if log_time in topic.columns else []
+    # Of the texts that the parser takes for infinite numbers, only two are amounts.
+    misspelt = (F.abs("_msg.amount") == float("inf")) & payload_text(value).rlike(_MISSPELT_INFINITY)
+    fields = {f: F.when(~F.col("_broken"), F.col(f"_msg.{f}")) for f in MESSAGE_FIELDS}
+    fields["amount"] = F.when(~F.coalesce(misspelt, F.lit(False)), fields["amount"])
     return topic.select(
         *others, *log, F.col(value), parsed.alias("_msg"), F.coalesce(broken, F.lit(False)).alias("_broken"),
     ).select(
-        *others, *([log_time_as] if log else []), value,
-        *[F.when(~F.col("_broken"), F.col(f"_msg.{f}")).alias(f) for f in MESSAGE_FIELDS],
-        (F.col("_broken") | F.coalesce(F.col(f"_msg.{_CORRUPT}").isNotNull(), F.lit(False))).alias("corrupt"),
+        *others, *([log_time_as] if log else []), value, *[column.alias(f) for f, column in fields.items()],
+        (F.col("_broken") | F.coalesce(F.col(f"_msg.{_CORRUPT}").isNotNull() | misspelt, F.lit(False))).alias("corrupt"),
     )
 
 

@@ -14,16 +14,16 @@ Spark shape:
   (a bounded top-k), dealt to trees in rank order;
 * each tree is grown by ``applyInPandas`` over its own sample (at most
   ``psi`` rows per group);
-* scoring is an Arrow UDF that walks dense node arrays one level at a time.
-  The arrays are broadcast once; their size is fixed by the model
-  (``n_trees * 2 ** (depth + 1)``), never by the data.
+* scoring is an Arrow UDF that walks flat node arrays one level at a time.
+  The arrays are broadcast once; their size is that of the model's node table,
+  never that of the data.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
 
 import sys
@@ -36,15 +36,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnsentry.functions.features import CATEGORY, NUMERIC, feature_columns
+from txnsentry.session import shared_root
 
 # Ship this module's functions with the tasks, so executors need no installed package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 EULER_GAMMA = 0.5772156649
 
-# Largest forest the scorer will broadcast: n_trees * 2 ** (depth + 1) array slots.
-MAX_NODE_SLOTS = 64 * 1024 * 1024
-
 NODE_SCHEMA = T.StructType(
     [
         T.StructField("tree_id", T.IntegerType()),
@@ -129,66 +127,62 @@ class ForestModel:
             "random_seed": int(self.random_seed),
         }
 
-    def dense_arrays(self) -> dict:
-        """Node table as dense arrays indexed ``[tree, node_id]``.
+    def node_arrays(self) -> dict:
+        """The trees as flat arrays over their nodes, so their size follows the nodes and not the depth.
 
-        ``feat`` is the feature index (-1 at a leaf or an absent slot),
-        ``split`` the threshold and ``leaf_h`` the path length ``d + c(size)``
-        credited at a leaf.
+        ``feat`` is the feature's place in the model (-1 at a leaf), ``left`` and ``right``
+        are positions of the children, ``leaf_h`` is the path length credited at a leaf
+        and ``isolated`` the feature that split off a leaf of a single row (else -1).
         """
-        nodes = self.nodes
-        if nodes.empty:
+        if self.nodes.empty:
             raise ForestError("the model has no nodes")
-        tree_ids = sorted(int(t) for t in nodes["tree_id"].unique())
-        tree_pos = {t: i for i, t in enumerate(tree_ids)}
-        max_node = int(nodes["node_id"].max())
-        depth = int(math.floor(math.log2(max_node)))
-        width = 2 ** (depth + 1)
-        if len(tree_ids) * width > MAX_NODE_SLOTS:
-            raise ForestError(f"forest too large to score: {len(tree_ids)} trees of depth {depth}")
+        nodes = self.nodes.drop_duplicates(["tree_id", "node_id"]).sort_values(["tree_id", "node_id"])
         index = {name: i for i, name in enumerate(self.features)}
-        feat = np.full((len(tree_ids), width), -1, dtype=np.int32)
-        split = np.full((len(tree_ids), width), np.nan, dtype=np.float64)
-        # An absent slot (a broken tree) credits its depth, like a leaf of one row.
-        slot_depth = np.floor(np.log2(np.maximum(np.arange(width), 1))).astype(np.float64)
-        leaf_h = np.tile(slot_depth, (len(tree_ids), 1))
-        t = nodes["tree_id"].map(tree_pos).to_numpy()
-        nid = nodes["node_id"].to_numpy().astype(np.int64)
-        is_leaf = nodes["feature"].isna().to_numpy()
-        unknown = set(nodes.loc[~is_leaf, "feature"]) - set(index)
+        inner = nodes["feature"].notna().to_numpy()
+        unknown = set(nodes.loc[inner, "feature"]) - set(index)
         if unknown:
             raise ForestError(f"nodes use features outside the model: {sorted(unknown)}")
-        fidx = np.array([index.get(f, -1) if isinstance(f, str) else -1 for f in nodes["feature"]])
-        feat[t, nid] = np.where(is_leaf, -1, fidx)
-        split[t, nid] = nodes["split"].to_numpy(dtype=np.float64, na_value=np.nan)
-        node_depth = np.floor(np.log2(nid)).astype(np.float64)
-        sizes = nodes["size"].to_numpy(dtype=np.float64)
-        leaf_h[t, nid] = np.where(is_leaf, node_depth + average_path_length(sizes), 0.0)
-        return {"feat": feat, "split": split, "leaf_h": leaf_h, "depth": depth,
-                "c": c_factor(self.sample_size), "n_trees": len(tree_ids)}
+        tree, trees = pd.factorize(nodes["tree_id"])
+        node = nodes["node_id"].to_numpy(dtype=np.int64)
+        places = pd.MultiIndex.from_arrays([tree, node])
+        find = lambda of_tree, of_node: places.get_indexer(pd.MultiIndex.from_arrays([of_tree, of_node]))
+        roots = find(np.arange(len(trees)), np.ones(len(trees), np.int64))
+        left, right = np.full((2, len(nodes)), -1)
+        left[inner], right[inner] = find(tree[inner], 2 * node[inner]), find(tree[inner], 2 * node[inner] + 1)
+        if min(roots.min(), left[inner].min(initial=0), right[inner].min(initial=0)) < 0:
+            raise ForestError("a tree of the model lacks nodes")
+        feat = np.full(len(nodes), -1)
+        feat[inner] = nodes.loc[inner, "feature"].map(index)
+        sizes, depth = nodes["size"].to_numpy(dtype=np.float64), np.floor(np.log2(node))
+        parent = np.full(len(nodes), -1)
+        parent[left[inner]] = parent[right[inner]] = np.flatnonzero(inner)
+        alone = ~inner & (sizes == 1) & (parent >= 0)
+        return {"roots": roots, "feat": feat, "split": nodes["split"].to_numpy(dtype=np.float64, na_value=np.nan),
+                "left": left, "right": right, "leaf_h": np.where(inner, 0.0, depth + average_path_length(sizes)),
+                "isolated": np.where(alone, feat[parent], -1), "c": c_factor(self.sample_size)}
+
+
+def leaves(x: np.ndarray, arrays: dict) -> Iterator[np.ndarray]:
+    """For each tree, the position of the leaf that each row of ``x`` (rows x features) reaches."""
+    feat, split, left, right = (arrays[k] for k in ("feat", "split", "left", "right"))
+    if x.shape[1] == 0:
+        x = np.zeros((len(x), 1))
+    rows = np.arange(len(x))
+    for root in arrays["roots"]:
+        at = np.full(len(x), root)
+        while (inner := (f := feat[at]) >= 0).any():
+            # Left only when value <= split; a null split or value goes right.
+            small = x[rows, np.where(inner, f, 0)] <= split[at]
+            at = np.where(inner, np.where(small, left[at], right[at]), at)
+        yield at
 
 
 def mean_path_length(x: np.ndarray, arrays: dict) -> np.ndarray:
-    """Mean path length of each row of ``x`` (rows x features) over all trees."""
-    n = x.shape[0]
-    feat, split, leaf_h = arrays["feat"], arrays["split"], arrays["leaf_h"]
-    rows = np.arange(n)
-    total = np.zeros(n, dtype=np.float64)
-    if x.shape[1] == 0:
-        x = np.zeros((n, 1))
-    for t in range(feat.shape[0]):
-        f_t, s_t, h_t = feat[t], split[t], leaf_h[t]
-        idx = np.ones(n, dtype=np.int64)
-        for _ in range(arrays["depth"]):
-            f = f_t[idx]
-            internal = f >= 0
-            if not internal.any():
-                break
-            v = x[rows, np.where(internal, f, 0)]
-            # Left only when value <= split; a null split or value goes right.
-            idx = np.where(internal, 2 * idx + ~(v <= s_t[idx]), idx)
-        total += h_t[idx]
-    return total / feat.shape[0]
+    """Mean path length of each row of ``x`` over all trees."""
+    total = np.zeros(len(x))
+    for at in leaves(x, arrays):
+        total += arrays["leaf_h"][at]
+    return total / len(arrays["roots"])
 
 
 def _score_udf(spark: SparkSession, model: ForestModel):
@@ -200,7 +194,7 @@ def _score_udf(spark: SparkSession, model: ForestModel):
     cached = model._scorer
     if cached is not None and cached[0] is spark.sparkContext:
         return cached[1]
-    arrays = model.dense_arrays()
+    arrays = model.node_arrays()
     handle = spark.sparkContext.broadcast(arrays)
 
     @F.pandas_udf("struct<path_length double, anomaly_score double>")
@@ -261,6 +255,45 @@ def flag_frame(df: DataFrame, model: ForestModel, ignore_category: bool = False,
     return scored.withColumn(out, flag_column(f"{prefix}anomaly_score", model.threshold))
 
 
+def score_with_all(df: DataFrame, models: Sequence[ForestModel], out: str = "scores") -> DataFrame:
+    """Add ``out``: the anomaly scores under several models with the same features, from one pass through Python."""
+    names = models[0].features
+    if any(m.features != names for m in models):
+        raise ForestError("the models have different features")
+    handle = df.sparkSession.sparkContext.broadcast([m.node_arrays() for m in models])
+
+    @F.pandas_udf("array<double>")
+    def score(x: pd.DataFrame) -> pd.Series:
+        values = x.to_numpy(dtype=np.float64, na_value=np.nan)
+        return pd.Series(list(np.stack([np.power(2.0, -mean_path_length(values, a) / a["c"]) for a in handle.value], axis=1)))
+
+    return df.withColumn(out, score.asNondeterministic()(F.struct(*feature_columns(names, df.columns))))
+
+
+def explain_flags(df: DataFrame, model: ForestModel, key: str = "transaction_id") -> DataFrame:
+    """Why rows are flagged: how many trees isolated each flagged row by a split on each feature.
+
+    A tree isolates a row whose leaf held a single training row; the feature is that
+    of the split above it.  Returns ``key, rank, feature, value, trees`` with one row
+    per flagged row and feature, most trees first, equal ones in the model's order.
+    """
+    handle, width = df.sparkSession.sparkContext.broadcast(model.node_arrays()), len(model.features)
+
+    @F.pandas_udf("array<long>")
+    def isolating(x: pd.DataFrame) -> pd.Series:
+        trees, rows = np.zeros((len(x), width + 1), np.int64), np.arange(len(x))
+        for at in leaves(x.to_numpy(dtype=np.float64, na_value=np.nan), handle.value):
+            trees[rows, handle.value["isolated"][at]] += 1  # those that isolate nothing count in the last column
+        return pd.Series(list(trees[:, :width]))
+
+    cols = feature_columns(model.features, df.columns)
+    flagged = flag_frame(df, model).where("is_anomaly = 1").select(key, F.array(*cols).alias("value"), isolating(F.struct(*cols)).alias("trees"))
+    named = flagged.withColumn("feature", F.array(*map(F.lit, model.features)))
+    ranked = F.expr("array_sort(transform(trees, (n, i) -> struct(-n AS fewest, i AS place, feature[i] AS feature, value[i] AS value)))")
+    return named.select(key, F.posexplode(ranked).alias("at", "f")).select(
+        key, (F.col("at") + 1).alias("rank"), "f.feature", "f.value", (-F.col("f.fewest")).alias("trees"))
+
+
 def fallback_reasons(df: DataFrame, model: ForestModel, fail_open: bool = False,
                      numeric: str = NUMERIC) -> DataFrame:
     """Rows the model cannot score, with the flag they get and why."""
@@ -283,46 +316,60 @@ def _row_hash(seed: int, cols: Sequence[str], occurrence: Column) -> Column:
     return F.md5(F.concat_ws("\u0001", *parts, occurrence.cast("string")))
 
 
-def forest_subsample(rows: DataFrame, trees: int = 100, size: int = 256, seed: int = 42,
-                     numeric: str = NUMERIC, ref: str = "transaction_id") -> tuple[DataFrame, int, int]:
-    """Per-tree samples ``(tree_id, j, ...row columns)``, plus ``n`` and ``psi``.
-
-    Usable rows have a finite amount; every occurrence of a repeated row is a
-    separate candidate.  Occurrences are numbered within each group of
-    identical rows (a partial aggregate), and each occurrence gets
-    ``md5(seed, row, occurrence)``.  The ``m = min(n, trees * psi)``
-    occurrences with the smallest hash are ranked 0..m-1 and tree ``t`` takes
-    ranks ``(t * psi + j) mod m``: a uniform draw without replacement per
-    tree that depends only on the seed and the data.
+def ranked_rows(rows: DataFrame, most: int, seed: int = 42, numeric: str = NUMERIC) -> tuple[DataFrame, int]:
+    """The ``most`` usable rows with the smallest hash, with their ``_rank`` from 0, and the number of all usable rows.
+
+    Usable rows have a finite amount.  Every occurrence of a repeated row is a separate
+    candidate: occurrences are numbered within each group of identical rows, the only
+    shuffle of the history, and each gets ``md5(seed, row, occurrence)``.  A hash cut-off
+    leaves slightly more rows than wanted to be sorted; if it ever leaves too few, all are.
     """
-    if trees < 1 or size < 2:
-        raise ForestError("need at least one tree and a sample size of at least 2")
+    shared_root(rows.sparkSession)
     cols = list(rows.columns)
     usable = rows.where(usable_amount(numeric))
-    counted = usable.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    occurrences = counted.withColumn("_occ", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
-    n = occurrences.count()
+    n = usable.count()
     if n < 2:
         raise ForestError(f"need at least 2 usable rows to train, found {n}")
+    m = min(n, most)
+    counted = usable.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    hashed = (counted.withColumn("_occ", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+              .withColumn("_h", _row_hash(seed, cols, F.col("_occ"))).drop("_copies"))
+    share = (m + 8 * math.sqrt(m) + 16) / n
+    order = ["_h", *cols, "_occ"]
+    ranked = Window.orderBy(*order)
+    if share < 1:
+        few = hashed.where(F.col("_h") < f"{int(share * 16**8):08x}").checkpoint()
+        if few.count() >= m:
+            hashed = few
+    top = hashed.orderBy(*order).limit(m)
+    return top.withColumn("_rank", F.row_number().over(ranked) - 1).select("_rank", *cols).checkpoint(), n
+
+
+def deal_sample(ranked: DataFrame, n: int, trees: int, size: int, ref: str = "transaction_id") -> tuple[DataFrame, int]:
+    """Per-tree samples ``(tree_id, j, ...row columns)`` from ``ranked_rows``, and ``psi``, the rows in each.
+
+    Tree ``t`` takes ranks ``(t * psi + j) mod m`` of the first ``m = min(n, trees * psi)``:
+    a uniform draw without replacement per tree that depends only on the seed and the data.
+    """
     psi = min(size, n)
     m = min(n, trees * psi)
-    hashed = occurrences.withColumn("_h", _row_hash(seed, cols, F.col("_occ")))
-    # A bounded top-m: each partition keeps its m smallest, one task merges them.
-    order = ["_h"] + cols + ["_occ"]
-    top = hashed.orderBy(*order).limit(m)
-    ranked = top.withColumn("_rank", F.row_number().over(Window.orderBy(*order)) - 1)
-    spark = rows.sparkSession
-    slots = spark.range(trees * psi).select(
+    slots = ranked.sparkSession.range(trees * psi).select(
         (F.col("id") / psi).cast("int").alias("tree_id"),
         (F.col("id") % psi).cast("int").alias("j"),
         (F.col("id") % m).alias("_rank"),
     )
     # Both sides hold at most trees * psi rows.
-    sample = slots.join(F.broadcast(ranked), "_rank").select(
-        "tree_id", "j", *[F.col(c) for c in cols]
-    )
-    if ref in cols:
-        sample = sample.withColumn("row_ref", F.col(ref))
+    sample = slots.join(F.broadcast(ranked.where(F.col("_rank") < m)), "_rank").drop("_rank")
+    return (sample.withColumn("row_ref", F.col(ref)) if ref in ranked.columns else sample), psi
+
+
+def forest_subsample(rows: DataFrame, trees: int = 100, size: int = 256, seed: int = 42,
+                     numeric: str = NUMERIC, ref: str = "transaction_id") -> tuple[DataFrame, int, int]:
+    """Per-tree samples ``(tree_id, j, ...row columns)``, plus ``n`` usable rows and ``psi`` rows per tree."""
+    if trees < 1 or size < 2:
+        raise ForestError("need at least one tree and a sample size of at least 2")
+    ranked, n = ranked_rows(rows, trees * size, seed, numeric)
+    sample, psi = deal_sample(ranked, n, trees, size, ref)
     return sample, n, psi
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnsentry.operators.forest import ForestModel, collect_nodes, node_bound
+from txnsentry.operators.forest import ForestError, ForestModel, collect_nodes, node_bound
 
 SETTINGS_SCHEMA = T.StructType(
     [
@@ -207,4 +207,9 @@ class ModelStore:
         stored = nodes.where(F.col("model_id") == mid).select("tree_id").distinct().count()
         if stored != wanted:
             raise ModelNotFoundError(f"model {mid} has {stored} of its {wanted} trees in {self.part('nodes')}")
-        return model_from_tables(self.models(), nodes, mid)
+        model = model_from_tables(self.models(), nodes, mid)
+        try:
+            model.node_arrays()
+        except ForestError as broken:
+            raise ModelNotFoundError(f"model {mid} in {self.part('nodes')} can't be used: {broken}") from broken
+        return model

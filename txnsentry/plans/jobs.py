@@ -28,8 +28,10 @@ from txnsentry.operators.routing import filter_anomalies as only_flagged
 from txnsentry.operators.routing import project_anomalies as anomaly_rows
 from txnsentry.operators.routing import project_transactions as transaction_rows
 from txnsentry.plans import reports
+from txnsentry.plans.behaviour import BEHAVIOUR_FEATURES, add_user_history
 from txnsentry.plans.scoring import parsed_topic, routed_topic, scored_topic
 from txnsentry.plans.training import contamination_threshold as threshold_of, ledger_window, train_forest
+from txnsentry.plans.tuning import tune_forest
 from txnsentry.schemas import ANOMALIES_TABLE, TABLE_COLUMNS, TRANSACTIONS_TABLE
 from txnsentry.session import ensure_utc, new_run_dir
 from txnsentry.sources.tables import read_input, table_scan as scan
@@ -143,6 +145,11 @@ def flag_anomalies(spark, base, model_id=None, ignore_category=False):
         "transaction_id", "anomaly_score", "is_anomaly")
 
 
+def anomaly_explanations(spark, base, model_id=None):
+    """For each flagged stored transaction, the features ranked by how many trees isolated it with a split on them."""
+    return isoforest.explain_flags(ledger(spark, base), model(spark, base, model_id))
+
+
 def scoring_fallbacks(spark, base, model_id=None, fail_open=False):
     """Topic messages the model cannot score, with the flag they get and why."""
     m = model(spark, base, model_id)
@@ -249,6 +256,20 @@ def retrain_on_ledger_window(spark, base, days=14):
     return _training_row(spark, store.load(m.model_id))
 
 
+def tune_forest_model(spark, base, holdout_days=7):
+    """Train forests with several settings on the earlier history, judge them on the later rows and save the best."""
+    return tune_forest(history(spark, base), _store_with_existing(spark, base), holdout_days=holdout_days)
+
+
+def user_behaviour_anomalies(spark, base):
+    """Train and save a forest that also sees each user's earlier transactions, and flag the stored ones with it."""
+    store, folder = _store_with_existing(spark, base), new_run_dir(spark, "behaviour")
+    add_user_history(ledger(spark, base)).select("transaction_id", *BEHAVIOUR_FEATURES).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    saved = store.save(train_forest(rows, features=BEHAVIOUR_FEATURES))
+    return isoforest.flag_frame(rows, saved).select("transaction_id", "amount_ratio", "past_hour", "anomaly_score", "is_anomaly")
+
+
 def retrain_then_rescore(spark, base):
     """Train on the history, save as the newest model, and rescore all stored transactions."""
     store = _store_with_existing(spark, base)
@@ -493,6 +514,14 @@ def merge_new_transactions(spark, base):
     return backfill(spark, base).transactions.read()
 
 
+def repair_lost_writes(spark, base):
+    """Restore rows that either stored table lacks, from the other table and the topic; returns the restored rows."""
+    from txnsentry.streaming.repair import repair_lost_writes as repair
+
+    tables = service_tables(spark, base, "repair")
+    return repair(tables.transactions, tables.anomalies, topic(spark, base))
+
+
 def backfill_score_topic(spark, base, start=None, end=None, model_id=None):
     """The transactions table after reprocessing a log-time range of the topic as one batch."""
     return backfill(spark, base, start, end, model_id).transactions.read()

@@ -62,9 +62,11 @@ def contamination_threshold(rows: DataFrame, model: ForestModel, contamination:
 
 def train_forest(history: DataFrame, trees: int = 100, size: int = 256, seed: int = 42,
                  contamination: float = 0.02, approx_accuracy: int | None = None,
-                 cache: bool = False) -> ForestModel:
+                 cache: bool = False, features: list[str] | None = None) -> ForestModel:
     """Fit and calibrate a forest on a history frame.
 
+    With ``features`` the trees see these columns; otherwise the amount and the categories.
+
     Checks the feature columns, builds the manifest from every row, draws
     the per-tree samples from the usable rows, grows the trees on Spark and
     sets the threshold from the scores of all usable rows.  The history is
@@ -72,13 +74,14 @@ def train_forest(history: DataFrame, trees: int = 100, size: int = 256, seed: in
     ``cache`` keeps that projection between them, worth it only when it fits
     the executors comfortably.
     """
-    select_features(history)
-    cols = [c for c in ("transaction_id", NUMERIC, CATEGORY) if c in history.columns]
+    wanted = tuple(features or (NUMERIC, CATEGORY))
+    select_features(history, wanted)
+    cols = [c for c in ("transaction_id", *wanted) if c in history.columns]
     rows = history.select(*cols)
     if cache:
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        manifest = manifest_list(fit_feature_manifest(rows))
+        manifest = features or manifest_list(fit_feature_manifest(rows))
         samples, n, psi = forest_subsample(rows, trees, size, seed)
         nodes = forest_fit(samples, manifest, psi, seed)
         frame = collect_nodes(nodes, trees, psi)
