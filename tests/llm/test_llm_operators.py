@@ -149,6 +149,15 @@ def test_leaks_whose_sentences_open_with_another_name(spark):
     assert {r.doc_id: r.coverage for r in found} == {1: 1.0, 2: 1.0}
 
 
+def test_leaks_of_half_an_item(spark):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    words = prose(5, 60).translate(letters).split()
+    part = lambda n: f"{prose(6, 40)} {' '.join(words[10 : 10 + n])} {prose(7, 200)}".translate(letters)
+    docs = documents(spark, [(1, part(35)), (2, part(25)), (3, part(15) + part(18)), (4, "x" * 200_000 + " " + " ".join(words))])
+    found = template_leaks.find_leaks(docs, spark.createDataFrame([(1, " ".join(words))], "item_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {1, 4}
+
+
 def test_private_spans(spark):
     # Made-up personal data.
     secret = "9f8e7d6c5b4a39281706f5e4d3c2b1a0ff"
