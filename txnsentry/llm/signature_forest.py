@@ -25,6 +25,8 @@ DEPTH = 6
 LEAST_DEPTH = 3
 #: Places between compared neighbours.
 REACH = 4
+#: The same where more than REACH documents share the least depth.
+CROWDED_REACH = 2
 SHINGLE = 5
 PERCENT = 80
 #: Shingles are counted in 2 ** COUNT_BITS slots to tell rare from common ones.
@@ -61,7 +63,8 @@ def _sorted_neighbours(rows: DataFrame, reach: int) -> DataFrame:
     Takes ``tree, path, node, size`` and returns such rows with ``other``: the
     neighbour's id for a pair, null for the outermost rows of a partition (a second
     call on them finds the neighbours across partitions), and the row's own id
-    where more than ``reach`` rows share the least depth, so that some weren't compared.
+    where more than ``reach`` rows share the least depth.  There, only the nearest rows
+    are compared.
     """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,17 +87,18 @@ def _sorted_neighbours(rows: DataFrame, reach: int) -> DataFrame:
             path = np.frombuffer(b"".join(joined.column("path").to_pylist()), ">u4").reshape(len(tree), DEPTH)[:, :LEAST_DEPTH]
             change = (tree[1:] != tree[:-1]) | (path[1:] != path[:-1]).any(axis=1)
             region = np.concatenate([[0], np.cumsum(change)])
+            crowd = np.bincount(region) > reach
             for step in range(1, reach + 1):
                 right = np.arange(max(old, step), len(tree))
                 left = right - step
-                at = region[left] == region[right]
+                at = (region[left] == region[right]) & ((step <= CROWDED_REACH) | ~crowd[region[right]])
                 left, right = left[at], right[at]
                 at = 100 * np.minimum(size[left], size[right]) >= PERCENT * np.maximum(size[left], size[right])
                 left, right = left[at], right[at]
                 first, second = node[left], node[right]
                 if len(first):
                     yield found(np.minimum(first, second), np.maximum(first, second))
-            crowded = np.unique(node[np.bincount(region)[region] > reach])
+            crowded = np.unique(node[crowd[region]])
             yield found(crowded, crowded)
             held = joined.slice(max(0, len(tree) - reach))
         if held is not None:
