@@ -102,7 +102,8 @@ def test_quality_separates_held_out_texts(spark):
     assert {r.quality_score for r in quality_model.score_quality(docs.limit(3), blank).collect()} == {0.5}
 
 
-def test_vectors_link_as_in_a_full_comparison(spark):
+@pytest.mark.parametrize("shard_mb", [near_vectors.SHARD_MB, 0.03])
+def test_vectors_link_as_in_a_full_comparison(spark, shard_mb):
     pick = np.random.default_rng(1)
     base = pick.normal(size=(600, 16))
     near = base[:200] + pick.normal(size=(200, 16)) * 0.3
@@ -110,7 +111,9 @@ def test_vectors_link_as_in_a_full_comparison(spark):
     vectors = np.vstack([base, near, hot])
     odd = [None, [], [0.0] * 16, [None] * 16, [float("nan")] * 16, [float("inf")] * 16, [1.0, 2.0]]
     rows = [(i, v) for i, v in enumerate(vectors.tolist() + odd)]
-    got = {r.vec_id: r for r in near_vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    frame = spark.createDataFrame([(*r, 1, "x") for r in rows], "vec_id long, embedding array<double>, node long, vector string")
+    found = near_vectors.link_vectors(frame, shard_mb).collect()
+    got = {r.vec_id: r for r in found}
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     links = unit @ unit.T >= 0.9
     group = np.arange(len(vectors))
@@ -119,6 +122,8 @@ def test_vectors_link_as_in_a_full_comparison(spark):
     assert [got[i].n_links for i in range(850)] == (links.sum(axis=1) - 1).tolist()
     assert [got[i].component_id for i in range(850)] == group.tolist()
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i in range(850, 857))
+    assert len(found) == len(rows)
+    assert near_vectors.link_vectors(frame.limit(0), shard_mb).count() == 0
 
 
 def test_licence_notices_among_ordinary_lines(spark):
@@ -171,6 +176,35 @@ def test_private_spans(spark):
     assert [r.text for r in masked[1:]] == [t for _, t in ODD]
 
 
+def test_private_spans_in_long_runs():
+    # Made-up addresses, numbers and a made-up secret.
+    field = private_spans.train_field()
+    addresses = " ".join(f"10.0.{i}.25" for i in range(90))
+    base, spans = private_spans.private_spans(addresses, field)
+    assert len(base) == 90 and spans == base
+    secret = "password=9f8e7d6c5b4a39281706f5e4d3c2b1a0ff"
+    for n in range(26, 36):
+        text = f"rows {' '.join(str(i % 9) for i in range(n))} {secret} (555) 010-9999"
+        assert [(kind, text[a:b]) for a, kind, b in private_spans.private_spans(text, field)[1]] == [("secret", secret[9:]), ("phone", "(555) 010-9999")]
+    for text in ("call 7 7 7", "iban DE89 3704 0044 0532 0130 00", "pages 12 14 16"):
+        assert private_spans.private_spans(text, field)[1] == []
+
+
+PLAIN = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.text("0123456789aZ.@+- ()_\n", max_size=60))
+def test_private_patterns_against_plain_searches(text):
+    digits = lambda m: re.sub("[^0-9]", "", m[0])
+    fits = {"email": lambda m: True, "ip": lambda m: all(int(p) <= 255 for p in m[0].split(".")), "phone": lambda m: 9 <= len(digits(m)) <= 15,
+            "card": lambda m: 12 <= len(digits(m)) <= 19 and private_spans.checks_out(digits(m))}
+    want = [(m.start(), i, m.end()) for i, (kind, pattern) in enumerate(PLAIN.items()) for m in re.finditer(pattern, text) if fits[kind](m)]
+    assert private_spans.pattern_spans(text) == [(a, list(PLAIN)[i], b) for a, i, b in sorted(want)]
+
+
 def test_repeated_passages_against_all_windows(spark):
     shared = [prose(900 + i, 20) for i in range(3)]
     texts = [(i, " ".join([prose(i, i % 30), shared[i % 3], prose(i + 50, 9), *([shared[0]] if i % 4 == 0 else [])])) for i in range(40)]

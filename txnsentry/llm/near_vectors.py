@@ -1,13 +1,15 @@
 """Near-duplicate embeddings, searched in one small-world graph per shard.
 
-Vectors are dealt to shards of about ``SHARD_ROWS``; every shard's vectors query
-every shard's graph.  A beam that fills up with links is doubled for its query, and
+Vectors are dealt to shards of about ``SHARD_MB``, the memory that a task can spare;
+all vectors query every shard's graph, which each of ``PARTS`` tasks gets once before
+the queries stream in.  A beam that fills up with links is doubled for its query, and
 all beams are doubled until an audited part of the queries finds everything that a
 full comparison finds.  Links count only with a cosine of ``LEAST`` or more in double precision.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +20,9 @@ from pyspark.sql import functions as F
 from txnsentry.llm.components import connected_components
 from txnsentry.llm.small_world import LINKS, SmallWorld
 
-SHARD_ROWS = 8192
+SHARD_MB = 64
+PARTS = 8
+QUERY_ROWS = 8192
 LEAST = 0.9
 BEAM = 24
 AUDITED = 256
@@ -46,7 +50,7 @@ def find_linked(world: SmallWorld, exact: np.ndarray, queries: np.ndarray, least
     """Query and node numbers of all pairs found with a cosine of ``least`` or more."""
     rough, plain = least - 1e-4, queries.astype(np.float32)
     audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-    wanted = [set(np.flatnonzero(exact @ queries[i] >= least)) for i in audited]
+    wanted = [set(np.flatnonzero(column)) for a in range(0, len(audited), 32) for column in (exact @ queries[audited[a : a + 32]].T >= least).T]
     beam = BEAM
     while True:
         left, found = np.arange(len(queries)), []
@@ -89,31 +93,34 @@ def _forest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links of the queries; the graph that they are put to comes in a row before them."""
     read = lambda value, kind: np.frombuffer(value.as_buffer(), kind)
     for batch in batches:
         for i in range(batch.num_rows):
             get = lambda name: batch.column(name)[i]
-            size = get("size").as_py()
-            exact, queries = (read(get(c), np.float64).reshape(-1, size) for c in ("vectors", "query_vectors"))
-            nodes, copies, asked = read(get("nodes"), np.int64), read(get("copies"), np.int64), read(get("query_nodes"), np.int64)
-            layers = [np.frombuffer(x, np.int32).reshape(-1, 2 * LINKS) for x in get("layers").as_py()]
-            query, node = find_linked(SmallWorld(exact.astype(np.float32), layers), exact, queries)
-            other = asked[query] != nodes[node]
+            own, vectors = read(get("nodes"), np.int64), read(get("vectors"), np.float64).reshape(-1, get("size").as_py())
+            if get("block").as_py() < 0:
+                nodes, exact, copies = own.copy(), vectors.copy(), read(get("copies"), np.int64).copy()
+                world = SmallWorld(exact.astype(np.float32), [np.frombuffer(x, np.int32).reshape(-1, 2 * LINKS) for x in get("layers").as_py()])
+                continue
+            query, node = find_linked(world, exact, vectors)
+            other = own[query] != nodes[node]
             query, node = query[other], node[other]
-            counts = np.bincount(query, weights=copies[node], minlength=len(asked)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(counts), pa.nulls(len(asked), pa.int64())], ["node", "links", "near"])
-            kept = _forest(asked[query], nodes[node])
-            yield pa.RecordBatch.from_arrays([pa.array(asked[query][kept]), pa.array(np.zeros(len(kept), np.int64)), pa.array(nodes[node][kept])],
+            counts = np.bincount(query, weights=copies[node], minlength=len(own)).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(counts), pa.nulls(len(own), pa.int64())], ["node", "links", "near"])
+            kept = _forest(own[query], nodes[node])
+            yield pa.RecordBatch.from_arrays([pa.array(own[query][kept]), pa.array(np.zeros(len(kept), np.int64)), pa.array(nodes[node][kept])],
                                              ["node", "links", "near"])
 
 
-def link_vectors(vectors: DataFrame) -> DataFrame:
+def link_vectors(vectors: DataFrame, shard_mb: float = SHARD_MB) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``vectors`` (``vec_id, embedding``).
 
     ``n_links`` counts the other rows linked directly, ``component_id`` is the smallest
     id that links reach and ``kept`` marks that row.  Vectors that are null, empty, zero
     or hold null or non-finite numbers, rows without an id, and vectors of different
     lengths aren't linked.  Equal vectors form one node that counts with all its rows.
+    A task holds a shard about three times; larger shards mean fewer searches for each vector.
     """
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"))
     usable = F.expr("""vec_id IS NOT NULL AND size(vector) > 0 AND exists(vector, x -> x != 0)
@@ -121,12 +128,20 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     rows = rows.withColumn("vector", F.when(usable, F.col("vector")))
     nodes = (rows.where("vector IS NOT NULL").groupBy("vector")
              .agg(F.min("vec_id").cast("long").alias("node"), F.count("*").alias("copies")).checkpoint())
-    shards = max(1, -(-nodes.count() // SHARD_ROWS))
+    stored = nodes.agg(F.sum(8 * F.size("vector").cast("long"))).first()[0] or 0
+    shards = max(1, math.ceil(stored / (shard_mb * 2**20)))
     dealt = nodes.withColumn("size", F.size("vector")).withColumn("shard", F.pmod(F.xxhash64("node"), F.lit(shards)).cast("int"))
     built = dealt.groupBy("size", "shard").applyInArrow(_build, _SHARD).checkpoint()
-    asking = built.select("size", F.col("nodes").alias("query_nodes"), F.col("vectors").alias("query_vectors"),
-                          F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
-    jobs = built.join(asking, ["size", "shard"]).repartition(shards * shards)
+    blocks = built.select("size", "shard", "nodes", "vectors", F.expr(f"explode(sequence(0, int((length(nodes) / 8 - 1) / {QUERY_ROWS}))) AS block"))
+    asking = blocks.select(
+        "size", F.pmod(F.col("shard") + F.col("block"), F.lit(PARTS)).alias("part"), "block",
+        F.expr(f"substring(nodes, {8 * QUERY_ROWS} * block + 1, {8 * QUERY_ROWS}) AS nodes"),
+        F.expr(f"substring(vectors, {8 * QUERY_ROWS} * size * block + 1, {8 * QUERY_ROWS} * size) AS vectors"))
+    asking = asking.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    graphs = built.withColumn("block", F.lit(-1)).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    group = ["size", "shard", "part"]
+    jobs = graphs.unionByName(asking.join(built.select("size", "shard"), ["size", "shard"]), allowMissingColumns=True)
+    jobs = jobs.repartition(PARTS * shards, *group).sortWithinPartitions(*group, "block")
     found = jobs.mapInArrow(_search, "node long, links long, near long").checkpoint()
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("near IS NOT NULL").select("node", "near"))

@@ -12,8 +12,10 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Neighbouring tokens with a digit, @ or =, where private data can be, and the word before them.
 _REGION = re.compile(r"(?<!\S)(?:([^\s0-9@=]{1,40})[ \t]+)?([^\s0-9@=]*+[0-9@=]\S*+(?:[ \t]+[^\s0-9@=]*+[0-9@=]\S*+)*+)")
+_TOKEN = re.compile(r"\S+")
 _EDGES = "\"'`()[]{}<>,;:.!?|*#$%&"
 
 
@@ -88,18 +91,17 @@ class SpanField:
     def __init__(self) -> None:
         self.weights: dict[tuple[str, str], float] = defaultdict(float)
 
-    def candidates(self, before: str, tokens: list[str]) -> list[tuple[int, int, str, list[str], float]]:
-        """Start, end, kind, features and score of every possible span."""
-        found = []
-        for start in range(len(tokens)):
-            for end in range(start + 1, min(len(tokens), start + MOST_TOKENS) + 1):
-                own = span_features(tokens[start - 1] if start else before, tokens[start:end])
-                found += [(start, end, kind, own, sum(self.weights.get((kind, f), 0.0) for f in own)) for kind in KINDS]
-        return found
+    def ending(self, before: str, tokens: list[str], end: int) -> Iterator[tuple[int, int, str, list[str], float]]:
+        """Start, end, kind, features and score of every possible span that ends at ``end``."""
+        for start in range(max(0, end - MOST_TOKENS), end):
+            own = span_features(tokens[start - 1] if start else before, tokens[start:end])
+            for kind in KINDS:
+                yield start, end, kind, own, sum(self.weights.get((kind, f), 0.0) for f in own)
 
     def learn(self, before: str, tokens: list[str], truth: set[tuple[int, int, str]], rate: float) -> None:
         """One step up the likelihood of the true spans among all ways to cut the tokens."""
-        spans, n = self.candidates(before, tokens), len(tokens)
+        n = len(tokens)
+        spans = [span for end in range(1, n + 1) for span in self.ending(before, tokens, end)]
         ahead, behind = [1.0] + [0.0] * n, [0.0] * n + [1.0]
         for at in range(1, n + 1):
             ahead[at] = ahead[at - 1] + sum(ahead[s] * math.exp(w) for s, e, _, _, w in spans if e == at)
@@ -113,13 +115,9 @@ class SpanField:
 
     def best(self, before: str, tokens: list[str]) -> list[tuple[int, int, str]]:
         """The spans of the likeliest cut."""
-        by_end = defaultdict(list)
-        for start, end, kind, _, weight in self.candidates(before, tokens):
-            if weight > 0:
-                by_end[end].append((weight, start, kind))
         reached: list[tuple[float, tuple]] = [(0.0, ())]
         for at in range(1, len(tokens) + 1):
-            ways = [(reached[start][0] + w, (reached[start][1], (start, at, kind))) for w, start, kind in by_end[at]]
+            ways = [(reached[start][0] + w, (reached[start][1], (start, at, kind))) for start, _, kind, _, w in self.ending(before, tokens, at) if w > 0]
             reached.append(max([reached[-1], *ways], key=lambda way: way[0]))
         found, rest = [], reached[-1][1]
         while rest:
@@ -158,6 +156,8 @@ def examples(n: int = 1500, seed: int = 11) -> Iterator[tuple[str, list[str], se
         lambda: (word(), [f"{word()}={number(pick.randint(1, 4))}"], ""),
         lambda: (word(), ["=", number(pick.randint(1, 5))], ""),
         lambda: (word(), [f"{word()}{number(pick.randint(1, 3))}", number(2)], ""),
+        lambda: (pick.choice(("call", "phone", word())), [number(pick.randint(1, 2)) for _ in range(pick.randint(1, 5))], ""),
+        lambda: (pick.choice(("iban", word())), [f"{word()[:2].upper()}{number(2)}", *(number(4) for _ in range(4)), number(2)], ""),
     )
     for _ in range(n):
         before, tokens, kind = pick.choice(kinds)()
@@ -179,27 +179,40 @@ def train_field(passes: int = 3) -> SpanField:
     return field
 
 
+def _free_runs(text: str, region: re.Match, taken: Callable[[int, int], bool]) -> Iterator[tuple[str, list[re.Match]]]:
+    """The region's tokens without those in pattern matches, as unbroken runs, each with the word before it."""
+    before, run = region[1] or "", []
+    for token in _TOKEN.finditer(text, *region.span(2)):
+        if not taken(*token.span()):
+            run.append(token)
+            continue
+        if run:
+            yield before, run
+        before, run = token[0], []
+    if run:
+        yield before, run
+
+
 def private_spans(text: str, field: SpanField) -> tuple[list[Span], list[Span]]:
     """Pattern matches, and these together with the field's spans that don't overlap them."""
     base = pattern_spans(text)
-    added, next_base = [], 0
+    starts, ends = [s[0] for s in base], list(accumulate((s[2] for s in base), max))
+
+    def taken(low: int, high: int) -> bool:
+        before = bisect_left(starts, high)
+        return before > 0 and ends[before - 1] > low
+
+    added = []
     for region in _REGION.finditer(text):
-        first, last = region.span(2)
-        while next_base < len(base) and base[next_base][2] <= first:
-            next_base += 1
-        taken = [s for s in base[next_base : next_base + 64] if s[0] < last]
-        tokens = list(re.compile(r"\S+").finditer(text, first, last))
-        free = [t for t in tokens if not any(s < t.end() and t.start() < e for s, _, e in taken)]
-        for a in range(0, len(free), 32):
-            part = free[a : a + 32]
-            for start, end, kind in field.best(region[1] or "", [t[0] for t in part]):
-                low, high = part[start].start(), part[end - 1].end()
+        for before, run in _free_runs(text, region, taken):
+            for start, end, kind in field.best(before, [t[0] for t in run]):
+                low, high = run[start].start(), run[end - 1].end()
                 low = text.rfind("=", low, high) + 1 or low
-                while low < high and text[low] in _EDGES + " ":
-                    low += 1
                 while high > low and text[high - 1] in _EDGES:
                     high -= 1
-                if low < high and not any(s < high and low < e for s, _, e in taken):
+                while low < high and text[low] in _EDGES + " " and not (text[low] == "(" and ")" in text[low:high]):
+                    low += 1
+                if low < high:
                     added.append((low, kind, high))
     return base, sorted([*base, *added], key=lambda s: (s[0], KINDS.index(s[1]))) if added else base
 
