@@ -134,6 +134,21 @@ def test_licence_notices_among_ordinary_lines(spark):
     assert {(r.doc_id, r.paragraph, r.licence) for r in found} == {(i, 1, family) for i, (_, family) in notices.items()}
 
 
+def test_licence_texts_and_notices_in_long_lines(spark):
+    mit = ["Permission is hereby granted, free of charge, to any person obtaining a copy", "of this software and associated documentation files (the \"Software\"), to deal"]
+    bsd = "Redistribution and use in source and binary forms, with or without modification,"
+    apache = f"{prose(1, 350)} Licensed under the Apache License, Version 2.0. {prose(2, 350)}"
+    found_in = {10: "\n".join(mit), 11: bsd, 12: apache}
+    plain = "Permission to use the river was granted to any person with a copy of the map"
+    docs = documents(spark, [(i, found_in.get(i, f"{plain}\n{prose(i, 90)}")) for i in range(60)])
+    model = licence_notices.train_licences(docs)
+    found = licence_notices.find_licences(docs, model).collect()
+    assert {(r.doc_id, r.paragraph, r.licence) for r in found} == {(10, 0, "mit"), (10, 1, "mit"), (11, 0, "bsd"), (12, 0, "apache")}
+    assert all("Apache License, Version 2.0" in r.notice and len(r.notice) < 300 for r in found if r.doc_id == 12)
+    empty = docs.limit(0)
+    assert licence_notices.find_licences(empty, licence_notices.train_licences(empty)).count() == 0
+
+
 def test_leaks_with_other_numbers_and_names(spark):
     items = [(1, "Tom buys 3 apples and later Tom eats 2 of the green apples at his home"), (2, "what is it"), (3, "a train goes 30 km in 2 h how far then"), (4, None)]
     docs = documents(spark, [
