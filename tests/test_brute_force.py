@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 
 from txnsentry.plans import jobs
+from txnsentry.streaming.repair import missed_ranges
 
 FIELDS = ["transaction_id", "user_id", "amount", "product_category", "timestamp", "ip_address"]
 ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$")
@@ -256,3 +257,56 @@ def test_scoring_fallbacks_per_message(spark, folder, topic_rows):
         elif not math.isfinite(a):
             want[(row["partition"], row["offset"])] = (1, "amount_not_finite")
     assert got == want
+
+
+@pytest.mark.parametrize("slice_offsets", [7, 1_000_000])
+def test_missed_ranges(spark, folder, topic_rows, slice_offsets):
+    ledger = pd.read_parquet(f"{folder}/txn_ledger.parquet")
+    kept = {(r.partition, r.offset) for r in jobs.check_not_null(spark, folder).where("passed").collect()}
+    kept &= {(r.partition, r.offset) for r in jobs.check_lengths(spark, folder).where("passed").collect()}
+    kept &= {(r.partition, r.offset) for r in jobs.coerce_amount(spark, folder).where("passed").collect()}
+    first = {}
+    for row in topic_rows:
+        at = (row["timestamp"], row["partition"], row["offset"])
+        if at[1:] in kept:
+            key = parse_one(row["value"])[0]["transaction_id"]
+            first[key] = min(first.get(key, at), at)
+    want, last, stored = [], None, set(ledger.transaction_id)
+    for (time, partition, offset), key in sorted(((at, key) for key, at in first.items()), key=lambda m: m[0][1:]):
+        if key in stored:
+            last = None
+        elif last == partition:
+            start, _, n, low, high = want[-1][1:]
+            want[-1] = (partition, start, offset, n + 1, min(low, time), max(high, time))
+        else:
+            want.append((partition, offset, offset, 1, time, time))
+            last = partition
+    messages = jobs.parsed_topic(jobs.topic(spark, folder)).join(spark.createDataFrame(sorted(kept), "partition int, offset long"), ["partition", "offset"])
+    got = missed_ranges(messages, jobs.ledger(spark, folder), slice_offsets)
+    assert sorted(map(tuple, got.collect())) == [(*w[:4], *(t.tz_localize(None).to_pydatetime() for t in w[4:])) for w in want] and want
+    assert sorted(map(tuple, jobs.missed_topic_ranges(spark, folder).collect())) == sorted(map(tuple, got.collect()))
+
+
+def test_indicators_and_feature_arrays(spark, folder):
+    models = pd.read_parquet(f"{folder}/forest_models.parquet").sort_values("trained_at")
+    features = list(models.iloc[-1].features)
+    hot = {r.transaction_id: r.asDict() for r in jobs.one_hot_encode(spark, folder).collect()}
+    aligned = {r.transaction_id: r.features for r in jobs.align_features(spark, folder).collect()}
+    ledger = pd.read_parquet(f"{folder}/txn_ledger.parquet")
+    assert len(hot) == len(aligned) == len(ledger)
+    for row in ledger.itertuples():
+        own = {f: float(f == f"product_category_{row.product_category}") for f in features if f != "amount"}
+        assert hot[row.transaction_id] == {"transaction_id": row.transaction_id, **own}
+        assert aligned[row.transaction_id] == [float(row.amount) if f == "amount" else own[f] for f in features]
+
+
+def test_flagged_messages_and_changed_flags(spark, folder):
+    scored = jobs.project_transactions(spark, folder).toPandas()
+    flagged = jobs.filter_anomalies(spark, folder).toPandas()
+    key = ["partition", "offset"]
+    assert set(map(tuple, flagged[key].values)) == set(map(tuple, scored[scored.is_anomalous == 1][key].values))
+    assert 0 < len(flagged) < len(scored) and set(flagged.is_anomalous) == {1}
+    stored = pd.read_parquet(f"{folder}/txn_ledger.parquet").set_index("transaction_id").is_anomalous
+    now = jobs.flag_anomalies(spark, folder).toPandas().set_index("transaction_id").is_anomaly
+    changed = {r.transaction_id: (r.stored_flag, r.new_flag) for r in jobs.rescore_ledger_flags(spark, folder).collect()}
+    assert changed == {k: (stored[k], now[k]) for k in stored.index if stored[k] != now[k]}

@@ -1,6 +1,7 @@
 import os
 
 from txnsentry.__main__ import main
+from txnsentry.functions.messages import parse_messages
 
 
 def test_train_backfill_and_report(spark, data_root, workdir, capsys):
@@ -15,3 +16,11 @@ def test_train_backfill_and_report(spark, data_root, workdir, capsys):
     assert len([f for f in os.listdir(f"{workdir}/tables/transactions/batch=backfill__") if f.endswith(".parquet")]) <= 8
     main(["report", "count_transactions", "--input", small])
     assert "n" in capsys.readouterr().out
+
+
+def test_publish_synthetic_rows(spark, workdir):
+    main(["publish", "--topic", f"{workdir}/topic", "--rows", "250"])
+    main(["publish", "--topic", f"{workdir}/topic", "--rows", "50", "--seed", "7"])
+    topic = spark.read.parquet(f"{workdir}/topic")
+    assert topic.count() == topic.select("partition", "offset").distinct().count() == 300
+    assert parse_messages(topic).where("transaction_id IS NOT NULL AND amount > 0 AND NOT corrupt").select("transaction_id").distinct().count() == 300

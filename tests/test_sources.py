@@ -58,6 +58,8 @@ def test_history_csv_scan(spark, workdir):
                      "product_category": "string", "timestamp": "string", "ip_address": "string", "planted": "int"}
     back = sorted(got.collect(), key=lambda r: r.transaction_id)
     assert back[1].user_id is None and back[1].amount != back[1].amount and back[1].product_category is None
+    spark.createDataFrame([("a", "two\nlines, one \"value\""), ("b", "plain")], "transaction_id string, product_category string").coalesce(1).write.csv(workdir + "/lines", header=True)
+    assert {tuple(r) for r in history_csv_scan(spark, workdir + "/lines").collect()} == {("a", 'two\nlines, one "value"'), ("b", "plain")}
     with pytest.raises(FileNotFoundError, match="nowhere"):
         history_csv_scan(spark, workdir + "/nowhere")
 

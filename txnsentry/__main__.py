@@ -4,6 +4,7 @@
     python -m txnsentry recover --tables DIR
     python -m txnsentry train --history PATH --models DIR [--csv]
     python -m txnsentry backfill --tables DIR --models DIR --topic DIR [--start TS] [--end TS]
+    python -m txnsentry publish --topic DIR --rows N [--seed N]
     python -m txnsentry report NAME --input DIR
 
 Paths may be any Hadoop file-system URI; on a cluster they must be shared storage.
@@ -96,12 +97,21 @@ def backfill(args) -> None:
         topic = topic.where(F.col("timestamp") >= F.lit(dt.datetime.fromisoformat(args.start)))
     if args.end:
         topic = topic.where(F.col("timestamp") < F.lit(dt.datetime.fromisoformat(args.end)))
-    tables = _tables(spark, args.tables)
+    tables = _tables(spark, args.tables, args)
     key = "".join(ch if ch.isalnum() else "_" for ch in f"backfill-{args.start or ''}-{args.end or ''}")
     process_batch(topic, key, ModelStore(spark, args.models).load(args.model_id), tables.transactions,
                   tables.anomalies, tables.outcomes, tables)
 
 
+def publish(args) -> None:
+    from txnsentry.functions.messages import encode_messages
+    from txnsentry.sources.synthetic import synthetic_transactions
+    from txnsentry.sources.topic import publish as send
+
+    rows = synthetic_transactions(_session(args), args.rows, args.seed)
+    send(encode_messages(rows), None if args.servers else args.topic, args.topic if args.servers else "transactions", args.servers)
+
+
 def report(args) -> None:
     from txnsentry.plans import jobs
 
@@ -133,10 +143,6 @@ def main(argv=None) -> None:
     c = sub.add_parser("recover", help="write the rows of failed writes to their tables; stop the service first")
     c.add_argument("--tables", required=True)
     c.set_defaults(func=recover)
-    for command in (s, c):
-        command.add_argument("--jdbc-url", help="keep transactions and anomalies in this database instead of files")
-        command.add_argument("--jdbc-option", action="append", default=[], metavar="KEY=VALUE", help="e.g. user=..., driver=...")
-
     t = sub.add_parser("train", help="train and save a new forest version")
     t.add_argument("--history", required=True)
     t.add_argument("--models", required=True)
@@ -156,6 +162,16 @@ def main(argv=None) -> None:
     b.add_argument("--end")
     b.add_argument("--model-id", type=int)
     b.set_defaults(func=backfill)
+    for command in (s, c, b):
+        command.add_argument("--jdbc-url", help="keep transactions and anomalies in this database instead of files")
+        command.add_argument("--jdbc-option", action="append", default=[], metavar="KEY=VALUE", help="e.g. user=..., driver=...")
+
+    p = sub.add_parser("publish", help="publish synthetic transactions, for load tests")
+    p.add_argument("--topic", required=True, help="topic name with --servers, else a topic folder")
+    p.add_argument("--servers")
+    p.add_argument("--rows", type=int, required=True)
+    p.add_argument("--seed", type=int, default=42)
+    p.set_defaults(func=publish)
 
     r = sub.add_parser("report", help="print a report over a folder of input tables")
     r.add_argument("name")

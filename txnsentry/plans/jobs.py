@@ -441,12 +441,14 @@ def coerce_amount(spark, base):
     return coerce(parse(topic(spark, base))).select(*KEY, "amount_stored", "passed")
 
 
+def _storable(spark, base):
+    msgs = parsed_topic(topic(spark, base))
+    return msgs.where(not_null_failure().isNull() & length_failure().isNull() & stored_amount("amount").isNotNull())
+
+
 def enforce_primary_key(spark, base):
     """For messages passing the other checks, whether each is the one kept for its id."""
-    msgs = parsed_topic(topic(spark, base))
-    valid = msgs.where(not_null_failure().isNull() & length_failure().isNull()
-                       & stored_amount("amount").isNotNull())
-    return pk(valid, ledger(spark, base).select("transaction_id")).select(*KEY, "transaction_id", "kept")
+    return pk(_storable(spark, base), ledger(spark, base).select("transaction_id")).select(*KEY, "transaction_id", "kept")
 
 
 def _routed(spark, base):
@@ -522,6 +524,13 @@ def repair_lost_writes(spark, base):
     return repair(tables.transactions, tables.anomalies, topic(spark, base))
 
 
+def missed_topic_ranges(spark, base):
+    """Stretches of the topic that never reached the transactions table, as ranges to backfill."""
+    from txnsentry.streaming.repair import missed_ranges
+
+    return missed_ranges(_storable(spark, base), ledger(spark, base))
+
+
 def backfill_score_topic(spark, base, start=None, end=None, model_id=None):
     """The transactions table after reprocessing a log-time range of the topic as one batch."""
     return backfill(spark, base, start, end, model_id).transactions.read()

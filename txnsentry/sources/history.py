@@ -15,7 +15,8 @@ TEXT_COLUMNS = ("transaction_id", "product_category", "timestamp", "ip_address")
 
 
 def history_csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                     text_columns: Sequence[str] = TEXT_COLUMNS, sampling_ratio: float = 1.0) -> DataFrame:
+                     text_columns: Sequence[str] = TEXT_COLUMNS, sampling_ratio: float = 1.0,
+                     multi_line: bool = True) -> DataFrame:
     """Read a headed CSV with inferred types; a missing path is an error naming it.
 
     Inference runs once; the named text columns are then kept as text (so an
@@ -23,11 +24,12 @@ def history_csv_scan(spark: SparkSession, path: str, schema: T.StructType | None
     ``planted`` which stays an integer.  Empty fields are null, ``NaN`` is
     NaN, and columns keep the header's names and order.  Inference reads
     every line unless ``sampling_ratio`` is below 1; for very large exports
-    pass ``schema`` or a small ratio.
+    pass ``schema`` or a small ratio.  Quoted values may hold line breaks, for which
+    each file is read by one task; without ``multi_line`` large files are split.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(f"history file not found: {path}")
-    options = {"header": "true", "nanValue": "NaN", "mode": "PERMISSIVE"}
+    options = {"header": "true", "nanValue": "NaN", "mode": "PERMISSIVE", "multiLine": str(multi_line).lower()}
     if schema is None:
         inferred = spark.read.options(**options, inferSchema="true",
                                       samplingRatio=str(sampling_ratio)).csv(path).schema

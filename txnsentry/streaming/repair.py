@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnsentry.functions.quality import apply_defaults, length_failure, stored_amount
@@ -50,3 +50,25 @@ def repair_lost_writes(transactions: StoredTable, anomalies: StoredTable, topic:
         rows = lost.where(F.col("table_name") == table.name).drop("table_name")
         table.append(apply_defaults(rows, table.name), "repaired")
     return lost
+
+
+def missed_ranges(messages: DataFrame, stored: DataFrame, slice_offsets: int = 1_000_000) -> DataFrame:
+    """Stretches of the topic whose messages never reached the transactions table, one row each.
+
+    ``messages`` are storable messages, of which only the first of each ``transaction_id`` counts;
+    ``stored`` holds the stored ids.  A stretch ends where a partition's next counted message is
+    stored.  Messages are numbered by the stored ones before them, slice by slice of
+    ``slice_offsets``, so that no task holds a whole partition.
+    """
+    first = messages.groupBy("transaction_id").agg(F.min(F.struct("log_timestamp", "partition", "offset")).alias("first"))
+    known = stored.select("transaction_id").distinct().withColumn("stored", F.lit(1))
+    counted = first.join(known, "transaction_id", "left").select("first.*", F.coalesce("stored", F.lit(0)).alias("stored"))
+    counted = counted.withColumn("slice", F.floor(F.col("offset") / F.lit(slice_offsets)))
+    before = Window.partitionBy("partition").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = counted.groupBy("partition", "slice").agg(F.sum("stored").alias("in_slice")).select(
+        "partition", "slice", F.coalesce(F.sum("in_slice").over(before), F.lit(0)).alias("carried"))
+    within = Window.partitionBy("partition", "slice").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = counted.withColumn("here", F.sum("stored").over(within)).where("stored = 0").join(carried, ["partition", "slice"])
+    return numbered.groupBy("partition", (F.col("carried") + F.col("here")).alias("stretch")).agg(
+        F.min("offset").alias("start_offset"), F.max("offset").alias("end_offset"), F.count("*").alias("messages"),
+        F.min("log_timestamp").alias("first_time"), F.max("log_timestamp").alias("last_time")).drop("stretch")
