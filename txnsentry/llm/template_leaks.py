@@ -84,8 +84,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, cove
     enough = (found.join(totals, "item_id").withColumn("coverage", F.col("hits") / F.col("total"))
               .where((F.col("coverage") >= coverage) | (F.col("hits") > PART - window)).checkpoint())
 
+    # Stored, as the optimiser would otherwise read the text again for every word that is compared.
     pairs = (enough.join(items.select("item_id", "item_words"), "item_id").join(texts, "doc_id")
-             .withColumn("words", tagged_words(F.col("text"))))
+             .withColumn("words", tagged_words(F.col("text"))).drop("text").checkpoint())
     slots = F.expr(f"""filter(transform(item_words, (w, i) -> struct(w AS a, get(words, int(i + shift)) AS b)),
                        p -> p.a rlike '^[{_NUMBER}{_UNIT}{_NAME}]' AND left(p.a, 1) = left(p.b, 1))""")
     consistent = F.expr("size(array_distinct(slots)) = size(array_distinct(slots.a)) AND size(array_distinct(slots)) = size(array_distinct(slots.b))")
