@@ -174,3 +174,9 @@ def test_only_two_spellings_of_infinite_amounts(spark):
     rows = parse_messages(topic_frame(spark, [f'{{"transaction_id":"t","amount":"{t}"}}' for t in texts])).orderBy("offset").collect()
     assert [(r.amount, r.corrupt) for r in rows] == [(float("inf"), False), (float("-inf"), False)] + [(None, True)] * 4
     assert {r.transaction_id for r in rows} == {"t"}
+
+
+def test_each_payload_is_decoded_once(spark):
+    topic = spark.range(3).selectExpr("CAST(CAST(id AS string) AS binary) AS value", "CAST(id AS int) AS partition", "id AS offset")
+    plan = parse_messages(topic)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("makevalid") + plan.lower().count("make_valid_utf8") == 1
