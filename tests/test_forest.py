@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from txnsentry.functions.quantiles import exact_quantiles
+from txnsentry.operators import forest
 from txnsentry.operators.forest import (
     ForestError, ForestModel, average_path_length, flag_frame, forest_fit, forest_subsample, grow_tree,
     score_frame,
@@ -187,3 +188,22 @@ def test_missing_nodes_or_features_are_named(spark, workdir):
     models.select(*[c for c in models.columns if c != "features"]).write.parquet(bare.part("settings"))
     with pytest.raises(ModelNotFoundError, match="features"):
         bare.load(7)
+
+
+def test_rows_of_one_category_share_a_table_of_path_lengths(monkeypatch):
+    rng = np.random.default_rng(5)
+    sample = np.column_stack([rng.lognormal(4, 2, 256), rng.integers(0, 2, 256)])
+    nodes = [row for tree in range(20) for row in grow_tree(sample, tree, 7, 8, ["amount", "toys"])]
+    nodes = pd.DataFrame(nodes, columns=["tree_id", "node_id", "feature", "split", "size"])
+    model = ForestModel(features=["amount", "toys"], n_trees=20, sample_size=256, threshold=None, nodes=nodes)
+    arrays = model.node_arrays()
+    splits = arrays["split"][arrays["feat"] == 0]
+    x = np.column_stack([np.concatenate([splits, np.nextafter(splits, np.inf), [np.nan, np.inf, -np.inf]]), np.zeros(2 * len(splits) + 3)])
+    x = np.concatenate([x, x + [0, 1]])
+    one_by_one = np.concatenate([forest.mean_path_length(x[i:i + 100], arrays) for i in range(0, len(x), 100)])
+
+    def walk(*_):
+        raise AssertionError("walked the trees for each row")
+
+    monkeypatch.setattr(forest, "leaves", walk)
+    assert (forest.mean_path_length(x, arrays) == one_by_one).all()
