@@ -10,6 +10,7 @@ from tests.test_forest import hand_tree
 from txnsentry.schemas import TOPIC_SCHEMA
 from txnsentry.sources.tables import JdbcTable, StoredTable, make_dirs
 from txnsentry.sources.topic import topic_source
+from txnsentry.streaming import service
 from txnsentry.streaming.service import Hooks, ServiceTables, drain, process_batch, recover_spooled, spool_table, start_service
 
 COLS = ["transaction_id", "user_id", "amount", "product_category", "transaction_timestamp", "ip_address",
@@ -292,6 +293,25 @@ def test_a_long_error_is_logged_whole(spark, workdir):
     assert any("x" * 9000 in str(r) for r in tables.errors.read().collect())
 
 
+@pytest.mark.parametrize("most_shared", [0, 100])
+def test_large_batches_are_routed_like_small_ones(spark, workdir, monkeypatch, most_shared):
+    model = hand_tree().with_threshold(0.6)
+    small = batch_result(spark, workdir + "/small", model)
+    monkeypatch.setattr(service, "SMALL_BATCH", 0)
+    monkeypatch.setattr(service, "MOST_SHARED", most_shared)
+    large = batch_result(spark, workdir + "/large", model)
+    for a, b in ((small.transactions, large.transactions), (small.anomalies, large.anomalies), (small.outcomes, large.outcomes)):
+        assert same_rows(a.read().drop("ingestion_time"), b.read().drop("ingestion_time"))
+
+
+def test_only_rows_with_repeated_ids_are_compared_in_a_large_batch(spark, workdir, monkeypatch):
+    monkeypatch.setattr(service, "SMALL_BATCH", 0)
+    tables = ServiceTables.under(spark, workdir, ledger(spark))
+    routed, cached, n = service.route_batch(topic_frame(spark, payloads()), "0", hand_tree().with_threshold(0.6), tables.transactions)
+    assert routed.count() == n == len(payloads())
+    assert sorted(r.transaction_id for r in cached[-1].collect()) == ["n1", "n1", "seen"]
+
+
 def test_spooled_ids_are_not_stored_again(spark, workdir):
     model = hand_tree().with_threshold(0.6)
     tables = ServiceTables.under(spark, workdir + "/t", ledger(spark))
