@@ -180,3 +180,8 @@ def test_each_payload_is_decoded_once(spark):
     topic = spark.range(3).selectExpr("CAST(CAST(id AS string) AS binary) AS value", "CAST(id AS int) AS partition", "id AS offset")
     plan = parse_messages(topic)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().count("makevalid") + plan.lower().count("make_valid_utf8") == 1
+
+
+def test_only_unusual_payloads_are_parsed_a_second_time(spark):
+    plan = parse_messages(topic_frame(spark, [message()]))._jdf.queryExecution().analyzed().toString()
+    assert "THEN true ELSE" in plan
