@@ -7,6 +7,7 @@ import struct
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -156,3 +157,15 @@ def test_phrases_against_all_runs_of_words(spark, longest, top):
     assert got.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert {tuple(r) for r in got.collect()} == set(plain_phrases([(r.lang, r.text) for r in docs.collect()], 6, top, longest))
     assert phrases.mine_phrases(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("least, most_held", [(40, 1 << 20), (40, 1), (300, 1 << 20)])
+def test_only_phrases_that_may_be_frequent_are_counted_one_by_one(spark, monkeypatch, least, most_held):
+    monkeypatch.setattr(phrases, "MOST_HELD", most_held)
+    texts = ["red house " + " ".join(f"w{i}x{j} of" for j in range(20)) for i in range(least)]
+    relation = phrases._word_relation(documents(spark, texts).drop("lang").selectExpr("*", "'en' AS lang").repartition(4), "lang")
+    assert np.bitwise_count(phrases._crowded(relation, least)).sum() == 1
+    (row,) = phrases._frequent_longer(relation, least).collect()
+    red, house = phrases.hash_words(pa.array(["red", "house"]), phrases.xxhash.xxh32_intdigest("en")).view(np.int64)
+    assert (row.start, row.word, row.a) == (red, house, least)
+    assert phrases._number(np.array([red]), np.array([house])).tolist() == [row.phrase]

@@ -5,6 +5,10 @@ length.  A phrase of one more word is two occurrences at adjacent places, so a
 relation is merge-joined with itself, counted, and stored without places whose phrase
 is too rare.  Which phrases are frequent reaches the tasks as a bitmap of fixed size; the few
 rare ones that it lets through are dropped when the next length is counted.
+
+Most phrases are rare, so they are first counted together with others of the same place
+in a table of fixed size.  Only those of places with enough occurrences are shuffled to
+be counted one by one.
 """
 
 from __future__ import annotations
@@ -27,6 +31,12 @@ LEAST = 100
 TOP = 2000
 #: Frequent phrases are marked in 2 ** BITMAP_BITS places.
 BITMAP_BITS = 26
+#: Counts of so many of these places are added up together.
+BLOCK_BITS = 19
+#: Phrases are shuffled in 2 ** PART_BITS groups, by the leading bits of their numbers.
+PART_BITS = 10
+#: A task sends the phrases it has found when it holds so many.
+MOST_HELD = 1 << 20
 #: 0 for a word's bytes, 1 for space and tab, 2 for signs that end a piece.
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[[0x20, 0x09]] = 1
@@ -108,11 +118,21 @@ def _bitmap(frequent: DataFrame) -> np.ndarray:
     return bits
 
 
+def _slot(phrase: np.ndarray, bits: int = BITMAP_BITS) -> np.ndarray:
+    return phrase.view(np.uint64) >> np.uint64(64 - bits)
+
+
 def _marked(bits: np.ndarray, phrase: np.ndarray) -> np.ndarray:
-    slot = phrase.view(np.uint64) >> np.uint64(64 - BITMAP_BITS)
+    slot = _slot(phrase)
     return bits[slot >> np.uint64(5)] >> (slot & np.uint64(31)).astype("<u4") & 1 > 0
 
 
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different keys in order, where each is first, and the sums of their ``n``."""
+    keys, first, at = np.unique(keys, return_index=True, return_inverse=True)
+    return keys, first, np.bincount(at, n, len(keys)).astype(np.int64)
+
+
 def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
     """Merge-joins each stretch with itself at adjacent places: place, which phrase, and the different phrases."""
     for batch in batches:
@@ -148,27 +168,67 @@ def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray |
             yield np.cumsum(_read(batch.column(0), i, np.int32), dtype=np.int32), _read(batch.column(1), i, np.int32), None, _read(batch.column(3), i), _read(batch.column(4), i)
 
 
-def _frequent_longer(relation: DataFrame, least: int) -> DataFrame:
-    """``phrase, a`` for each phrase of one more word with enough occurrences."""
+def _crowded(relation: DataFrame, least: int) -> np.ndarray:
+    """Bits set, as in ``_bitmap``, where the phrases of one more word have enough occurrences together."""
+    kind = np.min_scalar_type(least)
 
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(1 << BITMAP_BITS, kind)
         for _, _, start, word, n in _joined(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(_number(start, word)), pa.array(n)], ["phrase", "n"])
-
-    counts = relation.select("place", "which", "start", "word").mapInArrow(listed, "phrase long, n long").groupBy("phrase")
-    return counts.agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+            slots, _, total = _summed(_slot(_number(start, word)), n)
+            held[slots] = np.minimum(held[slots] + total, least)
+        for block, counts in enumerate(held.reshape(-1, 1 << BLOCK_BITS)):
+            if counts.any():
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([pa.compress(counts.tobytes(), "zstd", asbytes=True)])], ["block", "counts"])
+
+    def added(block: pa.Table) -> pa.Table:
+        total = np.zeros(1 << BLOCK_BITS, np.int64)
+        for counts in block.column("counts"):
+            total += np.frombuffer(pa.decompress(counts.as_py(), total.size * kind.itemsize, "zstd"), kind)
+        return pa.table({"block": block.column("block")[:1], "bits": [np.packbits(total >= least, bitorder="little").tobytes()]})
+
+    counts = relation.select("place", "which", "start", "word").mapInArrow(counted, "block long, counts binary")
+    blocks = counts.groupBy("block").applyInArrow(added, "block long, bits binary").toArrow()
+    bits = np.zeros((1 << BITMAP_BITS - BLOCK_BITS, 1 << BLOCK_BITS - 3), np.uint8)
+    for block, own in zip(blocks.column("block").to_pylist(), blocks.column("bits").to_pylist()):
+        bits[block] = np.frombuffer(own, np.uint8)
+    return bits.reshape(-1).view("<u4")
 
 
-def _parts(relation: DataFrame) -> DataFrame:
-    """``phrase, start, word``: of what each phrase of the relation is made."""
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                start, word = (_read(c, i) for c in batch.columns)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (_number(start, word), start, word)], ["phrase", "start", "word"])
-
-    return relation.select("start", "word").mapInArrow(listed, "phrase long, start long, word long").distinct()
+def _frequent_longer(relation: DataFrame, least: int) -> DataFrame:
+    """``phrase, start, word, a`` for each phrase of one more word with enough occurrences."""
+    shared = relation.sparkSession.sparkContext.broadcast(_crowded(relation, least))
+
+    def dealt(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        phrase, start, word, n = map(np.concatenate, zip(*held))
+        phrase, first, n = _summed(phrase.view(np.uint64), n)
+        parts, bounds = np.unique(_slot(phrase, PART_BITS), return_index=True)
+        bounds = pa.array(np.append(bounds, len(phrase)), pa.int32())
+        lists = [pa.ListArray.from_arrays(bounds, pa.array(v)) for v in (phrase.view(np.int64), start[first], word[first], n)]
+        return pa.RecordBatch.from_arrays([pa.array(parts.astype(np.int64)), *lists], ["part", "phrase", "start", "word", "n"])
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for _, _, start, word, n in _joined(batches):
+            phrase = _number(start, word)
+            often = _marked(shared.value, phrase)
+            held.append((phrase[often], start[often], word[often], n[often]))
+            size += len(held[-1][0])
+            if size >= MOST_HELD:
+                yield dealt(held)
+                held, size = [], 0
+        if size:
+            yield dealt(held)
+
+    def counted(part: pa.Table) -> pa.Table:
+        phrase, start, word, n = (part.column(c).combine_chunks().flatten().to_numpy() for c in ("phrase", "start", "word", "n"))
+        phrase, first, a = _summed(phrase, n)
+        often = a >= least
+        return pa.table({"phrase": phrase[often], "start": start[first][often], "word": word[first][often], "a": a[often]})
+
+    lists = relation.select("place", "which", "start", "word").mapInArrow(
+        found, "part long, phrase array<long>, start array<long>, word array<long>, n array<long>")
+    return lists.groupBy("part").applyInArrow(counted, "phrase long, start long, word long, a long")
 
 
 def _stored(relation: DataFrame, path: str) -> DataFrame:
@@ -189,10 +249,11 @@ def frequent_phrases(docs: DataFrame, folder: str, longest: int = LONGEST, least
     relation = _stored(_kept(relation, words, longer=False), f"{folder}/1-frequent")
     for length in range(2, longest + 1):
         frequent = _frequent_longer(relation, least).checkpoint()
-        relation = _stored(_kept(relation, frequent, longer=True), f"{folder}/{length}")
+        if length < longest:
+            relation = _stored(_kept(relation, frequent, longer=True), f"{folder}/{length}")
         begun = found[-1].select(F.col("phrase").alias("start"), "lang", F.col("text").alias("begun"))
         ending = words.select(F.col("phrase").alias("word"), F.col("text").alias("ending"))
-        found.append(frequent.join(_parts(relation), "phrase").join(begun, "start").join(ending, "word")
+        found.append(frequent.join(begun, "start").join(ending, "word")
                      .select("lang", F.concat_ws(" ", "begun", "ending").alias("text"), "phrase", "a", F.lit(length).alias("words")).checkpoint())
     return reduce(DataFrame.unionByName, found).select("lang", "words", F.col("text").alias("phrase"), "a"), totals
 
