@@ -350,6 +350,24 @@ def test_recovery_ends_as_if_no_write_had_failed(spark, workdir):
     assert ends[0] == ends[1] and len(ends[0][1]) == 3
 
 
+def test_recovering_again_reads_only_tables_with_new_spooled_rows(spark, workdir, monkeypatch):
+    def fail(table, batch):
+        raise OSError("no write succeeds in this test")
+
+    model, tables = hand_tree().with_threshold(0.6), ServiceTables.under(spark, workdir, ledger(spark))
+    append, written = StoredTable.append, []
+    monkeypatch.setattr(StoredTable, "append", lambda table, *rest, **how: (written.append(table.name), append(table, *rest, **how))[1])
+    for batch, tid in enumerate(("first", "second")):
+        process_batch(topic_frame(spark, [message(tid=tid, amount=9000.0)]), batch, model, tables.transactions, tables.anomalies,
+                      tables=tables, on_error="spool", hooks=Hooks(before_write=fail))
+        assert tables.errors.read().where(f"batch_id = '{batch}'").first().spooled_rows == 1
+        for expected in (["transactions", "recovered", "anomalies", "recovered"], []):
+            written.clear()
+            recover_spooled(tables)
+            assert written == expected
+        assert tables.transactions.read().count() == batch + 2 and tables.anomalies.read().count() == batch + 1
+
+
 class FileBackedTable(JdbcTable):
     """A database table whose reads and writes go to a folder."""
 
